@@ -32,16 +32,19 @@ RELEASE_PAGE_NAMES = ("bios.html", "bios1.html")
 NO_PAGE_ERROR_PREFIX = "No valid BIOS page URL found for "
 
 
-def extract_listing(catalog_pages: DataFrame) -> DataFrame:
+def extract_listing(catalog_pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per listed entry, or one error row per page without a readable listing.
 
-    Columns: page_id, crawl_date, pos, model, socket, platform, error.
+    Columns: page_id, crawl_date, pos, model, socket, platform, error (plus ``keep``).
     """
     entries = listing_entries(listing_array_text("html"))
-    parsed = catalog_pages.select("page_id", utc_date("fetched_at").alias("crawl_date"), entries.alias("_entries"))
-    exploded = parsed.select("page_id", "crawl_date", "_entries", F.posexplode_outer("_entries").alias("pos", "_e"))
+    parsed = catalog_pages.select("page_id", *keep, utc_date("fetched_at").alias("crawl_date"), entries.alias("_entries"))
+    exploded = parsed.select(
+        "page_id", *keep, "crawl_date", "_entries", F.posexplode_outer("_entries").alias("pos", "_e")
+    )
     return exploded.select(
         "page_id",
+        *keep,
         "crawl_date",
         F.col("pos").cast("int").alias("pos"),
         F.get("_e", 0).alias("model"),
@@ -53,9 +56,7 @@ def extract_listing(catalog_pages: DataFrame) -> DataFrame:
 
 def relevant_listing(listing: DataFrame) -> DataFrame:
     """Readable entries whose lower-cased socket is one of the tracked four (no trimming)."""
-    return listing.where(F.col("error").isNull() & tracked_socket("socket")).select(
-        "page_id", "crawl_date", "pos", "model", "socket", "platform"
-    )
+    return listing.where(F.col("error").isNull() & tracked_socket("socket")).drop("error")
 
 
 def derive_catalog_fields(entries: DataFrame, product_base: str = PRODUCT_BASE_URL) -> DataFrame:
