@@ -24,9 +24,12 @@ MISSING_TABLE_ERROR = "Version or date information not found."
 # Error text of a listing page without a readable allmodels array.
 MISSING_LISTING_ERROR = "Failed to find allmodels array in the page."
 
-_TABLE = r"(?is)<table\b.*?</table>"
-_ROW = r"(?is)<tr\b[^>]*>(.*?)</tr>"
-_HEADER_CELL = r"(?is)<th\b[^>]*>(.*?)</th>"
+# A header cell whose visible text (tags removed, &nbsp; as space, trimmed) is exactly "Version".
+_VERSION_HEADER = r"<th\b[^>]*>(?:\s|&nbsp;|<[^>]*>)*Version(?:\s|&nbsp;|<[^>]*>)*</th>"
+# Any run of characters that does not cross the end of the table.
+_IN_TABLE = r"(?:(?!</table>).)*?"
+# From the first "Version" header cell: the rest of its row, then the next row of the same table.
+_FIRST_BODY_ROW = r"(?isU)" + _VERSION_HEADER + _IN_TABLE + r"</tr>" + _IN_TABLE + r"<tr\b[^>]*>(" + _IN_TABLE + r")</tr>"
 _CELL = r"(?is)<t[dh]\b[^>]*>(.*?)</t[dh]>"
 
 
@@ -36,23 +39,18 @@ def cell_text(c: Column) -> Column:
     return strip_ws(F.regexp_replace(no_tags, r"(?i)&nbsp;", " "))
 
 
-def _is_version_row(row: Column) -> Column:
-    return F.exists(F.regexp_extract_all(row, F.lit(_HEADER_CELL), 1), lambda h: cell_text(h) == F.lit("Version"))
-
-
 def release_cells(html) -> Column:
     """Struct ``(version, date_text)`` of the release table's first body row.
 
-    Fields are null when there is no such table or row; empty strings stay empty
-    so callers can tell an empty cell from a missing one.
+    Tables are not nested in these pages, so the first table with a "Version"
+    header cell is the table holding the page's first such cell; one regex pass
+    finds that cell and the next row of its table.  Fields are null when there
+    is no such row; empty strings stay empty so callers can tell an empty cell
+    from a missing one.
     """
     html = F.col(html) if isinstance(html, str) else html
-    tables = F.regexp_extract_all(html, F.lit(_TABLE), 0)
-    table = F.get(F.filter(tables, lambda t: F.exists(F.regexp_extract_all(t, F.lit(_ROW), 1), _is_version_row)), 0)
-    rows = F.regexp_extract_all(table, F.lit(_ROW), 1)
-    header_pos = F.array_position(F.transform(rows, _is_version_row), True)  # 1-based, 0 if absent
-    body = F.when(header_pos > 0, F.get(rows, header_pos.cast("int")))
-    cells = F.regexp_extract_all(body, F.lit(_CELL), 1)
+    row = F.regexp_extract(html, _FIRST_BODY_ROW, 1)
+    cells = F.regexp_extract_all(row, F.lit(_CELL), 1)
     return F.struct(cell_text(F.get(cells, 0)).alias("version"), cell_text(F.get(cells, 1)).alias("date_text"))
 
 

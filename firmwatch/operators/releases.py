@@ -19,7 +19,7 @@ from firmwatch.functions.dates import day, parse_ymd
 from firmwatch.functions.errors import error_class
 from firmwatch.functions.pages import MISSING_TABLE_ERROR, release_cells
 from firmwatch.functions.text import present
-from firmwatch.operators.common import MODEL_COLUMNS, SENTINEL_ID, once_per
+from firmwatch.operators.common import MODEL_COLUMNS, SENTINEL_ID
 
 ATTEMPT_COLUMNS = ["fetch_id", "url", "run_date", "pass_no", "attempt", "ts"]
 _EARLIEST = date(1, 1, 1)
@@ -46,6 +46,17 @@ def extract_latest_release(fetch_log: DataFrame) -> DataFrame:
     )
 
 
+def attempts_once(attempts: DataFrame, by: tuple[str, ...] = ("run_date", "url")) -> DataFrame:
+    """One row per fetch_id, hash-partitioned by ``by``.
+
+    Copies are equal rows, so the run day and URL are part of the key; that lets
+    a filter on the run day reach the scan through the de-duplication.  One
+    shuffle on ``by`` serves both this step and the per-page aggregate after it,
+    because a partitioning on a subset of the grouping keys already clusters them.
+    """
+    return attempts.repartition(*by).dropDuplicates(["fetch_id", "run_date", "url"])
+
+
 def resolve_attempts(attempts: DataFrame) -> DataFrame:
     """One observation per (run_date, url): first success, else the last attempt's error.
 
@@ -54,7 +65,7 @@ def resolve_attempts(attempts: DataFrame) -> DataFrame:
     """
     order = [F.col("pass_no"), F.col("attempt"), F.col("ts"), F.col("fetch_id")]
     ok = F.col("error").isNull()
-    observed = once_per(attempts, "fetch_id").groupBy("run_date", "url").agg(
+    observed = attempts_once(attempts).groupBy("run_date", "url").agg(
         F.min(F.when(ok, F.struct(*order, F.col("version"), F.col("release_date")))).alias("_first"),
         F.max(F.struct(*order, F.col("error"))).alias("_last"),
         F.count(F.lit(1)).alias("attempts"),
@@ -191,7 +202,7 @@ def fetch_reliability(attempts: DataFrame, models: DataFrame) -> DataFrame:
     ok = F.col("error").isNull()
     first_try = (F.col("pass_no") == 1) & (F.col("attempt") == 1) & ok
     per_run = (
-        once_per(attempts, "fetch_id")
+        attempts_once(attempts, ("url",))
         .join(pages, "url", "left_semi")
         .groupBy("url", "run_date")
         .agg(
@@ -212,7 +223,7 @@ def fetch_reliability(attempts: DataFrame, models: DataFrame) -> DataFrame:
 def dead_release_pages(models: DataFrame, attempts: DataFrame) -> DataFrame:
     """Catalog products whose release page never gave a successful check, with the last error."""
     per_url = (
-        once_per(attempts, "fetch_id")
+        attempts_once(attempts, ("url",))
         .groupBy("url")
         .agg(
             F.max(F.col("error").isNull().cast("int")).alias("_ok"),
