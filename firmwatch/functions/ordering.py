@@ -39,26 +39,35 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
 
 
 def position_in_group(
-    df: DataFrame, group: list[str], order: list[Column], bucket: Column, name: str = "position"
+    df: DataFrame,
+    group: list[str],
+    order: list[Column],
+    bucket: Column,
+    name: str = "position",
+    weight: Column | None = None,
 ) -> DataFrame:
-    """1-based place of each row within its group, splitting hot groups.
+    """Running count within each group in ``order``, splitting hot groups.
 
-    ``bucket`` must be monotone in ``order`` within a group (for example the
-    event time truncated to a millisecond).  Rows are numbered within each
+    Without ``weight`` this is the 1-based place of each row in its group; with
+    a 0/1 ``weight`` it is the number of weighted rows up to and including the
+    row.  ``bucket`` must be monotone in ``order`` within a group (for example
+    the event time truncated to a millisecond).  Rows are counted within each
     (group, bucket) slice, which spreads one very large group over many tasks;
-    slice sizes are then summed in bucket order to give each slice its offset.
-    The offset table holds one row per slice, already reduced map-side.
-    Null group keys form one group (the join below is null-safe).
+    slice totals are then summed in bucket order to give each slice its
+    offset.  The offset table holds one row per slice, already reduced
+    map-side.  Null group keys form one group (the join below is null-safe).
     """
-    keyed = df.withColumn("_bucket", bucket)
+    w = F.lit(1) if weight is None else weight.cast("long")
+    keyed = df.withColumn("_bucket", bucket).withColumn("_w", w)
     keys = [*group, "_bucket"]
-    sizes = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = keyed.groupBy(*keys).agg(F.sum("_w").alias("_n"))
     before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         *[F.col(k).alias(f"_o{i}") for i, k in enumerate(keys)],
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"),
     )
-    numbered = keyed.withColumn("_r", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    within = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = keyed.withColumn("_r", F.sum("_w").over(within))
     cond = None
     for i, k in enumerate(keys):
         term = F.col(k).eqNullSafe(F.col(f"_o{i}"))

@@ -71,3 +71,11 @@ def quota_status(spark: SparkSession, root: str, cal: Calendar = SAMPLE_CALENDAR
 
 def delivery_failures_by_error(spark: SparkSession, root: str) -> DataFrame:
     return dlv.delivery_failures_by_error(Tables(spark, root).deliveries)
+
+
+def request_batch_run(spark: SparkSession, root: str) -> DataFrame:
+    """Every request's outcome when the whole request log is applied to subscribers in time order."""
+    from firmwatch.operators.lifecycle import apply_request_batch
+
+    t = Tables(spark, root)
+    return apply_request_batch(t.requests, typed_subscribers(t.subscribers), typed_models(t.models)).outcomes
