@@ -70,3 +70,15 @@ def release_fanout(spark: SparkSession, root: str, cal: Calendar = SAMPLE_CALEND
     t = Tables(spark, root)
     changes = rel.detect_updates(typed_models(t.models), _observations(t), cal.run_date)
     return rel.release_fanout(changes, typed_subscribers(t.subscribers))
+
+
+def release_check_errors(spark: SparkSession, root: str, cal: Calendar = SAMPLE_CALENDAR) -> DataFrame:
+    """The daily report's error section: catalog products whose release page failed the run, with the class."""
+    from firmwatch.plans.daily import release_check
+
+    t = Tables(spark, root)
+    check = release_check(t, cal.run_date)
+    products = t.models.select("id", "model", "biospage")
+    return products.join(check.errors, products["biospage"] == check.errors["url"]).select(
+        "id", "model", "url", "error_class", "error"
+    )

@@ -79,3 +79,19 @@ def request_batch_run(spark: SparkSession, root: str) -> DataFrame:
 
     t = Tables(spark, root)
     return apply_request_batch(t.requests, typed_subscribers(t.subscribers), typed_models(t.models)).outcomes
+
+
+def confirmation_outbox(spark: SparkSession, root: str) -> DataFrame:
+    """Confirmation messages for the subscribers the request log creates when applied in time order."""
+    from firmwatch.operators.lifecycle import apply_request_batch
+
+    t = Tables(spark, root)
+    return apply_request_batch(t.requests, typed_subscribers(t.subscribers), typed_models(t.models)).confirmations
+
+
+def subscribers_after_requests(spark: SparkSession, root: str) -> DataFrame:
+    """The subscriber table after the whole request log is applied in time order."""
+    from firmwatch.operators.lifecycle import apply_request_batch
+
+    t = Tables(spark, root)
+    return apply_request_batch(t.requests, typed_subscribers(t.subscribers), typed_models(t.models)).subscribers

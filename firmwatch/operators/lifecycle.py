@@ -35,6 +35,7 @@ from firmwatch.functions.ordering import position_in_group
 from firmwatch.functions.text import present
 from firmwatch.operators.common import SENTINEL_ID, SUBSCRIBER_COLUMNS, products_by_name, smallest_per
 from firmwatch.operators.requests import INVALID_TOKEN, requests_once, verdict_column
+from firmwatch.sources.store import durable
 
 _KEY = ["ts", "request_id"]
 
@@ -66,7 +67,8 @@ def apply_request_batch(requests: DataFrame, subscribers_typed: DataFrame, model
         events, ["email"], [F.col("ts"), F.col("request_id")], F.floor(F.unix_micros("ts") / F.lit(1000)), "_unsubs", F.col("_u")
     )
     # An unsubscribe ends its own segment, so it belongs to the segment before its own count.
-    events = counted.withColumn("seg", F.col("_unsubs") - F.col("_u"))
+    # The numbered events feed several branches below, so they are materialised once.
+    events = durable(counted.withColumn("seg", F.col("_unsubs") - F.col("_u")))
 
     stored_all = subscribers_typed.where(F.col("email").isNotNull())
     stored = smallest_per(stored_all, "email", "id", SUBSCRIBER_COLUMNS).select(
@@ -112,7 +114,7 @@ def apply_request_batch(requests: DataFrame, subscribers_typed: DataFrame, model
     verified_at = confirm_out.where(F.col("_at").isNotNull()).groupBy(F.col("email"), F.col("_seg").alias("seg")).agg(
         F.min("_at").alias("_verified_at")
     )
-    segs = segs.join(verified_at, ["email", "seg"], "left")
+    segs = durable(segs.join(verified_at, ["email", "seg"], "left"))
 
     timed = events.join(segs, ["email", "seg"])
     now = _at()
