@@ -95,3 +95,11 @@ def subscribers_after_requests(spark: SparkSession, root: str) -> DataFrame:
 
     t = Tables(spark, root)
     return apply_request_batch(t.requests, typed_subscribers(t.subscribers), typed_models(t.models)).subscribers
+
+
+def spam_request_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Spam likelihood of every submission with an empty honeypot, learned from filled ones."""
+    from firmwatch.operators.spam import score_submissions
+
+    t = Tables(spark, root)
+    return score_submissions(t.requests, t.models)
