@@ -175,3 +175,31 @@ def run_daily(t: Tables, cal: Calendar, out_root: str, version: str) -> Daily:
     publish(result.notify.orphan_errors, out_root, "notify_errors", version)
     publish(result.notify.summary, out_root, "run_summary_notify", version)
     return result
+
+
+def _stage_done(spark, path: str) -> bool:
+    """A stage is complete when its output folder holds Spark's success marker."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
+def run_notify_again(t: Tables, cal: Calendar, out_root: str, version: str) -> Notify:
+    """Publish a notify rerun stage by stage; a stage whose output is complete is not written again.
+
+    Stages: outbox for newly reached subscribers, then the advanced subscriber
+    version (served and newly reached due subscribers), then the report rows.
+    """
+    from firmwatch.operators.common import typed_subscribers
+    from firmwatch.sources.store import version_path
+
+    result = notify_again(typed_subscribers(t.subscribers), typed_models(t.models), t.deliveries, cal)
+    stages = [
+        ("outbox", result.outbox),
+        ("subscribers", result.subscribers.select(*SUBSCRIBER_COLUMNS)),
+        ("notify_errors", result.orphan_errors),
+        ("run_summary_notify", result.summary),
+    ]
+    for name, df in stages:
+        if not _stage_done(t.spark, version_path(out_root, name, version)):
+            publish(df, out_root, name, version)
+    return result
