@@ -211,7 +211,7 @@ def lookup_models(requests: DataFrame, models_typed: DataFrame) -> DataFrame:
     named = (
         requests.where((F.col("action") == "submit") & present("selected_mobo"))
         .select("request_id", F.col("selected_mobo").alias("model"))
-        .dropDuplicates(["request_id"])
+        .distinct()
         .groupBy("model")
         .agg(F.count(F.lit(1)).alias("requests"))
     )

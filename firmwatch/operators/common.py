@@ -59,8 +59,14 @@ def products_by_name(models_typed: DataFrame) -> DataFrame:
 
 
 def once_per(df: DataFrame, key: str) -> DataFrame:
-    """Drop logged copies (rows sharing ``key`` are equal)."""
-    return df.dropDuplicates([key])
+    """Drop logged copies: rows sharing ``key`` are equal rows.
+
+    Because copies are whole-row equal, ``distinct`` gives one row per key.  It
+    runs as a hash aggregate on the row with map-side combining, whereas
+    ``dropDuplicates([key])`` keeps a ``first`` buffer per column and falls back
+    to a sort-based aggregate for string columns.
+    """
+    return df.distinct()
 
 
 def tracked_socket(socket) -> Column:

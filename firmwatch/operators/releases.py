@@ -49,12 +49,12 @@ def extract_latest_release(fetch_log: DataFrame) -> DataFrame:
 def attempts_once(attempts: DataFrame, by: tuple[str, ...] = ("run_date", "url")) -> DataFrame:
     """One row per fetch_id, hash-partitioned by ``by``.
 
-    Copies are equal rows, so the run day and URL are part of the key; that lets
-    a filter on the run day reach the scan through the de-duplication.  One
+    Copies are equal rows, so ``distinct`` keeps one per fetch_id; a filter on
+    the run day then reaches the scan through the de-duplication.  One
     shuffle on ``by`` serves both this step and the per-page aggregate after it,
     because a partitioning on a subset of the grouping keys already clusters them.
     """
-    return attempts.repartition(*by).dropDuplicates(["fetch_id", "run_date", "url"])
+    return attempts.repartition(*by).distinct()
 
 
 def resolve_attempts(attempts: DataFrame) -> DataFrame:

@@ -279,7 +279,7 @@ def top_requested_models(requests: DataFrame, k: int = 20) -> DataFrame:
     named = (
         requests.where((F.col("action") == "submit") & present("selected_mobo"))
         .select("request_id", "selected_mobo")
-        .dropDuplicates(["request_id"])
+        .distinct()
     )
     counts = named.groupBy(F.col("selected_mobo").alias("mobo")).agg(F.count(F.lit(1)).alias("_n"))
     return counts.orderBy(F.col("_n").desc(), F.col("mobo").asc()).limit(k).select(

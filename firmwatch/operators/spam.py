@@ -25,6 +25,7 @@ from firmwatch.functions.clients import client_key
 from firmwatch.functions.dates import utc_floor
 from firmwatch.functions.text import present
 from firmwatch.operators.requests import EMAIL_PATTERN, requests_once
+from firmwatch.sources.store import durable
 
 SMOOTHING = 1.0
 
@@ -113,7 +114,8 @@ def score_submissions(requests: DataFrame, models: DataFrame) -> DataFrame:
 
     Columns: request_id, client, score, client_score (mean over the client's scored submissions).
     """
-    feats = submission_features(requests, models)
+    # Training and scoring both read the features; they are materialised once.
+    feats = durable(submission_features(requests, models))
     scored = score(feats, train(feats)).where(~F.col("label"))
     per_client = scored.groupBy(F.col("client").alias("_pc")).agg(F.avg("score").alias("client_score"))
     return scored.join(per_client, F.col("client").eqNullSafe(F.col("_pc"))).select(
