@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from firmwatch.functions.dates import day
 from firmwatch.jobs import SAMPLE_CALENDAR, Calendar

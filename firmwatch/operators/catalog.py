@@ -215,7 +215,7 @@ def lookup_models(requests: DataFrame, models_typed: DataFrame) -> DataFrame:
         .groupBy("model")
         .agg(F.count(F.lit(1)).alias("requests"))
     )
-    products = products_by_name(models_typed)
+    products = products_by_name(models_typed, ["socket", "heldversion", "helddate"])
     return named.join(products, "model").select("model", "id", "socket", "heldversion", "helddate", "requests")
 
 

@@ -53,9 +53,14 @@ def largest_per(df: DataFrame, key: str, order: str, columns: list[str]) -> Data
     return df.groupBy(key).agg(best).select(key, *[F.col(f"_best.{c}").alias(c) for c in [order, *payload]])
 
 
-def products_by_name(models_typed: DataFrame) -> DataFrame:
-    """One catalog row per product name, the smallest id winning."""
-    return smallest_per(models_typed, "model", "id", MODEL_COLUMNS).select(*MODEL_COLUMNS)
+def products_by_name(models_typed: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One catalog row per product name, the smallest id winning.
+
+    Only ``columns`` (plus model and id) travel through the aggregate, so the
+    scan reads just those columns.
+    """
+    keep = MODEL_COLUMNS if columns is None else ["model", "id", *[c for c in columns if c not in ("model", "id")]]
+    return smallest_per(models_typed.select(*keep), "model", "id", keep).select(*keep)
 
 
 def once_per(df: DataFrame, key: str) -> DataFrame:

@@ -171,7 +171,7 @@ def apply_request_batch(requests: DataFrame, subscribers_typed: DataFrame, model
             F.min(F.when(F.col("outcome") == "created", F.col("selected_mobo"))).alias("_created_mobo"),
         )
     )
-    products = products_by_name(models_typed).select(
+    products = products_by_name(models_typed, ["heldversion", "helddate"]).select(
         F.col("model").alias("_pm"), F.col("heldversion").alias("_pv"), F.col("helddate").alias("_pd")
     )
     final = (

@@ -119,7 +119,7 @@ def apply_submissions(requests: DataFrame, subscribers_typed: DataFrame, models_
         F.col("givenversion").alias("_sversion"),
         F.col("givendate").alias("_sdate"),
     )
-    products = products_by_name(models_typed).select("model", "heldversion", "helddate")
+    products = products_by_name(models_typed, ["heldversion", "helddate"]).select("model", "heldversion", "helddate")
     chosen_mobo = F.when(F.col("_sid").isNull(), F.col("_first.selected_mobo")).when(
         F.col("_sverified") == F.lit(True), F.col("_last.selected_mobo")
     )

@@ -8,7 +8,6 @@ is on or after ``as_of - 7`` days (future dates too; null never).
 
 from __future__ import annotations
 
-import math
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -31,7 +30,7 @@ def recent(c, as_of: date | str) -> Column:
 
 def subscription_facts(subscribers_typed: DataFrame, models_typed: DataFrame) -> DataFrame:
     """Columns: mobo, signupdate, lastcontacted, givendate, socket, maker, helddate, heldversion."""
-    products = products_by_name(models_typed)
+    products = products_by_name(models_typed, ["socket", "maker", "helddate", "heldversion"])
     subs = subscribers_typed.where(F.col("mobo").isNotNull() & (F.col("mobo") != F.lit(SENTINEL_MOBO)))
     part_one = subs.join(products.withColumnRenamed("model", "mobo"), "mobo", "left").select(*FACT_COLUMNS)
     # Distinct names are reduced map-side first, so a very popular product is one row before the shuffle.
@@ -91,7 +90,7 @@ def socket_distribution(popularity: DataFrame) -> DataFrame:
 
 def socket_counts(subscribers: DataFrame, models: DataFrame) -> DataFrame:
     """Non-sentinel subscribers with a known product, per product socket."""
-    products = products_by_name(models).select(F.col("model").alias("mobo"), "socket")
+    products = products_by_name(models, ["socket"]).select(F.col("model").alias("mobo"), "socket")
     subs = subscribers.where(F.col("id") != F.lit(SENTINEL_ID)).groupBy("mobo").agg(F.count(F.lit(1)).alias("_n"))
     return subs.join(products, "mobo").groupBy("socket").agg(F.sum("_n").cast("long").alias("users"))
 
@@ -146,6 +145,3 @@ def approx_lag_quantiles(classified: DataFrame, accuracy: int = 10_000) -> DataF
         "socket", "due", F.col("_q")[0].cast("double").alias("p50"), F.col("_q")[1].cast("double").alias("p90")
     )
 
-
-def days_to_clear(due: int, cap: int) -> int:
-    return math.ceil(due / cap) if due else 0

@@ -24,7 +24,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmwatch.functions.dates import day, epoch_micros, instant, to_date_value, utc_date, utc_midnight
+from firmwatch.functions.dates import day, epoch_micros, to_date_value, utc_date, utc_midnight
 from firmwatch.functions.ordering import with_position
 from firmwatch.functions.text import uri_component
 from firmwatch.operators.common import SENTINEL_ID, SUBSCRIBER_COLUMNS, once_per, products_by_name
@@ -58,7 +58,7 @@ def with_products(subscribers_typed: DataFrame, models_typed: DataFrame) -> Data
     its runtime size is small, and otherwise splits the skewed partitions of a
     product that holds a large share of all subscribers.
     """
-    products = products_by_name(models_typed).select(
+    products = products_by_name(models_typed, ["heldversion", "helddate", "socket", "maker", "biospage"]).select(
         F.col("model").alias("_pmodel"),
         F.col("id").alias("product_id"),
         F.col("heldversion").alias("p_heldversion"),
