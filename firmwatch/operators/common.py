@@ -63,14 +63,18 @@ def products_by_name(models_typed: DataFrame, columns: list[str] | None = None)
     return smallest_per(models_typed.select(*keep), "model", "id", keep).select(*keep)
 
 
-def once_per(df: DataFrame, key: str) -> DataFrame:
+def once_per(df: DataFrame, key: str, columns: list[str] | None = None) -> DataFrame:
     """Drop logged copies: rows sharing ``key`` are equal rows.
 
     Because copies are whole-row equal, ``distinct`` gives one row per key.  It
     runs as a hash aggregate on the row with map-side combining, whereas
     ``dropDuplicates([key])`` keeps a ``first`` buffer per column and falls back
-    to a sort-based aggregate for string columns.
+    to a sort-based aggregate for string columns.  With ``columns`` only those
+    (and the key) are kept before the shuffle, which is exact for the same
+    reason and keeps wide text out of it.
     """
+    if columns is not None:
+        df = df.select(*dict.fromkeys([key, *columns]))
     return df.distinct()
 
 

@@ -16,7 +16,7 @@ DAILY_LIMIT = 200
 
 def quota_usage(deliveries: DataFrame, limit: int = DAILY_LIMIT) -> DataFrame:
     """Per UTC day: sent, failed and unknown receipts against the daily limit."""
-    per_day = once_per(deliveries, "message_id").groupBy(utc_date("ts").alias("day")).agg(
+    per_day = once_per(deliveries, "message_id", ["ts", "ok"]).groupBy(utc_date("ts").alias("day")).agg(
         F.count_if(F.col("ok") == F.lit(True)).alias("sent"),
         F.count_if(F.col("ok") == F.lit(False)).alias("failed"),
         F.count_if(F.col("ok").isNull()).alias("unknown"),
@@ -50,7 +50,7 @@ def quota_status(deliveries: DataFrame, as_of: str | datetime, limit: int = DAIL
     day_start = now - now % 86_400_000_000
     reset = day_start + 86_400_000_000
     in_day = (F.unix_micros("ts") >= F.lit(day_start)) & (F.unix_micros("ts") <= F.lit(now)) & (F.col("ok") == F.lit(True))
-    used = once_per(deliveries.where(in_day), "message_id").agg(F.count(F.lit(1)).alias("used"))
+    used = once_per(deliveries.where(in_day), "message_id", []).agg(F.count(F.lit(1)).alias("used"))
     seconds_left = F.lit((reset - now) / 1_000_000.0)
     return used.select(
         F.date_from_unix_date(F.lit(day_start // 86_400_000_000).cast("int")).alias("day"),
@@ -65,7 +65,7 @@ def quota_status(deliveries: DataFrame, as_of: str | datetime, limit: int = DAIL
 
 def delivery_failures_by_error(deliveries: DataFrame) -> DataFrame:
     """Failed receipts per first line of the provider error, with users affected and time span."""
-    failed = once_per(deliveries.where(F.col("ok") == F.lit(False)), "message_id")
+    failed = once_per(deliveries.where(F.col("ok") == F.lit(False)), "message_id", ["user_id", "ts", "error"])
     return failed.groupBy(first_line("error").alias("error_line")).agg(
         F.count(F.lit(1)).alias("failed"),
         F.countDistinct("user_id").alias("users"),

@@ -57,7 +57,9 @@ def minted_id(email: Column, created: Column) -> Column:
 
 
 def apply_request_batch(requests: DataFrame, subscribers_typed: DataFrame, models_typed: DataFrame) -> BatchResult:
-    once = requests_once(requests).withColumn("verdict", F.when(F.col("action") == "submit", verdict_column()))
+    once = requests_once(requests, ["ts", "action", "email", "selected_mobo", "honeypot", "token"]).withColumn(
+        "verdict", F.when(F.col("action") == "submit", verdict_column())
+    )
     submits = once.where(F.col("verdict") == "ok").select(*_KEY, "email", "selected_mobo", F.lit(0).alias("_u"))
     unsubs = once.where((F.col("action") == "unsubscribe") & present("email")).select(
         *_KEY, "email", F.lit(None).cast("string").alias("selected_mobo"), F.lit(1).alias("_u")

@@ -27,8 +27,9 @@ INVALID_TOKEN = "invalid_or_expired"
 EMAIL_PATTERN = r"(?U)^[^\s@]+@[^\s@]+\.[^\s@]+\z"
 
 
-def requests_once(requests: DataFrame) -> DataFrame:
-    return once_per(requests, "request_id")
+def requests_once(requests: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per request_id, optionally keeping only ``columns``."""
+    return once_per(requests, "request_id", columns)
 
 
 def verdict_column():
@@ -60,7 +61,7 @@ def rate_limit(requests: DataFrame, window_seconds: int = RATE_WINDOW_SECONDS, l
     burst inside one window is numbered in millisecond slices so one address
     sending a large share of all traffic does not land in a single task.
     """
-    keyed = requests_once(requests).select(
+    keyed = requests_once(requests, ["ts", "ip"]).select(
         "request_id", "ts", client_key("ip").alias("client"), utc_floor("ts", window_seconds).alias("window_start")
     )
     ranked = position_in_group(
@@ -78,7 +79,7 @@ def abusive_clients(requests: DataFrame, window_seconds: int = RATE_WINDOW_SECON
     limited = rate_limit(requests, window_seconds, limit).select("request_id", "flagged")
     verdicts = screen_submissions(requests).select("request_id", "verdict")
     rows = (
-        requests_once(requests)
+        requests_once(requests, ["ts", "ip"])
         .select("request_id", "ts", client_key("ip").alias("client"))
         .join(limited, "request_id")
         .join(verdicts, "request_id", "left")
@@ -144,7 +145,7 @@ def apply_confirmations(requests: DataFrame, subscribers: DataFrame) -> DataFram
 
     Columns: request_id, token, outcome.
     """
-    confirms = requests_once(requests).where(F.col("action") == "confirm").select("request_id", "token", "ts")
+    confirms = requests_once(requests, ["action", "token"]).where(F.col("action") == "confirm").select("request_id", "token")
     ids = subscribers.select(F.col("id").alias("token"), F.lit(True).alias("_known"))
     return confirms.join(ids, "token", "left").select(
         "request_id",
@@ -167,7 +168,7 @@ def apply_unsubscribes(requests: DataFrame, subscribers: DataFrame) -> DataFrame
 
     The sentinel row is never deleted.  Columns: request_id, email, outcome, deleted_ids.
     """
-    unsubs = requests_once(requests).where(F.col("action") == "unsubscribe").select("request_id", "ts", "email")
+    unsubs = requests_once(requests, ["ts", "action", "email"]).where(F.col("action") == "unsubscribe").select("request_id", "ts", "email")
     held = (
         subscribers.where((F.col("id") != F.lit(SENTINEL_ID)) & F.col("email").isNotNull())
         .groupBy("email")
@@ -199,7 +200,9 @@ def remove_unsubscribed(subscribers: DataFrame, outcomes: DataFrame) -> DataFram
 
 def request_funnel_daily(requests: DataFrame, subscribers: DataFrame) -> DataFrame:
     """Per UTC day: submissions, accepted ones, confirmations and unsubscribes, and matches."""
-    once = requests_once(requests).withColumn("_verdict", F.when(F.col("action") == "submit", verdict_column()))
+    once = requests_once(requests, ["ts", "action", "email", "selected_mobo", "honeypot", "token"]).withColumn(
+        "_verdict", F.when(F.col("action") == "submit", verdict_column())
+    )
     ids = subscribers.select(F.col("id").alias("token")).distinct().withColumn("_tok", F.lit(True))
     emails = subscribers.where(F.col("email").isNotNull()).select("email").distinct().withColumn("_mail", F.lit(True))
     joined = once.join(ids, "token", "left").join(emails, "email", "left")
@@ -244,7 +247,7 @@ def unsubscribes_by_model(requests: DataFrame, subscribers: DataFrame) -> DataFr
     join, so no request-subscriber pairs are materialised.
     """
     per_email = (
-        requests_once(requests)
+        requests_once(requests, ["action", "email"])
         .where((F.col("action") == "unsubscribe") & F.col("email").isNotNull())
         .groupBy("email")
         .agg(F.count(F.lit(1)).alias("_req"))

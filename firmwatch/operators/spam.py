@@ -39,7 +39,7 @@ def _bucket(c: Column, edges: list[int]) -> Column:
 
 def submission_features(requests: DataFrame, models: DataFrame) -> DataFrame:
     """One row per submit request: request_id, client, label (honeypot filled), features array."""
-    once = requests_once(requests).withColumn("client", client_key("ip")).withColumn("_minute", utc_floor("ts", 60))
+    once = requests_once(requests, ["ts", "ip", "action", "email", "selected_mobo", "honeypot"]).withColumn("client", client_key("ip")).withColumn("_minute", utc_floor("ts", 60))
     minute = once.groupBy(F.col("client").alias("_mc"), F.col("_minute").alias("_mm")).agg(F.count(F.lit(1)).alias("_burst"))
     volume = once.groupBy(F.col("client").alias("_vc")).agg(F.count(F.lit(1)).alias("_volume"))
     names = models.select(F.col("model").alias("selected_mobo")).distinct().withColumn("_known", F.lit(True))

@@ -105,7 +105,7 @@ def orphan_subscribers(subscribers: DataFrame, models: DataFrame) -> DataFrame:
 def update_receipts(deliveries: DataFrame, on_day: date | str) -> DataFrame:
     """Per user, whether the day's update receipts hold a success and a failure."""
     return (
-        once_per(deliveries, "message_id")
+        once_per(deliveries, "message_id", ["user_id", "ts", "kind", "ok"])
         .where((F.col("kind") == "update") & (utc_date("ts") == day(on_day)))
         .groupBy("user_id")
         .agg(

@@ -106,7 +106,7 @@ def notify(subscribers_typed: DataFrame, models_typed: DataFrame, cal: Calendar,
 def served_today(deliveries: DataFrame, on_day: date | str) -> DataFrame:
     """Users holding a successful update receipt on ``on_day`` (copies count once)."""
     return (
-        once_per(deliveries, "message_id")
+        once_per(deliveries, "message_id", ["user_id", "ts", "kind", "ok"])
         .where((F.col("kind") == "update") & (F.col("ok") == F.lit(True)) & (utc_date("ts") == day(on_day)))
         .select(F.col("user_id").alias("id"))
         .distinct()
