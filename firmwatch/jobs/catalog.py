@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmwatch.functions.dates import format_ymd
 from firmwatch.jobs import SAMPLE_CALENDAR, Calendar
 from firmwatch.operators import catalog as cat
 from firmwatch.operators.common import MODEL_COLUMNS, typed_models
@@ -105,7 +104,3 @@ def import_catalog_snapshot(spark: SparkSession, root: str) -> DataFrame:
 def ingest_models(spark: SparkSession, root: str) -> DataFrame:
     typed, _rejects = ingest(Tables(spark, root).models, "models")
     return typed
-
-
-def export_text(df: DataFrame) -> DataFrame:
-    return df.select(*[format_ymd(c).alias(c) if c in ("helddate", "release") else F.col(c) for c in MODEL_COLUMNS])

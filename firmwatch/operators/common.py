@@ -81,7 +81,3 @@ def once_per(df: DataFrame, key: str, columns: list[str] | None = None) -> DataF
 def tracked_socket(socket) -> Column:
     s = F.col(socket) if isinstance(socket, str) else socket
     return F.lower(s).isin(*TRACKED_SOCKETS)
-
-
-def not_sentinel(id_col: str = "id") -> Column:
-    return F.col(id_col).isNull() | (F.col(id_col) != F.lit(SENTINEL_ID))

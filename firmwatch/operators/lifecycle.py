@@ -35,6 +35,7 @@ from firmwatch.functions.ordering import position_in_group
 from firmwatch.functions.text import present
 from firmwatch.operators.common import SENTINEL_ID, SUBSCRIBER_COLUMNS, products_by_name, smallest_per
 from firmwatch.operators.requests import INVALID_TOKEN, requests_once, verdict_column
+from firmwatch.operators.subscribers import build_confirmation_outbox
 from firmwatch.sources.store import durable
 
 _KEY = ["ts", "request_id"]
@@ -225,10 +226,9 @@ def apply_request_batch(requests: DataFrame, subscribers_typed: DataFrame, model
         .unionByName(sentinel_kept.select(*SUBSCRIBER_COLUMNS))
         .unionByName(new_rows.select(*SUBSCRIBER_COLUMNS))
     )
-    confirmations = event_out.where(F.col("outcome") == "created").select(
-        F.col("subscriber_id").alias("user_id"),
-        F.lit("confirm").alias("kind"),
-        F.col("email").alias("recipient"),
-        F.col("selected_mobo").alias("mobo"),
+    confirmations = build_confirmation_outbox(
+        event_out.where(F.col("outcome") == "created").select(
+            F.col("subscriber_id").alias("user_id"), "email", F.col("selected_mobo").alias("mobo")
+        )
     )
     return BatchResult(outcomes, nxt, confirmations)

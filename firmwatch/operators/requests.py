@@ -9,8 +9,6 @@ requests, so a client flooding one address stays a partial aggregate.
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -288,29 +286,3 @@ def top_requested_models(requests: DataFrame, k: int = 20) -> DataFrame:
     return counts.orderBy(F.col("_n").desc(), F.col("mobo").asc()).limit(k).select(
         "mobo", F.col("_n").cast("double").alias("approx_count")
     )
-
-
-def first_request_day(ts_col: str = "first_ts"):
-    return utc_date(ts_col)
-
-
-def created_subscribers(outcomes: DataFrame, on_day: date | None = None) -> DataFrame:
-    """Subscriber rows for emails whose outcome is 'created': unverified, donator false.
-
-    The id is 'user_' + base-36 milliseconds of the first request + a suffix from
-    the email, so a rerun of the same batch mints the same ids.
-    """
-    made = outcomes.where(F.col("outcome") == "created")
-    millis = F.unix_millis("first_ts")
-    new_id = F.concat(F.lit("user_"), F.lower(F.conv(millis.cast("string"), 10, 36)), F.substring(F.sha2("email", 256), 1, 8))
-    return made.select(
-        new_id.alias("id"),
-        "email",
-        "mobo",
-        "givenversion",
-        "givendate",
-        F.lit(None).cast("date").alias("lastcontacted"),
-        F.lit(False).alias("verified"),
-        utc_date("first_ts").alias("signupdate"),
-        F.lit(False).alias("donator"),
-    )

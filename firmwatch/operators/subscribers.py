@@ -28,11 +28,14 @@ from firmwatch.functions.dates import day, epoch_micros, to_date_value, utc_date
 from firmwatch.functions.ordering import with_position
 from firmwatch.functions.text import uri_component
 from firmwatch.operators.common import SENTINEL_ID, SUBSCRIBER_COLUMNS, once_per, products_by_name
+from firmwatch.operators.mutate import update_where
 
 DEFAULT_CAP = 160
 DEFAULT_TTL_HOURS = 50
 ORPHAN_ERROR = "Motherboard not found"
-UNSUBSCRIBE_BASE_URL = "https://alerts.example/unsubscribe"
+# Public address of the alert service.
+SITE_BASE_URL = "https://alerts.example/"
+UNSUBSCRIBE_BASE_URL = SITE_BASE_URL + "unsubscribe"
 
 
 def expiry_cutoff(as_of: str | datetime, ttl_hours: int = DEFAULT_TTL_HOURS) -> Column:
@@ -239,23 +242,31 @@ def force_realert(subscribers: DataFrame, version: str = "1.0.0", given: str = "
     """Admin reset of the most subscribed product's subscribers so they are alerted again.
 
     The product is the non-sentinel name with most rows (ties: smallest name),
-    found with a partial aggregate and a one-row top-1.
+    found with a partial aggregate and a one-row top-1; the reset is a keyed
+    update that reports the matched rows.
     """
     counts = (
         subscribers.where(F.col("mobo").isNotNull() & (F.col("mobo") != F.lit("dummy")))
         .groupBy("mobo")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    # Always exactly one row (null target when there are no subscribers).
-    target = counts.orderBy(F.col("_n").desc(), F.col("mobo").asc()).limit(1).agg(F.max("mobo").alias("_target"))
-    joined = subscribers.crossJoin(F.broadcast(target))
-    hit = F.coalesce(F.col("mobo") == F.col("_target"), F.lit(False))
-    out = [
-        F.when(hit, F.lit(version)).otherwise(F.col(c)).alias(c)
-        if c == "givenversion"
-        else F.when(hit, F.lit(given)).otherwise(F.col(c)).alias(c)
-        if c == "givendate"
-        else F.col(c)
-        for c in SUBSCRIBER_COLUMNS
-    ]
-    return joined.select(*out, hit.alias("matched"))
+    target = counts.orderBy(F.col("_n").desc(), F.col("mobo").asc()).limit(1).select("mobo")
+    keys = subscribers.join(target, "mobo", "left_semi").select("id")
+    return update_where(subscribers, keys, {"givenversion": F.lit(version), "givendate": F.lit(given)})
+
+
+def build_confirmation_outbox(created: DataFrame, base_url: str = SITE_BASE_URL) -> DataFrame:
+    """One confirmation message per created subscriber (columns as ``build_outbox``).
+
+    ``created`` holds user_id, email and mobo; the action link is ``confirm/<id>``.
+    """
+    return created.select(
+        "user_id",
+        F.lit("confirm").alias("kind"),
+        F.col("email").alias("recipient"),
+        "mobo",
+        F.lit(None).cast("string").alias("version"),
+        F.concat(F.lit(base_url + "confirm/"), F.col("user_id")).alias("action_url"),
+        F.concat(F.lit(base_url + "unsubscribe?email="), uri_component("email")).alias("unsubscribe_url"),
+        F.lit(False).alias("donator"),
+    )

@@ -48,3 +48,23 @@ def test_discovery_and_weekly_and_requests_publish(spark, sf0001, scratch_dir):
     assert popularity.count() == popularity.select("mobo").distinct().count() > 0
     batch = run_request_batch(t, scratch_dir, "b1")
     assert read_version(spark, scratch_dir, "subscribers", "b1").count() == batch.subscribers.count()
+
+
+def test_ingest_publishes_typed_table_and_rejects(spark, sf0001, scratch_dir):
+    from firmwatch.plans.ingest import run_ingest
+
+    result = run_ingest(spark, sf0001, "models", scratch_dir, "v1")
+    assert read_version(spark, scratch_dir, "models", "v1").schema["helddate"].dataType.simpleString() == "date"
+    assert read_version(spark, scratch_dir, "models_date_rejects", "v1").count() == result.rejects.count()
+
+
+def test_mistyped_or_missing_column_fails(spark, scratch_dir):
+    from firmwatch.sources.tables import SchemaMismatch, read_table
+
+    # A made-up catalog file whose helddate is a number and whose release column is missing.
+    spark.createDataFrame(
+        [("m1", "A", "AMD", "AM5", "l", "b", "1.0", 20240101)],
+        "id string, model string, maker string, socket string, link string, biospage string, heldversion string, helddate int",
+    ).write.parquet(os.path.join(scratch_dir, "models.parquet"))
+    with pytest.raises(SchemaMismatch, match="helddate.*release|missing column release"):
+        read_table(spark, scratch_dir, "models")
