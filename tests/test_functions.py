@@ -109,6 +109,7 @@ PAGE = (
         (PAGE.replace("<th>Version</th>", "<th>Version notes</th>"), None, None),
         (PAGE.replace("<td> <b>2.11</b> </td>", "<td>  </td>"), "", "2024/1/30"),
         ("<html>not found</html>", None, None),
+        ("<table><tr><th>Version</th></tr></table>" + PAGE, None, None),
         (None, None, None),
     ],
 )
