@@ -40,10 +40,6 @@ def maker_of(platform) -> Column:
     return F.when(F.coalesce(F.lower(p).contains("intel"), F.lit(False)), F.lit("Intel")).otherwise(F.lit("AMD"))
 
 
-# Characters that encodeURIComponent leaves as they are besides ASCII letters and digits.
-_URI_UNRESERVED_MARKS = "-_.!~*'()"
-
-
 def uri_component(c) -> Column:
     """Percent-encode like ``encodeURIComponent``.
 
