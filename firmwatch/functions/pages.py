@@ -28,8 +28,13 @@ MISSING_LISTING_ERROR = "Failed to find allmodels array in the page."
 _VERSION_HEADER = r"<th\b[^>]*>(?:\s|&nbsp;|<[^>]*>)*Version(?:\s|&nbsp;|<[^>]*>)*</th>"
 # Any run of characters that does not cross the end of the table.
 _IN_TABLE = r"(?:(?!</table>).)*?"
-# From a "Version" header cell: the rest of its row, then the next row of the same table.
-_BODY_ROW_AFTER_HEADER = r"(?isU)\A" + _VERSION_HEADER + _IN_TABLE + r"</tr>" + _IN_TABLE + r"<tr\b[^>]*>(" + _IN_TABLE + r")</tr>"
+# The page's first "Version" header cell, then either the rest of its row and the next row of the
+# same table (captured), or, when that table has no further row, nothing: the second branch always
+# matches, so the search never moves on to a later "Version" table.
+_FIRST_BODY_ROW = (
+    r"(?isU)" + _VERSION_HEADER
+    + r"(?:" + _IN_TABLE + r"</tr>" + _IN_TABLE + r"<tr\b[^>]*>(" + _IN_TABLE + r")</tr>|(?:(?!</table>).)*)"
+)
 _CELL = r"(?is)<t[dh]\b[^>]*>(.*?)</t[dh]>"
 
 
@@ -44,14 +49,13 @@ def release_cells(html) -> Column:
 
     Tables are not nested in these pages, so the first table with a "Version"
     header cell is the table holding the page's first such cell.  One regex
-    search finds that cell; from there an anchored match takes the next row of
-    the same table.  Fields are null when there is no such row; empty strings
-    stay empty so callers can tell an empty cell from a missing one.
+    pass finds that cell and the next row of its table; if that table has no
+    body row the page has none, even when a later table is also headed
+    "Version".  Fields are null when there is no such row; empty strings stay
+    empty so callers can tell an empty cell from a missing one.
     """
     html = F.col(html) if isinstance(html, str) else html
-    start = F.regexp_instr(html, F.lit(r"(?isU)" + _VERSION_HEADER))
-    tail = F.when(start > 0, F.substring(html, start, 2147483647))
-    row = F.regexp_extract(tail, _BODY_ROW_AFTER_HEADER, 1)
+    row = F.regexp_extract(html, _FIRST_BODY_ROW, 1)
     cells = F.regexp_extract_all(row, F.lit(_CELL), 1)
     return F.struct(cell_text(F.get(cells, 0)).alias("version"), cell_text(F.get(cells, 1)).alias("date_text"))
 
