@@ -42,7 +42,7 @@ def position_in_group(
     df: DataFrame,
     group: list[str],
     order: list[Column],
-    bucket: Column,
+    bucket: Column | list[Column],
     name: str = "position",
     weight: Column | None = None,
 ) -> DataFrame:
@@ -50,27 +50,41 @@ def position_in_group(
 
     Without ``weight`` this is the 1-based place of each row in its group; with
     a 0/1 ``weight`` it is the number of weighted rows up to and including the
-    row.  ``bucket`` must be monotone in ``order`` within a group (for example
-    the event time truncated to a millisecond).  Rows are counted within each
-    (group, bucket) slice, which spreads one very large group over many tasks;
-    slice totals are then summed in bucket order to give each slice its
-    offset.  The offset table holds one row per slice, already reduced
-    map-side.  Null group keys form one group (the join below is null-safe).
+    row.  ``bucket`` is one column or a list from coarse to fine (for example
+    the event hour, then the millisecond); each must be monotone in ``order``
+    within the coarser keys.  Rows are counted within the finest slice, which
+    spreads one very large group over many tasks, and each level adds the
+    total of the earlier slices of its parent: a window over one row per slice
+    of that level, so no window ever holds a whole hot group.  Null group keys
+    form one group (the joins are null-safe).
     """
+    buckets = bucket if isinstance(bucket, list) else [bucket]
     w = F.lit(1) if weight is None else weight.cast("long")
-    keyed = df.withColumn("_bucket", bucket).withColumn("_w", w)
-    keys = [*group, "_bucket"]
-    sizes = keyed.groupBy(*keys).agg(F.sum("_w").alias("_n"))
-    before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        *[F.col(k).alias(f"_o{i}") for i, k in enumerate(keys)],
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"),
-    )
-    within = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    keyed = df.withColumn("_w", w)
+    names = []
+    for i, b in enumerate(buckets):
+        keyed = keyed.withColumn(f"_b{i}", b)
+        names.append(f"_b{i}")
+    parent = list(group)
+    bases = []
+    for level, bname in enumerate(names):
+        keys = [*parent, bname]
+        sizes = keyed.groupBy(*keys).agg(F.sum("_w").alias("_n"))
+        before = Window.partitionBy(*parent).orderBy(bname).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = sizes.select(
+            *[F.col(k).alias(f"_o{level}_{j}") for j, k in enumerate(keys)],
+            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(f"_base{level}"),
+        )
+        cond = None
+        for j, k in enumerate(keys):
+            term = F.col(k).eqNullSafe(F.col(f"_o{level}_{j}"))
+            cond = term if cond is None else cond & term
+        keyed = keyed.join(offsets, cond).drop(*[f"_o{level}_{j}" for j in range(len(keys))])
+        bases.append(F.col(f"_base{level}"))
+        parent = keys
+    within = Window.partitionBy(*parent).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     numbered = keyed.withColumn("_r", F.sum("_w").over(within))
-    cond = None
-    for i, k in enumerate(keys):
-        term = F.col(k).eqNullSafe(F.col(f"_o{i}"))
-        cond = term if cond is None else cond & term
-    joined = numbered.join(offsets, cond)
-    return joined.select(*df.columns, (F.col("_base") + F.col("_r")).cast("long").alias(name))
+    total = F.col("_r")
+    for b in bases:
+        total = total + b
+    return numbered.select(*df.columns, total.cast("long").alias(name))

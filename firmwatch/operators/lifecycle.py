@@ -7,7 +7,8 @@ product.  The requests of one email must be folded in ``(ts, request_id)``
 order, but no email's requests are ever collected into one place.  Instead:
 
 1. Every accepted submit and every unsubscribe gets the number of unsubscribes
-   before it for its email (a running count split into millisecond slices).
+   before it for its email (a running count split into hour, then millisecond
+   slices, so one email with a huge share of the requests is spread out).
    That number is the *segment*: segment 0 starts from the stored row, every
    later segment starts absent.
 2. Per (email, segment) aggregates give the creating submit (first submit of a
@@ -66,9 +67,8 @@ def apply_request_batch(requests: DataFrame, subscribers_typed: DataFrame, model
         *_KEY, "email", F.lit(None).cast("string").alias("selected_mobo"), F.lit(1).alias("_u")
     )
     events = submits.unionByName(unsubs)
-    counted = position_in_group(
-        events, ["email"], [F.col("ts"), F.col("request_id")], F.floor(F.unix_micros("ts") / F.lit(1000)), "_unsubs", F.col("_u")
-    )
+    slices = [F.floor(F.unix_micros("ts") / F.lit(3_600_000_000)), F.floor(F.unix_micros("ts") / F.lit(1000))]
+    counted = position_in_group(events, ["email"], [F.col("ts"), F.col("request_id")], slices, "_unsubs", F.col("_u"))
     # An unsubscribe ends its own segment, so it belongs to the segment before its own count.
     # The numbered events feed several branches below, so they are materialised once.
     events = durable(counted.withColumn("seg", F.col("_unsubs") - F.col("_u")))

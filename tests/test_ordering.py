@@ -29,17 +29,23 @@ def test_position_in_group_matches_sequential_count(spark, rows):
     base = datetime(2026, 12, 1)
     data = [(i, base + timedelta(milliseconds=ms), client) for i, (client, ms) in enumerate(rows)]
     df = spark.createDataFrame(data, "request_id long, ts timestamp, client string")
+    two_levels = [F.floor(F.unix_micros("ts") / F.lit(1_000_000)), F.floor(F.unix_micros("ts") / F.lit(1000))]
     got = {
         r.request_id: r.position
         for r in position_in_group(
             df, ["client"], [F.col("ts"), F.col("request_id")], F.floor(F.unix_micros("ts") / F.lit(1000))
         ).collect()
     }
+    nested = {
+        r.request_id: r.position
+        for r in position_in_group(df, ["client"], [F.col("ts"), F.col("request_id")], two_levels).collect()
+    }
     want = {}
     for client in {c for _, _, c in data}:
         members = sorted((ts, rid) for rid, ts, c in data if c == client)
         want.update({rid: i + 1 for i, (_, rid) in enumerate(members)})
     assert got == want
+    assert nested == want
 
 
 @SETTINGS
