@@ -82,3 +82,9 @@ def release_check_errors(spark: SparkSession, root: str, cal: Calendar = SAMPLE_
     return products.join(check.errors, products["biospage"] == check.errors["url"]).select(
         "id", "model", "url", "error_class", "error"
     )
+
+
+def release_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Every release change of every product across all runs, in the order the checks saw them."""
+    t = Tables(spark, root)
+    return rel.release_rises(typed_models(t.models), _observations(t))

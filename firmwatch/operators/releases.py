@@ -163,25 +163,36 @@ def release_regressions(observations: DataFrame) -> DataFrame:
     return prev.where(F.col("previous_date") > F.col("release_date"))
 
 
-def replay_release_history(models_typed: DataFrame, observations: DataFrame) -> DataFrame:
-    """Carry the catalog through every run in date order.
+def release_rises(models_typed: DataFrame, observations: DataFrame) -> DataFrame:
+    """Every run on which a product's held release rose, carrying the catalog through runs in date order.
 
-    A product's mark only rises, so its final release is the latest observed date
-    above the starting mark, first seen on the earliest run showing it, and its
-    number of changes is the number of runs that beat all earlier marks.  The
-    window is per product over its own runs.  Columns: id, final_version,
-    final_date, changes.
+    A product's mark only rises, so a run changes it exactly when its observed
+    date beats the starting mark and every earlier observation.  The window is
+    per product over its own runs.  Columns: id, run_date, version,
+    release_date, previous_date (the mark before the rise).
     """
     obs = observations.where(F.col("release_date").isNotNull()).select("url", "run_date", "version", "release_date")
-    seeds = models_typed.select("id", "biospage", F.col("heldversion").alias("seed_version"), F.col("helddate").alias("seed_date"))
+    seeds = models_typed.select("id", "biospage", F.col("helddate").alias("seed_date"))
     per_product = seeds.join(obs, seeds["biospage"] == obs["url"])
     w = Window.partitionBy("id").orderBy("run_date").rowsBetween(Window.unboundedPreceding, -1)
-    mark_before = F.coalesce(F.greatest(F.col("seed_date"), F.max("release_date").over(w)), day(_EARLIEST))
-    steps = per_product.select("id", "run_date", "version", "release_date", (F.col("release_date") > mark_before).alias("rise"))
-    summary = steps.groupBy("id").agg(
-        F.sum(F.col("rise").cast("long")).alias("changes"),
-        F.max(F.when(F.col("rise"), F.struct(F.col("release_date"), -F.unix_date("run_date"), F.col("version")))).alias("_top"),
+    mark_before = F.greatest(F.col("seed_date"), F.max("release_date").over(w))
+    steps = per_product.select("id", "run_date", "version", "release_date", mark_before.alias("previous_date"))
+    return steps.where(F.col("release_date") > F.coalesce(F.col("previous_date"), day(_EARLIEST)))
+
+
+def replay_release_history(models_typed: DataFrame, observations: DataFrame) -> DataFrame:
+    """Carry the catalog through every run in date order.
+
+    The final release is the last rise (the highest date, first seen on the
+    earliest run showing it) and the number of changes is the number of rises.
+    Columns: id, final_version, final_date, changes.
+    """
+    rises = release_rises(models_typed, observations)
+    summary = rises.groupBy("id").agg(
+        F.count(F.lit(1)).alias("changes"),
+        F.max(F.struct(F.col("release_date"), F.col("version"))).alias("_top"),
     )
+    seeds = models_typed.select("id", F.col("heldversion").alias("seed_version"), F.col("helddate").alias("seed_date"))
     joined = seeds.join(summary, "id", "left")
     rose = F.col("_top").isNotNull()
     return joined.select(
