@@ -43,4 +43,5 @@ def reference_sql(name: str) -> str:
 
 
 def reference_sql_names() -> list[str]:
+    """Names of the jobs that have a reference statement."""
     return sorted(p.stem for p in _SQL_DIR.glob("*.sql"))

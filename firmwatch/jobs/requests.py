@@ -12,64 +12,78 @@ from firmwatch.sources.tables import Tables
 
 
 def screen_submissions(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict of every submit request: spam, missing, invalid_email or ok."""
     return req.screen_submissions(Tables(spark, root).requests).select("request_id", "verdict")
 
 
 def rate_limit(spark: SparkSession, root: str) -> DataFrame:
+    """Every request's place within its client's one-minute window and whether it exceeds the limit."""
     return req.rate_limit(Tables(spark, root).requests)
 
 
 def abusive_clients(spark: SparkSession, root: str) -> DataFrame:
+    """Clients that exceeded the request limit or filled the honeypot, with volumes and active period."""
     return req.abusive_clients(Tables(spark, root).requests)
 
 
 def apply_submissions(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome per email of its accepted submissions: created, switched or ignored, with the resulting fields."""
     t = Tables(spark, root)
     return req.apply_submissions(t.requests, typed_subscribers(t.subscribers), typed_models(t.models)).drop("first_ts")
 
 
 def apply_confirmations(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome of every confirm request: verified when its token is a stored subscriber id."""
     t = Tables(spark, root)
     return req.apply_confirmations(t.requests, t.subscribers)
 
 
 def apply_unsubscribes(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome of every unsubscribe request in time order, and how many subscribers it removed."""
     t = Tables(spark, root)
     return req.apply_unsubscribes(t.requests, t.subscribers)
 
 
 def request_funnel_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day: submissions, accepted ones, confirmations and unsubscribes, and how many matched stored subscribers."""
     t = Tables(spark, root)
     return req.request_funnel_daily(t.requests, t.subscribers)
 
 
 def model_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Per requested product name: accepted submissions, distinct requesters, subscribers and whether the catalog knows it."""
     t = Tables(spark, root)
     return req.model_demand(t.requests, t.subscribers, t.models)
 
 
 def unsubscribes_by_model(spark: SparkSession, root: str) -> DataFrame:
+    """Unsubscribe requests per subscribed product relative to its subscriber count."""
     t = Tables(spark, root)
     return req.unsubscribes_by_model(t.requests, t.subscribers)
 
 
 def approx_unique_submitters_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct submitting emails per UTC day."""
     return req.approx_unique_submitters_daily(Tables(spark, root).requests)
 
 
 def approx_top_requested_models(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 product names most chosen in submissions, with their counts."""
     return req.top_requested_models(Tables(spark, root).requests, 20)
 
 
 def quota_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Mails per UTC day against the daily limit, from the provider's receipts."""
     return dlv.quota_usage(Tables(spark, root).deliveries)
 
 
 def quota_status(spark: SparkSession, root: str, cal: Calendar = SAMPLE_CALENDAR) -> DataFrame:
+    """The report's quota line: mails used today and the time until the daily reset."""
     return dlv.quota_status(Tables(spark, root).deliveries, cal.quota_as_of)
 
 
 def delivery_failures_by_error(spark: SparkSession, root: str) -> DataFrame:
+    """Failed receipts per provider error, with users affected and time span."""
     return dlv.delivery_failures_by_error(Tables(spark, root).deliveries)
 
 
