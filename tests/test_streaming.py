@@ -107,3 +107,44 @@ def test_subscription_stream_single_batch_equals_batch_fold(spark, sf0001, scrat
     batch = apply_request_batch(t.requests, initial, models).subscribers.where(~is_expired("2027-01-01 00:00:00"))
     cols = ["id", "email", "mobo", "givenversion", "verified"]
     assert rows(streamed, cols) == rows(batch, cols)
+
+
+def test_new_listings_stream_ignores_page_order(spark, sf001, scratch_dir):
+    from firmwatch.operators.catalog import known_names
+
+    t = Tables(spark, sf001)
+    known = known_names(t.catalog_snapshot, t.models)
+    results = []
+    for order in ("forward", "backward"):
+        landing = os.path.join(scratch_dir, order)
+        os.makedirs(landing)
+        files = split_table(sf001, "catalog_pages", os.path.join(scratch_dir), 4)
+        if order == "backward":
+            files = files[::-1]
+        for i, f in enumerate(files):
+            os.link(f, os.path.join(landing, f"catalog_pages-{i:03d}.parquet"))
+        agg = so.new_listings_stream(table_stream(spark, landing, "catalog_pages", max_files_per_trigger=1), known)
+        base = os.path.join(scratch_dir, f"stream-{order}")
+        start_update_stream(agg, f"{base}/out", f"{base}/checkpoint").awaitTermination()
+        results.append(rows(current_result(spark, f"{base}/out", agg.schema, ["model"]), ["model", "first_listed", "page_id", "socket", "platform"]))
+    assert results[0] == results[1] and results[0]
+
+
+def test_fetch_errors_stream_counts_each_attempt_once(spark, sf001, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    for i, f in enumerate(split_table(sf001, "fetch_log", scratch_dir, 3)):
+        os.link(f, os.path.join(landing, f"fetch_log-{i:03d}.parquet"))
+    agg = so.fetch_errors_stream(table_stream(spark, landing, "fetch_log", max_files_per_trigger=1))
+    base = os.path.join(scratch_dir, "stream")
+    start_update_stream(agg, f"{base}/out", f"{base}/checkpoint").awaitTermination()
+    got = {(r.run_date, r.error_class): r.attempts for r in current_result(spark, f"{base}/out", agg.schema, ["run_date", "error_class"]).collect()}
+    from firmwatch.functions.errors import error_class
+    from pyspark.sql import functions as F
+
+    batch = (
+        Tables(spark, sf001).fetch_log.select("fetch_id", "run_date", "error").distinct()
+        .where(F.col("error").isNotNull())
+        .groupBy("run_date", error_class("error").alias("error_class")).count()
+    )
+    assert got == {(r.run_date, r.error_class): r["count"] for r in batch.collect()}
