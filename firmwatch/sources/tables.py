@@ -115,3 +115,21 @@ def with_file_order(scan: DataFrame, name: str = "file_order") -> DataFrame:
     from pyspark.sql import functions as F
 
     return scan.withColumn(name, F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")))
+
+
+def read_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict[str, str] | None = None) -> DataFrame:
+    """Scan a table of the service's relational database with its declared schema.
+
+    The declared column types are passed as ``customSchema`` so nothing is
+    inferred; a missing or mistyped column fails the same way as for Parquet.
+    Reads are split by nothing here; pass ``partitionColumn``/``lowerBound``/
+    ``upperBound``/``numPartitions`` in ``properties`` for large tables.
+    """
+    schema = RAW_SCHEMAS[name]
+    custom = ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in schema.fields)
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", name).option("customSchema", custom)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    df = reader.load()
+    check_schema(df.schema, schema, name)
+    return df.select(*schema.names)
