@@ -224,3 +224,39 @@ def test_lag_quantiles_close_to_nearest_rank(spark, sf001):
 @pytest.mark.parametrize("job", [stats_jobs.stats_snapshot, stats_jobs.model_popularity])
 def test_signups_never_exceed_count(spark, sf001, job):
     assert job(spark, sf001).where(F.col("signups") > F.col("count")).count() == 0
+
+
+def test_search_term_case_never_matters(spark, sf001):
+    from firmwatch.operators import catalog as cat
+
+    listing = cat.catalog_listing(Tables(spark, sf001).models)
+    lower = sorted(r.id for r in cat.search_catalog(listing, "pro", ("AM5", "1700")).collect())
+    upper = sorted(r.id for r in cat.search_catalog(listing, "PRO", ("AM5", "1700")).collect())
+    everything = sorted(r.id for r in cat.search_catalog(listing, "", ()).collect())
+    assert lower == upper and len(everything) == listing.count()
+
+
+def test_quota_status_counts_only_up_to_the_moment(spark, sf001):
+    from firmwatch.operators.deliveries import quota_status
+
+    deliveries = Tables(spark, sf001).deliveries
+    early = quota_status(deliveries, "2026-12-31 06:00:00").first()
+    late = quota_status(deliveries, "2026-12-31 23:59:59").first()
+    assert early.used <= late.used and late.reset_in == "in 0m"
+    assert early.line == f"{early.used}/200 daily emails used (resets in 18h)"
+
+
+def test_listing_changes_are_set_differences(spark, sf001):
+    from firmwatch.operators import catalog as cat
+
+    listing = cat.extract_listing(Tables(spark, sf001).catalog_pages)
+    names: dict = {}
+    for r in cat.relevant_listing(listing).collect():
+        names.setdefault(r.crawl_date, set()).add(r.model)
+    crawls = sorted({r.crawl_date for r in listing.select("crawl_date").distinct().collect()})
+    want = set()
+    for prev, cur in zip(crawls, crawls[1:]):
+        want |= {(cur, m, "added") for m in names.get(cur, set()) - names.get(prev, set())}
+        want |= {(cur, m, "removed") for m in names.get(prev, set()) - names.get(cur, set())}
+    got = {(r.crawl_date, r.model, r.change) for r in cat.listing_changes(listing).collect()}
+    assert got == want
