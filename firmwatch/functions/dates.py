@@ -68,11 +68,6 @@ def utc_midnight(d) -> Column:
     return F.timestamp_micros(F.unix_date(_col(d)).cast("long") * F.lit(_MICROS_PER_DAY))
 
 
-def instant(value: str | datetime) -> Column:
-    """A UTC instant literal, given as ``YYYY-MM-DD[ HH:MM[:SS]]`` text or a datetime."""
-    return F.timestamp_micros(F.lit(epoch_micros(value)))
-
-
 def day(value: str | date) -> Column:
     """A DATE literal from ``YYYY-MM-DD`` text or a date."""
     d = value if isinstance(value, date) else date.fromisoformat(value)

@@ -24,11 +24,11 @@ from firmwatch.functions.text import present
 from firmwatch.jobs import Calendar
 from firmwatch.operators import releases as rel
 from firmwatch.operators import subscribers as sub
-from firmwatch.operators.common import SENTINEL_ID, SUBSCRIBER_COLUMNS, once_per, typed_models
+from firmwatch.operators.common import SENTINEL_ID, SUBSCRIBER_COLUMNS, once_per, typed_models, typed_subscribers
 from firmwatch.operators.deliveries import quota_status
 from firmwatch.plans.summaries import summary_row
 from firmwatch.sources.snapshot import export_records, write_snapshot
-from firmwatch.sources.store import publish
+from firmwatch.sources.store import publish, version_path
 from firmwatch.sources.tables import Tables
 
 CHECK_TITLE = "BIOS Update"
@@ -157,8 +157,6 @@ class Daily(NamedTuple):
 def daily(t: Tables, cal: Calendar) -> Daily:
     """Release check on the day's fetch log, then notify against the updated catalog."""
     check = release_check(t, cal.run_date)
-    from firmwatch.operators.common import typed_subscribers
-
     return Daily(check, notify(typed_subscribers(t.subscribers), check.catalog, cal, t.deliveries))
 
 
@@ -189,9 +187,6 @@ def run_notify_again(t: Tables, cal: Calendar, out_root: str, version: str) -> N
     Stages: outbox for newly reached subscribers, then the advanced subscriber
     version (served and newly reached due subscribers), then the report rows.
     """
-    from firmwatch.operators.common import typed_subscribers
-    from firmwatch.sources.store import version_path
-
     result = notify_again(typed_subscribers(t.subscribers), typed_models(t.models), t.deliveries, cal)
     stages = [
         ("outbox", result.outbox),
