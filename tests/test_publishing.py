@@ -68,3 +68,17 @@ def test_mistyped_or_missing_column_fails(spark, scratch_dir):
     ).write.parquet(os.path.join(scratch_dir, "models.parquet"))
     with pytest.raises(SchemaMismatch, match="helddate.*release|missing column release"):
         read_table(spark, scratch_dir, "models")
+
+
+def test_maintenance_runs_publish_next_versions(spark, sf0001, scratch_dir):
+    from firmwatch.plans.maintenance import run_confirmations, run_import_snapshot, run_unsubscribes, run_upsert_snapshot
+
+    t = Tables(spark, sf0001)
+    upserted = run_upsert_snapshot(t, scratch_dir, "u1")
+    imported = run_import_snapshot(t, scratch_dir, "i1")
+    assert read_version(spark, scratch_dir, "models", "u1").count() == upserted.count()
+    assert read_version(spark, scratch_dir, "models", "i1").count() == imported.count() >= t.models.count()
+    confirmed = run_confirmations(t, scratch_dir, "c1")
+    assert confirmed.count() == t.subscribers.count()
+    remaining = run_unsubscribes(t, os.path.join(scratch_dir, "second"), "x1")
+    assert remaining.where("id = 'dummy'").count() == 1
