@@ -81,3 +81,23 @@ def once_per(df: DataFrame, key: str, columns: list[str] | None = None) -> DataF
 def tracked_socket(socket) -> Column:
     s = F.col(socket) if isinstance(socket, str) else socket
     return F.lower(s).isin(*TRACKED_SOCKETS)
+
+
+def lookup_join(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str = "left", salt: int | None = None) -> DataFrame:
+    """Join many facts to a dimension holding one row per key.
+
+    Without ``salt`` this is a plain equi-join: the planner broadcasts the
+    dimension when its estimated or measured size is under the threshold, and
+    adaptive execution splits skewed partitions otherwise.  With ``salt`` the
+    join is spread explicitly: each fact row takes one of ``salt`` buckets by a
+    hash of the whole row and the dimension is repeated once per bucket, so a
+    key holding a third of all facts is processed by ``salt`` tasks whatever
+    the session settings.  The dimension grows ``salt`` times, which is why
+    this is only for dimensions much smaller than the facts.
+    """
+    if not salt or salt <= 1:
+        return facts.join(dim, facts[fact_key] == dim[dim_key], how)
+    salted_facts = facts.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(salt)))
+    salted_dim = dim.withColumn("_dsalt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1)).cast("array<bigint>")))
+    cond = (salted_facts[fact_key] == salted_dim[dim_key]) & (F.col("_salt") == F.col("_dsalt"))
+    return salted_facts.join(salted_dim, cond, how).drop("_salt", "_dsalt")

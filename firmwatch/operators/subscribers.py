@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from firmwatch.functions.dates import day, epoch_micros, to_date_value, utc_date, utc_midnight
 from firmwatch.functions.ordering import with_position
 from firmwatch.functions.text import uri_component
-from firmwatch.operators.common import SENTINEL_ID, SUBSCRIBER_COLUMNS, once_per, products_by_name
+from firmwatch.operators.common import SENTINEL_ID, SUBSCRIBER_COLUMNS, lookup_join, once_per, products_by_name
 from firmwatch.operators.mutate import update_where
 
 DEFAULT_CAP = 160
@@ -54,12 +54,12 @@ def expired_unverified(subscribers_typed: DataFrame, as_of, ttl_hours: int = DEF
     return subscribers_typed.where(is_expired(as_of, ttl_hours)).select("id", "email", "signupdate")
 
 
-def with_products(subscribers_typed: DataFrame, models_typed: DataFrame) -> DataFrame:
+def with_products(subscribers_typed: DataFrame, models_typed: DataFrame, salt: int | None = None) -> DataFrame:
     """Subscribers left-joined to their product (prefixed ``p_``).
 
-    The catalog side has one row per name.  Adaptive execution broadcasts it when
-    its runtime size is small, and otherwise splits the skewed partitions of a
-    product that holds a large share of all subscribers.
+    The catalog side has one row per name.  It is broadcast when small; a
+    product holding a large share of all subscribers is otherwise split by
+    adaptive execution, or explicitly over ``salt`` buckets (see ``lookup_join``).
     """
     products = products_by_name(models_typed, ["heldversion", "helddate", "socket", "maker", "biospage"]).select(
         F.col("model").alias("_pmodel"),
@@ -70,7 +70,7 @@ def with_products(subscribers_typed: DataFrame, models_typed: DataFrame) -> Data
         F.col("maker").alias("p_maker"),
         F.col("biospage").alias("p_biospage"),
     )
-    return subscribers_typed.join(products, subscribers_typed["mobo"] == products["_pmodel"], "left").drop("_pmodel")
+    return lookup_join(subscribers_typed, products, "mobo", "_pmodel", "left", salt).drop("_pmodel")
 
 
 def status_column(as_of, ttl_hours: int = DEFAULT_TTL_HOURS) -> Column:
@@ -85,10 +85,10 @@ def status_column(as_of, ttl_hours: int = DEFAULT_TTL_HOURS) -> Column:
 
 
 def classify_subscribers_full(
-    subscribers_typed: DataFrame, models_typed: DataFrame, as_of, ttl_hours: int = DEFAULT_TTL_HOURS
+    subscribers_typed: DataFrame, models_typed: DataFrame, as_of, ttl_hours: int = DEFAULT_TTL_HOURS, salt: int | None = None
 ) -> DataFrame:
     """Every subscriber column plus status and the product's fields."""
-    return with_products(subscribers_typed, models_typed).withColumn("status", status_column(as_of, ttl_hours))
+    return with_products(subscribers_typed, models_typed, salt).withColumn("status", status_column(as_of, ttl_hours))
 
 
 def classify_subscribers(subscribers_typed: DataFrame, models_typed: DataFrame, as_of, ttl_hours: int = DEFAULT_TTL_HOURS) -> DataFrame:

@@ -260,3 +260,11 @@ def test_listing_changes_are_set_differences(spark, sf001):
         want |= {(cur, m, "removed") for m in names.get(prev, set()) - names.get(cur, set())}
     got = {(r.crawl_date, r.model, r.change) for r in cat.listing_changes(listing).collect()}
     assert got == want
+
+
+def test_salted_classification_equals_plain(spark, sf001):
+    t = Tables(spark, sf001)
+    subs, models = typed_subscribers(t.subscribers), typed_models(t.models)
+    plain = sub.classify_subscribers_full(subs, models, SAMPLE_CALENDAR.notify_as_of).select("id", "status", "product_id")
+    salted = sub.classify_subscribers_full(subs, models, SAMPLE_CALENDAR.notify_as_of, salt=8).select("id", "status", "product_id")
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, salted.collect()))

@@ -214,3 +214,17 @@ def test_rate_limit_flags_only_the_sixteenth(spark):
     out = {r.request_id: r for r in req.rate_limit(spark.createDataFrame(rows, REQUESTS)).collect()}
     assert [i for i, r in out.items() if r.flagged] == [15]
     assert out[15].position == 16 and out[99].position == 1 and out[0].client == "192.0.2.9"
+
+
+def test_salted_lookup_equals_plain_join_with_a_hot_key(spark):
+    from firmwatch.operators.common import lookup_join
+
+    # Made-up facts: one key holds most rows, one key has no dimension row, one fact has a null key.
+    facts = spark.createDataFrame(
+        [(i, "hot" if i % 4 else ("cold" if i % 8 else "missing")) for i in range(400)] + [(999, None)],
+        "fid long, key string",
+    )
+    dim = spark.createDataFrame([("hot", 1), ("cold", 2)], "dkey string, value int")
+    plain = sorted(map(tuple, lookup_join(facts, dim, "key", "dkey").select("fid", "key", "value").collect()))
+    salted = sorted(map(tuple, lookup_join(facts, dim, "key", "dkey", salt=16).select("fid", "key", "value").collect()))
+    assert plain == salted and len(plain) == 401
