@@ -82,3 +82,12 @@ def test_maintenance_runs_publish_next_versions(spark, sf0001, scratch_dir):
     assert confirmed.count() == t.subscribers.count()
     remaining = run_unsubscribes(t, os.path.join(scratch_dir, "second"), "x1")
     assert remaining.where("id = 'dummy'").count() == 1
+
+
+def test_force_realert_run_publishes_matches(spark, sf0001, scratch_dir):
+    from firmwatch.plans.maintenance import run_force_realert
+
+    updated = run_force_realert(Tables(spark, sf0001), scratch_dir, "r1")
+    matches = read_version(spark, scratch_dir, "realert_matches", "r1")
+    assert matches.count() == updated.where("matched").count() > 0
+    assert matches.select("mobo").distinct().count() == 1
