@@ -19,11 +19,23 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from firmwatch.sources.store import checkpoint_dir
-from firmwatch.sources.tables import RAW_SCHEMAS
+from firmwatch.sources.tables import RAW_SCHEMAS, check_schema
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of ``table`` arriving in ``folder`` (``<table>*.parquet``)."""
+    """Stream the files of ``table`` arriving in ``folder`` (``<table>*.parquet``).
+
+    Files already present are checked against the declared schema first, so a
+    missing or mistyped column fails before the stream starts.
+    """
+    try:
+        present = spark.read.parquet(f"{folder.rstrip('/')}/{table}*.parquet").schema
+    except Exception as exc:  # nothing has arrived yet
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        present = None
+    if present is not None:
+        check_schema(present, RAW_SCHEMAS[table], table)
     reader = spark.readStream.schema(RAW_SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
