@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,9 +92,10 @@ def tokenise(docs: DataFrame, tokenizer_path: str, order: list[Column], end_id:
 
     def worker():
         encoder = TextEncoder(definition.value)
+        packer = zstandard.ZstdCompressor(level=1)
 
         def ids(rows: pa.StructArray) -> list[list]:
-            return [[zlib.compress(_narrow(found + end), 1) for found in encoder.encode(utf8(rows))]]
+            return [[packer.compress(_narrow(found + end)) for found in encoder.encode(utf8(rows))]]
 
         return ids
 
@@ -107,7 +109,7 @@ def _narrow(ids: bytes) -> bytes:
 
 def _widen(kept: bytes) -> np.ndarray:
     """The token ids that ``_narrow`` packed."""
-    planes = np.frombuffer(zlib.decompress(kept), dtype=np.uint8).reshape(4, -1)
+    planes = np.frombuffer(zstandard.decompress(kept), dtype=np.uint8).reshape(4, -1)
     return np.ascontiguousarray(planes.T).view("<u4").reshape(-1)
 
 
