@@ -17,6 +17,7 @@ tokens, so the block of any token, and its place, follow from the checkpoints.
 
 from __future__ import annotations
 
+import functools
 import os
 import struct
 import zlib
@@ -77,6 +78,12 @@ class TextEncoder:
         return out
 
 
+@functools.lru_cache(maxsize=1)
+def text_encoder(tokenizer_json: str) -> TextEncoder:
+    """The encoder of this process, with the words it remembers from earlier tasks."""
+    return TextEncoder(tokenizer_json)
+
+
 def tokenise(docs: DataFrame, tokenizer_path: str, order: list[Column], end_id: int) -> DataFrame:
     """``key`` and ``ids`` (compressed) of each document, sorted over all partitions.
 
@@ -91,7 +98,7 @@ def tokenise(docs: DataFrame, tokenizer_path: str, order: list[Column], end_id:
     end = struct.pack("<I", end_id)
 
     def worker():
-        encoder = TextEncoder(definition.value)
+        encoder = text_encoder(definition.value)
         packer = zstandard.ZstdCompressor(level=1)
 
         def ids(rows: pa.StructArray) -> list[list]:
