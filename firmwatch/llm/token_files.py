@@ -41,11 +41,20 @@ _TAIL = struct.Struct("<3Q")
 _REMEMBERED = 400_000
 
 
+#: Byte-level vocabularies write printable bytes as themselves and the others as the characters from 256 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTE_LETTERS = {b: 256 + i for i, b in enumerate(sorted(set(range(0x100)) - set(_PRINTABLE)))}
+#: Letters below this are checked one by one for the short way.
+_LATIN_END = "\u0250"
+
+
 class TextEncoder:
     """Token ids of UTF-8 texts as little-endian 32-bit bytes.
 
     If the tokenizer drops white space and never joins words across it, each
-    different word is tokenised once and remembered.
+    different word is tokenised once and remembered.  Words of Latin letters
+    then need no normalisation but lower case and are never split, so they go
+    straight to the tokenizer's model if that gives the same ids for each letter.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -56,11 +65,28 @@ class TextEncoder:
         self.known: dict[bytes, bytes] = {}
         apart = [self._encode([w])[0] for w in (b"Some", b"words,", b"'s", b"2x")]
         self.by_word = self._encode([b"  Some \n words,\t's 2x "])[0] == b"".join(apart)
+        letters = [f"No{c}a".encode() for c in map(chr, range(0x41, ord(_LATIN_END))) if c.isalpha()]
+        self.short_way = True
+        self.short_way = self.by_word and self._encode_words(letters) == self._encode(letters)
 
     def _encode(self, texts: list[bytes]) -> list[bytes]:
         found = self.tokenizer.encode_batch([t.decode() for t in texts], add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
 
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        found: list[bytes | None] = []
+        tokenize = self.tokenizer.model.tokenize
+        for word in words:
+            text = word.decode().lower()
+            if self.short_way and text.isalpha() and max(text) < _LATIN_END:
+                plain = text if text.isascii() else text.encode().decode("latin-1").translate(_BYTE_LETTERS)
+                ids = [token.id for token in tokenize(plain)]
+                found.append(struct.pack(f"<{len(ids)}I", *ids))
+            else:
+                found.append(None)
+        rest = iter(self._encode([w for w, ids in zip(words, found, strict=True) if ids is None]))
+        return [next(rest) if ids is None else ids for ids in found]
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
         if not self.by_word:
             return self._encode(texts)
@@ -73,7 +99,7 @@ class TextEncoder:
                 if len(known) > _REMEMBERED:
                     known.clear()
                     new = list(set(words))
-                known.update(zip(new, self._encode(new), strict=True))
+                known.update(zip(new, self._encode_words(new), strict=True))
             out.append(b"".join(map(known.__getitem__, words)))
         return out
 
