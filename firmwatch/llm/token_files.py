@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -44,17 +45,20 @@ _REMEMBERED = 400_000
 #: Byte-level vocabularies write printable bytes as themselves and the others as the characters from 256 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_LETTERS = {b: 256 + i for i, b in enumerate(sorted(set(range(0x100)) - set(_PRINTABLE)))}
-#: Letters below this are checked one by one for the short way.
-_LATIN_END = "\u0250"
+#: Runs of letters and of other characters, which the short way takes apart.
+_PARTS = re.compile(rb"[A-Za-z\x80-\xff]+|[^A-Za-z\x80-\xff]+")
+#: Bytes of words that always go the long way: digits, apostrophes, special tokens and letters beyond Latin ones.
+_LONG_WAY = re.compile(rb"[0-9'<\xc9-\xff]")
+_LATIN_END = 0x240
 
 
 class TextEncoder:
     """Token ids of UTF-8 texts as little-endian 32-bit bytes.
 
     If the tokenizer drops white space and never joins words across it, each
-    different word is tokenised once and remembered.  Words of Latin letters
-    then need no normalisation but lower case and are never split, so they go
-    straight to the tokenizer's model if that gives the same ids for each letter.
+    different word is tokenised once and remembered.  If it also parts words
+    between letters and other marks, Latin words need no normalisation but lower
+    case, and their parts go straight to the tokenizer's model.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -65,25 +69,40 @@ class TextEncoder:
         self.known: dict[bytes, bytes] = {}
         apart = [self._encode([w])[0] for w in (b"Some", b"words,", b"'s", b"2x")]
         self.by_word = self._encode([b"  Some \n words,\t's 2x "])[0] == b"".join(apart)
-        letters = [f"No{c}a".encode() for c in map(chr, range(0x41, ord(_LATIN_END))) if c.isalpha()]
-        self.short_way = True
-        self.short_way = self.by_word and self._encode_words(letters) == self._encode(letters)
+        marks = [c for c in map(chr, range(0x21, _LATIN_END)) if c.isalpha() or c.isascii()]
+        tried = [f"No{c}{c}a".encode() for c in marks]
+        special = self.tokenizer.get_added_tokens_decoder().values()
+        self.short_way = self.by_word and all(_LONG_WAY.search(t.content.encode()) for t in special)
+        self.short_way = self.short_way and self._encode_words(tried) == self._encode(tried)
 
     def _encode(self, texts: list[bytes]) -> list[bytes]:
         found = self.tokenizer.encode_batch([t.decode() for t in texts], add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
 
+    def _part_ids(self, part: bytes) -> bytes | None:
+        """Ids of a run of Latin letters or of other marks; none if it needs the long way."""
+        if not part.isascii():
+            text = part.decode().lower()
+            if not text.isalpha():
+                return None
+            part = text.encode()
+        ids = [token.id for token in self.tokenizer.model.tokenize(part.lower().decode("latin-1").translate(_BYTE_LETTERS))]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _short(self, word: bytes) -> bytes | None:
+        if not self.short_way or _LONG_WAY.search(word):
+            return None
+        found = []
+        for part in _PARTS.findall(word):
+            ids = self.known.get(part) or self._part_ids(part)
+            if ids is None:
+                return None
+            self.known[part] = ids
+            found.append(ids)
+        return b"".join(found)
+
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        found: list[bytes | None] = []
-        tokenize = self.tokenizer.model.tokenize
-        for word in words:
-            text = word.decode().lower()
-            if self.short_way and text.isalpha() and max(text) < _LATIN_END:
-                plain = text if text.isascii() else text.encode().decode("latin-1").translate(_BYTE_LETTERS)
-                ids = [token.id for token in tokenize(plain)]
-                found.append(struct.pack(f"<{len(ids)}I", *ids))
-            else:
-                found.append(None)
+        found = list(map(self._short, words))
         rest = iter(self._encode([w for w, ids in zip(words, found, strict=True) if ids is None]))
         return [next(rest) if ids is None else ids for ids in found]
 
