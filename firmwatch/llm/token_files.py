@@ -39,7 +39,7 @@ BLOCK_TOKENS = 1 << 20
 _BLOCK = struct.Struct("<5I")
 _TAIL = struct.Struct("<3Q")
 #: Words whose token ids a task remembers.
-_REMEMBERED = 400_000
+_REMEMBERED = 800_000
 
 
 #: Byte-level vocabularies write printable bytes as themselves and the others as the characters from 256 on.
