@@ -57,6 +57,12 @@ def utc_date(ts) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(_MICROS_PER_DAY)).cast("int"))
 
 
+def on_utc_day(ts, value: str | date) -> Column:
+    """Whether a timestamp lies on a UTC day, as a plain range that reaches the Parquet scan."""
+    start = (to_date_value(value) - date(1970, 1, 1)).days * _MICROS_PER_DAY
+    return (_col(ts) >= F.timestamp_micros(F.lit(start))) & (_col(ts) < F.timestamp_micros(F.lit(start + _MICROS_PER_DAY)))
+
+
 def utc_floor(ts, seconds: int) -> Column:
     """Truncate a timestamp to a multiple of ``seconds`` since the epoch (UTC aligned)."""
     step = seconds * 1_000_000

@@ -25,15 +25,17 @@ MISSING_TABLE_ERROR = "Version or date information not found."
 MISSING_LISTING_ERROR = "Failed to find allmodels array in the page."
 
 # A header cell whose visible text (tags removed, &nbsp; as space, trimmed) is exactly "Version".
-_VERSION_HEADER = r"<th\b[^>]*>(?:\s|&nbsp;|<[^>]*>)*Version(?:\s|&nbsp;|<[^>]*>)*</th>"
+# Tags and entities are read in any letter case, the text is not.
+_BLANK = r"(?:\s|(?i:&nbsp;)|<[^>]*>)*"
+_VERSION_HEADER = r"(?i:<th)\b[^>]*>" + _BLANK + r"Version" + _BLANK + r"(?i:</th>)"
 # Any run of characters that does not cross the end of the table.
-_IN_TABLE = r"(?:(?!</table>).)*?"
+_IN_TABLE = r"(?:(?!(?i:</table>)).)*?"
 # The page's first "Version" header cell, then either the rest of its row and the next row of the
 # same table (captured), or, when that table has no further row, nothing: the second branch always
 # matches, so the search never moves on to a later "Version" table.
 _FIRST_BODY_ROW = (
-    r"(?isU)" + _VERSION_HEADER
-    + r"(?:" + _IN_TABLE + r"</tr>" + _IN_TABLE + r"<tr\b[^>]*>(" + _IN_TABLE + r")</tr>|(?:(?!</table>).)*)"
+    r"(?sU)" + _VERSION_HEADER
+    + r"(?:" + _IN_TABLE + r"(?i:</tr>)" + _IN_TABLE + r"(?i:<tr)\b[^>]*>(" + _IN_TABLE + r")(?i:</tr>)|(?:(?!(?i:</table>)).)*)"
 )
 _CELL = r"(?is)<t[dh]\b[^>]*>(.*?)</t[dh]>"
 

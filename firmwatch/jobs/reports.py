@@ -87,8 +87,8 @@ def paginate_report(spark: SparkSession, root: str, cal: Calendar = SAMPLE_CALEN
     notified = plan.where(F.col("reached") & F.col("status").isin("due", "orphan", "expired")).select(
         F.lit("Notification Check").alias("report"),
         F.col("id").alias("item"),
-        F.col("status"),
-        F.col("mobo").alias("detail"),
+        F.when(F.col("failed"), F.lit("error")).otherwise(F.col("status")).alias("status"),
+        F.when(F.col("failed"), F.concat(F.lit("send failed: "), F.coalesce("mobo", F.lit("")))).otherwise(F.col("mobo")).alias("detail"),
     )
     details = added.unionByName(updated).unionByName(errors).unionByName(notified)
     return paginate(details, "report", cols, cols, 10)

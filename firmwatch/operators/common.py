@@ -19,6 +19,9 @@ SENTINEL_MOBO = "dummy"
 # Sockets the service tracks, compared after lower-casing.
 TRACKED_SOCKETS = ("1700", "1851", "am4", "am5")
 
+# Tasks over which the rows of one very popular key are spread in a join.
+HOT_KEY_SALT = 16
+
 MODEL_COLUMNS = [f.name for f in MODELS_RAW.fields]
 SUBSCRIBER_COLUMNS = [f.name for f in SUBSCRIBERS_RAW.fields]
 

@@ -63,9 +63,19 @@ def apply_request_batch(requests: DataFrame, subscribers_typed: DataFrame, model
         "verdict", F.when(F.col("action") == "submit", verdict_column())
     )
     submits = once.where(F.col("verdict") == "ok").select(*_KEY, "email", "selected_mobo", F.lit(0).alias("_u"))
-    unsubs = once.where((F.col("action") == "unsubscribe") & present("email")).select(
+    # The sentinel cannot be deleted, so an unsubscribe for its email alone changes nothing.  At most one row.
+    sentinel = subscribers_typed.where(F.col("email").isNotNull()).join(
+        F.broadcast(subscribers_typed.where(F.col("id") == F.lit(SENTINEL_ID)).select("email")), "email", "left_semi"
+    )
+    kept = sentinel.groupBy("email").agg(F.count("*").alias("_ids")).where("_ids = 1").select("email")
+    asked = once.where((F.col("action") == "unsubscribe") & present("email"))
+    unsubs = asked.join(F.broadcast(kept), "email", "left_anti").select(
         *_KEY, "email", F.lit(None).cast("string").alias("selected_mobo"), F.lit(1).alias("_u")
     )
+    refused = asked.join(F.broadcast(kept), "email", "left_semi").select(
+        "request_id", "action", "email", F.lit(None).cast("string").alias("token"), F.lit("not_found").alias("outcome"),
+        F.lit(SENTINEL_ID).alias("subscriber_id"),
+    )
     events = submits.unionByName(unsubs)
     slices = [F.floor(F.unix_micros("ts") / F.lit(3_600_000_000)), F.floor(F.unix_micros("ts") / F.lit(1000))]
     counted = position_in_group(events, ["email"], [F.col("ts"), F.col("request_id")], slices, "_unsubs", F.col("_u"))
@@ -158,6 +168,7 @@ def apply_request_batch(requests: DataFrame, subscribers_typed: DataFrame, model
         event_out.select("request_id", "action", "email", "token", "outcome", "subscriber_id")
         .unionByName(confirm_out.select("request_id", "action", "email", "token", "outcome", "subscriber_id"))
         .unionByName(rejected)
+        .unionByName(refused)
     )
 
     # Final rows.  Untouched emails keep their rows; a stored email whose first segment ended with a

@@ -16,7 +16,15 @@ from firmwatch.functions.clients import client_key
 from firmwatch.functions.dates import utc_date, utc_floor
 from firmwatch.functions.ordering import position_in_group
 from firmwatch.functions.text import present
-from firmwatch.operators.common import SENTINEL_ID, SUBSCRIBER_COLUMNS, once_per, products_by_name, smallest_per
+from firmwatch.operators.common import (
+    HOT_KEY_SALT,
+    SENTINEL_ID,
+    SUBSCRIBER_COLUMNS,
+    lookup_join,
+    once_per,
+    products_by_name,
+    smallest_per,
+)
 
 RATE_LIMIT = 15
 RATE_WINDOW_SECONDS = 60
@@ -74,20 +82,23 @@ def rate_limit(requests: DataFrame, window_seconds: int = RATE_WINDOW_SECONDS, l
 
 def abusive_clients(requests: DataFrame, window_seconds: int = RATE_WINDOW_SECONDS, limit: int = RATE_LIMIT) -> DataFrame:
     """Clients with a flagged request or a spam submission, with volumes and active period."""
-    limited = rate_limit(requests, window_seconds, limit).select("request_id", "flagged")
-    verdicts = screen_submissions(requests).select("request_id", "verdict")
-    rows = (
-        requests_once(requests, ["ts", "ip"])
-        .select("request_id", "ts", client_key("ip").alias("client"))
-        .join(limited, "request_id")
-        .join(verdicts, "request_id", "left")
+    # Of a window's requests all but the first ``limit`` are flagged, so counts per window are enough.
+    per_window = (
+        requests_once(requests, ["ts", "ip", "action", "honeypot"])
+        .groupBy(client_key("ip").alias("client"), utc_floor("ts", window_seconds).alias("window_start"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if((F.col("action") == "submit") & present("honeypot")).alias("n_spam"),
+            F.min("ts").alias("first"),
+            F.max("ts").alias("last"),
+        )
     )
-    per_client = rows.groupBy("client").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count_if(F.col("flagged")).alias("flagged"),
-        F.count_if(F.coalesce(F.col("verdict") == "spam", F.lit(False))).alias("spam"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
+    per_client = per_window.groupBy("client").agg(
+        F.sum("n").alias("requests"),
+        F.sum(F.greatest(F.col("n") - limit, F.lit(0))).alias("flagged"),
+        F.sum("n_spam").alias("spam"),
+        F.min("first").alias("first_ts"),
+        F.max("last").alias("last_ts"),
     )
     return per_client.where((F.col("flagged") > 0) | (F.col("spam") > 0))
 
@@ -123,7 +134,7 @@ def apply_submissions(requests: DataFrame, subscribers_typed: DataFrame, models_
         F.col("_sverified") == F.lit(True), F.col("_last.selected_mobo")
     )
     staged = per_email.join(stored, "email", "left").withColumn("_chosen", chosen_mobo)
-    staged = staged.join(products, staged["_chosen"] == products["model"], "left")
+    staged = lookup_join(staged, products, "_chosen", "model", "left", HOT_KEY_SALT)
     created = F.col("_sid").isNull()
     switched = ~created & (F.col("_sverified") == F.lit(True))
     return staged.select(
@@ -201,18 +212,29 @@ def request_funnel_daily(requests: DataFrame, subscribers: DataFrame) -> DataFra
     once = requests_once(requests, ["ts", "action", "email", "selected_mobo", "honeypot", "token"]).withColumn(
         "_verdict", F.when(F.col("action") == "submit", verdict_column())
     )
-    ids = subscribers.select(F.col("id").alias("token")).distinct().withColumn("_tok", F.lit(True))
-    emails = subscribers.where(F.col("email").isNotNull()).select("email").distinct().withColumn("_mail", F.lit(True))
-    joined = once.join(ids, "token", "left").join(emails, "email", "left")
-    is_confirm = F.col("action") == "confirm"
-    is_unsub = F.col("action") == "unsubscribe"
-    return joined.groupBy(utc_date("ts").alias("day")).agg(
+    once = once.withColumn("day", utc_date("ts"))
+    totals = once.groupBy("day").agg(
         F.count_if(F.col("action") == "submit").alias("submits"),
         F.count_if(F.coalesce(F.col("_verdict") == "ok", F.lit(False))).alias("submits_ok"),
-        F.count_if(is_confirm).alias("confirms"),
-        F.count_if(is_confirm & F.coalesce(F.col("_tok"), F.lit(False))).alias("confirms_known"),
-        F.count_if(is_unsub).alias("unsubscribes"),
-        F.count_if(is_unsub & F.coalesce(F.col("_mail"), F.lit(False))).alias("unsubscribes_known"),
+        F.count_if(F.col("action") == "confirm").alias("confirms"),
+        F.count_if(F.col("action") == "unsubscribe").alias("unsubscribes"),
+    )
+
+    def known(action: str, key: str, stored: str) -> DataFrame:
+        """Matching requests per day; counted per key first, so that a common key is one row in the join."""
+        asked = once.where((F.col("action") == action) & F.col(key).isNotNull()).groupBy("day", key).agg(F.count("*").alias("_n"))
+        held = subscribers.where(F.col(stored).isNotNull()).select(F.col(stored).alias(key)).distinct()
+        return asked.join(held, key, "left_semi").groupBy("day").agg(F.sum("_n").alias(f"{action}_known"))
+
+    joined = totals.join(known("confirm", "token", "id"), "day", "left").join(known("unsubscribe", "email", "email"), "day", "left")
+    return joined.select(
+        "day",
+        "submits",
+        "submits_ok",
+        "confirms",
+        F.coalesce("confirm_known", F.lit(0)).cast("long").alias("confirms_known"),
+        "unsubscribes",
+        F.coalesce("unsubscribe_known", F.lit(0)).cast("long").alias("unsubscribes_known"),
     )
 
 
@@ -263,7 +285,7 @@ def unsubscribes_by_model(requests: DataFrame, subscribers: DataFrame) -> DataFr
     )
 
 
-def approx_unique_submitters_daily(requests: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_unique_submitters_daily(requests: DataFrame, rsd: float = 0.005) -> DataFrame:
     """HyperLogLog estimate of distinct submitting emails per UTC day (no exact dedupe needed)."""
     subs = requests.where((F.col("action") == "submit") & present("email"))
     return subs.groupBy(utc_date("ts").alias("day")).agg(

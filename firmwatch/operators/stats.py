@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from firmwatch.functions.dates import day, to_date_value
 from firmwatch.functions.ordering import with_position
 from firmwatch.functions.text import present
-from firmwatch.operators.common import SENTINEL_ID, SENTINEL_MOBO, products_by_name
+from firmwatch.operators.common import HOT_KEY_SALT, SENTINEL_ID, SENTINEL_MOBO, lookup_join, products_by_name
 
 RECENT_DAYS = 7
 FACT_COLUMNS = ["mobo", "signupdate", "lastcontacted", "givendate", "socket", "maker", "helddate", "heldversion"]
@@ -32,7 +32,8 @@ def subscription_facts(subscribers_typed: DataFrame, models_typed: DataFrame) ->
     """Columns: mobo, signupdate, lastcontacted, givendate, socket, maker, helddate, heldversion."""
     products = products_by_name(models_typed, ["socket", "maker", "helddate", "heldversion"])
     subs = subscribers_typed.where(F.col("mobo").isNotNull() & (F.col("mobo") != F.lit(SENTINEL_MOBO)))
-    part_one = subs.join(products.withColumnRenamed("model", "mobo"), "mobo", "left").select(*FACT_COLUMNS)
+    facts = subs.select("mobo", "signupdate", "lastcontacted", "givendate")
+    part_one = lookup_join(facts, products, "mobo", "model", "left", HOT_KEY_SALT).select(*FACT_COLUMNS)
     # Distinct names are reduced map-side first, so a very popular product is one row before the shuffle.
     subscribed = subscribers_typed.where(F.col("mobo").isNotNull()).select(F.col("mobo").alias("model")).distinct()
     lonely = products.where(F.col("helddate").isNotNull()).join(subscribed, "model", "left_anti")
@@ -98,16 +99,18 @@ def socket_counts(subscribers: DataFrame, models: DataFrame) -> DataFrame:
 def signup_cohorts(subscribers_typed: DataFrame, models: DataFrame) -> DataFrame:
     """Subscribers by signup month: verification state, donators and orphans."""
     names = models.select(F.col("model").alias("mobo")).distinct().withColumn("_known", F.lit(True))
-    joined = subscribers_typed.join(names, "mobo", "left")
-    orphan = (F.col("id") != F.lit(SENTINEL_ID)) & F.col("_known").isNull()
-    return joined.groupBy(F.trunc("signupdate", "month").alias("cohort")).agg(
+    # Counted per product before the join, so that a very popular one is one row per month.
+    per_product = subscribers_typed.groupBy(F.trunc("signupdate", "month").alias("cohort"), "mobo").agg(
         F.count(F.lit(1)).alias("subscribers"),
         F.count_if(F.col("verified") == F.lit(True)).alias("verified_true"),
         F.count_if(F.col("verified") == F.lit(False)).alias("verified_false"),
         F.count_if(F.col("verified").isNull()).alias("verified_null"),
         F.count_if(F.col("donator") == F.lit(True)).alias("donators"),
-        F.count_if(orphan).alias("orphans"),
+        F.count_if(F.col("id") != F.lit(SENTINEL_ID)).alias("orphans"),
     )
+    counts = ["subscribers", "verified_true", "verified_false", "verified_null", "donators"]
+    orphans = F.sum(F.when(F.col("_known").isNull(), F.col("orphans")).otherwise(0)).alias("orphans")
+    return per_product.join(names, "mobo", "left").groupBy("cohort").agg(*[F.sum(c).alias(c) for c in counts], orphans)
 
 
 def subscriber_lag(classified: DataFrame) -> DataFrame:

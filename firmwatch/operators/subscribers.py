@@ -24,11 +24,10 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmwatch.functions.dates import day, epoch_micros, to_date_value, utc_date, utc_midnight
+from firmwatch.functions.dates import day, epoch_micros, on_utc_day, to_date_value, utc_midnight
 from firmwatch.functions.ordering import with_position
 from firmwatch.functions.text import uri_component
-from firmwatch.operators.common import SENTINEL_ID, SUBSCRIBER_COLUMNS, lookup_join, once_per, products_by_name
-from firmwatch.operators.mutate import update_where
+from firmwatch.operators.common import HOT_KEY_SALT, SENTINEL_ID, SUBSCRIBER_COLUMNS, lookup_join, once_per, products_by_name
 
 DEFAULT_CAP = 160
 DEFAULT_TTL_HOURS = 50
@@ -54,12 +53,11 @@ def expired_unverified(subscribers_typed: DataFrame, as_of, ttl_hours: int = DEF
     return subscribers_typed.where(is_expired(as_of, ttl_hours)).select("id", "email", "signupdate")
 
 
-def with_products(subscribers_typed: DataFrame, models_typed: DataFrame, salt: int | None = None) -> DataFrame:
+def with_products(subscribers_typed: DataFrame, models_typed: DataFrame, salt: int | None = HOT_KEY_SALT) -> DataFrame:
     """Subscribers left-joined to their product (prefixed ``p_``).
 
-    The catalog side has one row per name.  It is broadcast when small; a
-    product holding a large share of all subscribers is otherwise split by
-    adaptive execution, or explicitly over ``salt`` buckets (see ``lookup_join``).
+    The catalog side has one row per name.  The subscribers of one very popular
+    product are spread over ``salt`` tasks (see ``lookup_join``).
     """
     products = products_by_name(models_typed, ["heldversion", "helddate", "socket", "maker", "biospage"]).select(
         F.col("model").alias("_pmodel"),
@@ -85,7 +83,7 @@ def status_column(as_of, ttl_hours: int = DEFAULT_TTL_HOURS) -> Column:
 
 
 def classify_subscribers_full(
-    subscribers_typed: DataFrame, models_typed: DataFrame, as_of, ttl_hours: int = DEFAULT_TTL_HOURS, salt: int | None = None
+    subscribers_typed: DataFrame, models_typed: DataFrame, as_of, ttl_hours: int = DEFAULT_TTL_HOURS, salt: int | None = HOT_KEY_SALT
 ) -> DataFrame:
     """Every subscriber column plus status and the product's fields."""
     return with_products(subscribers_typed, models_typed, salt).withColumn("status", status_column(as_of, ttl_hours))
@@ -100,16 +98,16 @@ def classify_subscribers(subscribers_typed: DataFrame, models_typed: DataFrame,
 
 def orphan_subscribers(subscribers: DataFrame, models: DataFrame) -> DataFrame:
     """Non-sentinel subscribers whose product name is not in the catalog.  Columns: id, mobo, error."""
-    names = models.select(F.col("model").alias("mobo")).distinct()
-    subs = subscribers.where(F.col("id") != F.lit(SENTINEL_ID))
-    return subs.join(names, "mobo", "left_anti").select("id", "mobo", F.lit(ORPHAN_ERROR).alias("error"))
+    names = models.select("model").distinct()
+    subs = subscribers.where(F.col("id") != F.lit(SENTINEL_ID)).select("id", "mobo")
+    return lookup_join(subs, names, "mobo", "model", "left", HOT_KEY_SALT).where(F.col("model").isNull()).select("id", "mobo", F.lit(ORPHAN_ERROR).alias("error"))
 
 
 def update_receipts(deliveries: DataFrame, on_day: date | str) -> DataFrame:
     """Per user, whether the day's update receipts hold a success and a failure."""
     return (
         once_per(deliveries, "message_id", ["user_id", "ts", "kind", "ok"])
-        .where((F.col("kind") == "update") & (utc_date("ts") == day(on_day)))
+        .where((F.col("kind") == "update") & on_utc_day("ts", on_day))
         .groupBy("user_id")
         .agg(
             F.max(F.coalesce(F.col("ok") == F.lit(True), F.lit(False)).cast("int")).alias("_any_ok"),
@@ -132,7 +130,7 @@ def reach_cutoff(plan: DataFrame, counted: Column, cap: int) -> DataFrame:
     top = plan.where(counted).select("position").orderBy("position").limit(cap)
     cut = top.agg(F.max("position").alias("_cut"), F.count(F.lit(1)).alias("_taken"))
     return plan.crossJoin(F.broadcast(cut)).withColumn(
-        "reached", (F.col("_taken") < F.lit(cap)) | (F.col("position") <= F.col("_cut"))
+        "reached", (F.col("_taken") < F.lit(cap)) | F.coalesce(F.col("position") <= F.col("_cut"), F.lit(False))
     ).drop("_cut", "_taken")
 
 
@@ -242,17 +240,21 @@ def force_realert(subscribers: DataFrame, version: str = "1.0.0", given: str = "
     """Admin reset of the most subscribed product's subscribers so they are alerted again.
 
     The product is the non-sentinel name with most rows (ties: smallest name),
-    found with a partial aggregate and a one-row top-1; the reset is a keyed
-    update that reports the matched rows.
+    found with a partial aggregate; this one row is broadcast, and ``matched``
+    tells which subscribers were reset.
     """
     counts = (
         subscribers.where(F.col("mobo").isNotNull() & (F.col("mobo") != F.lit("dummy")))
         .groupBy("mobo")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    target = counts.orderBy(F.col("_n").desc(), F.col("mobo").asc()).limit(1).select("mobo")
-    keys = subscribers.join(target, "mobo", "left_semi").select("id")
-    return update_where(subscribers, keys, {"givenversion": F.lit(version), "givendate": F.lit(given)})
+    target = counts.orderBy(F.col("_n").desc(), F.col("mobo").asc()).limit(1).select(F.col("mobo").alias("_target"))
+    marked = subscribers.join(F.broadcast(target), F.col("mobo") == F.col("_target"), "left")
+    matched = F.col("_target").isNotNull()
+    reset = {"givenversion": F.lit(version), "givendate": F.lit(given)}
+    return marked.select(
+        *[F.when(matched, reset[c]).otherwise(F.col(c)).alias(c) if c in reset else c for c in subscribers.columns], matched.alias("matched")
+    )
 
 
 def build_confirmation_outbox(created: DataFrame, base_url: str = SITE_BASE_URL) -> DataFrame:

@@ -17,18 +17,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmwatch.functions.dates import day, to_date_value, utc_date
+from firmwatch.functions.dates import day, on_utc_day, to_date_value
 from firmwatch.functions.errors import error_class
 from firmwatch.functions.ordering import with_position
 from firmwatch.functions.text import present
 from firmwatch.jobs import Calendar
 from firmwatch.operators import releases as rel
 from firmwatch.operators import subscribers as sub
-from firmwatch.operators.common import SENTINEL_ID, SUBSCRIBER_COLUMNS, once_per, typed_models, typed_subscribers
+from firmwatch.operators.common import SENTINEL_ID, once_per, typed_models, typed_subscribers
 from firmwatch.operators.deliveries import quota_status
 from firmwatch.plans.summaries import summary_row
-from firmwatch.sources.snapshot import export_records, write_snapshot
-from firmwatch.sources.store import publish, version_path
+from firmwatch.sources.snapshot import export_records, subscriber_records, write_snapshot
+from firmwatch.sources.store import publish, read_version, version_path
 from firmwatch.sources.tables import Tables
 
 CHECK_TITLE = "BIOS Update"
@@ -107,7 +107,7 @@ def served_today(deliveries: DataFrame, on_day: date | str) -> DataFrame:
     """Users holding a successful update receipt on ``on_day`` (copies count once)."""
     return (
         once_per(deliveries, "message_id", ["user_id", "ts", "kind", "ok"])
-        .where((F.col("kind") == "update") & (F.col("ok") == F.lit(True)) & (utc_date("ts") == day(on_day)))
+        .where((F.col("kind") == "update") & (F.col("ok") == F.lit(True)) & on_utc_day("ts", on_day))
         .select(F.col("user_id").alias("id"))
         .distinct()
         .withColumn("served", F.lit(True))
@@ -161,15 +161,22 @@ def daily(t: Tables, cal: Calendar) -> Daily:
 
 
 def run_daily(t: Tables, cal: Calendar, out_root: str, version: str) -> Daily:
-    """Publish the daily job's outputs as version ``version``: catalog first, then notify outputs."""
-    result = daily(t, cal)
-    publish(result.check.catalog, out_root, "models", version)
+    """Publish the daily job's outputs as version ``version``.
+
+    The updated catalog is published first, and the alerts are planned from the
+    published copy.  Catalog and subscribers keep the stored form with text
+    dates, so the next run can read them (see ``Tables``).
+    """
+    check = release_check(t, cal.run_date)
+    publish(export_records(check.catalog), out_root, "models", version)
+    catalog = typed_models(read_version(t.spark, out_root, "models", version))
+    result = Daily(check._replace(catalog=catalog), notify(typed_subscribers(t.subscribers), catalog, cal, t.deliveries))
     if not result.check.changes.isEmpty():
         write_snapshot(export_records(result.check.catalog), out_root, version)
     publish(result.check.errors, out_root, "check_errors", version)
     publish(result.check.summary, out_root, "run_summary_check", version)
     publish(result.notify.outbox, out_root, "outbox", version)
-    publish(result.notify.subscribers.select(*SUBSCRIBER_COLUMNS), out_root, "subscribers", version)
+    publish(subscriber_records(result.notify.subscribers), out_root, "subscribers", version)
     publish(result.notify.orphan_errors, out_root, "notify_errors", version)
     publish(result.notify.summary, out_root, "run_summary_notify", version)
     return result
@@ -190,7 +197,7 @@ def run_notify_again(t: Tables, cal: Calendar, out_root: str, version: str) -> N
     result = notify_again(typed_subscribers(t.subscribers), typed_models(t.models), t.deliveries, cal)
     stages = [
         ("outbox", result.outbox),
-        ("subscribers", result.subscribers.select(*SUBSCRIBER_COLUMNS)),
+        ("subscribers", subscriber_records(result.subscribers)),
         ("notify_errors", result.orphan_errors),
         ("run_summary_notify", result.summary),
     ]

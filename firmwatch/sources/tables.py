@@ -82,27 +82,34 @@ def check_schema(found: T.StructType, expected: T.StructType, name: str) -> None
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
-def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Scan ``<root>/<name>.parquet`` with its declared schema after checking the file's schema."""
+def read_table(
+    spark: SparkSession, root: str, name: str, schema: T.StructType | None = None, path: str | None = None
+) -> DataFrame:
+    """Scan ``<root>/<name>.parquet``, or ``path``, with its declared schema after checking the file's schema."""
     schema = schema or RAW_SCHEMAS[name]
-    path = table_path(root, name)
+    path = path or table_path(root, name)
     check_schema(spark.read.parquet(path).schema, schema, name)
     return spark.read.schema(schema).parquet(path)
 
 
 class Tables:
-    """Lazy access to the stored tables under one root folder."""
+    """Lazy access to the stored tables under one root folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``published`` names the folders of tables that an earlier run published, to
+    be read instead (see ``store.version_path``).
+    """
+
+    def __init__(self, spark: SparkSession, root: str, published: dict[str, str] | None = None):
         self.spark = spark
         self.root = root
+        self.published = published or {}
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in RAW_SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.root, name)
+            self._cache[name] = read_table(self.spark, self.root, name, path=self.published.get(name))
         return self._cache[name]
 
 

@@ -36,16 +36,27 @@ def table_stream(spark: SparkSession, folder: str, table: str, max_files_per_tri
         present = None
     if present is not None:
         check_schema(present, RAW_SCHEMAS[table], table)
-    reader = spark.readStream.schema(RAW_SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(RAW_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # A match may be a file or a folder of part files.
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
-def start_update_stream(aggregate: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start writing the changed rows of each micro-batch under ``out_dir``."""
+def start_update_stream(
+    aggregate: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True, changed_keys: list[str] | None = None
+) -> StreamingQuery:
+    """Start writing the rows of each micro-batch under ``out_dir``.
+
+    With ``changed_keys``, a row that equals what earlier micro-batches wrote
+    for its key is left out.
+    """
+    schema = aggregate.schema
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if changed_keys:
+            earlier = current_result(batch.sparkSession, out_dir, schema, changed_keys, before=batch_id).select(*schema.names)
+            batch = batch.exceptAll(earlier)
         batch.write.mode("errorifexists").parquet(f"{out_dir}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
     writer = aggregate.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
@@ -53,26 +64,37 @@ def start_update_stream(aggregate: DataFrame, out_dir: str, checkpoint: str, ava
     return writer.start()
 
 
-def current_result(spark: SparkSession, out_dir: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """Per key, the values written by the latest micro-batch."""
+def written_rows(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
+    """All rows that micro-batches have written, with their ``batch_id``; a replayed one may be there twice."""
+    layout = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
     try:
-        written = spark.read.parquet(out_dir)
+        return spark.read.parquet(out_dir).select(*layout.names)
     except Exception as exc:  # no micro-batch has written anything yet
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], schema)
+            return spark.createDataFrame([], layout)
         raise
+
+
+def current_result(spark: SparkSession, out_dir: str, schema: T.StructType, keys: list[str], before: int | None = None) -> DataFrame:
+    """Per key, the values written by the latest micro-batch (of those with an id below ``before``)."""
+    written = written_rows(spark, out_dir, schema)
+    if before is not None:
+        written = written.where(F.col("batch_id") < before)
     values = [c for c in schema.names if c not in keys]
     latest = written.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def run_to_result(spark: SparkSession, aggregate: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Run a streaming aggregate over everything available now and return its current result.
+def run_to_result(
+    spark: SparkSession, aggregate: DataFrame, keys: list[str], name: str, result=current_result, changes_only: bool = False
+) -> DataFrame:
+    """Run a stream over everything available now and return its ``result`` (by default the latest row per key).
 
     Output and checkpoint go to a new folder under the session's checkpoint folder.
     """
     base = f"{checkpoint_dir(spark).rstrip('/')}/streams/{name}-{uuid.uuid4().hex}"
     schema = aggregate.schema
-    query = start_update_stream(aggregate, f"{base}/out", f"{base}/checkpoint")
+    changed = keys if changes_only else None
+    query = start_update_stream(aggregate, f"{base}/out", f"{base}/checkpoint", changed_keys=changed)
     query.awaitTermination()
-    return current_result(spark, f"{base}/out", schema, keys)
+    return result(spark, f"{base}/out", schema, keys)

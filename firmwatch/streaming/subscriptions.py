@@ -12,12 +12,14 @@ replay is harmless.  The version read is never overwritten.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from firmwatch.operators.common import SENTINEL_ID
 from firmwatch.operators.lifecycle import apply_request_batch
 from firmwatch.operators.subscribers import is_expired
 from firmwatch.sources.tables import SUBSCRIBERS
@@ -27,19 +29,35 @@ def latest_version(spark: SparkSession, versions_dir: str, before: int | None, i
     """The newest subscriber version with a batch id below ``before`` (all when None), else ``initial``."""
     try:
         layout = T.StructType([*SUBSCRIBERS.fields, T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())])
-        written = spark.read.schema(layout).parquet(versions_dir)
+        written = spark.read.schema(layout).parquet(f"{versions_dir}/subscribers")
+        # Written after both tables of an attempt, so only complete attempts are listed.
+        complete = spark.read.schema("batch_id long, attempt string").parquet(f"{versions_dir}/complete")
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc):
             return initial
         raise
     if before is not None:
-        written = written.where(F.col("batch_id") < before)
-    top = written.agg(F.max("batch_id").alias("b")).first()
-    if top is None or top.b is None:
+        complete = complete.where(F.col("batch_id") < before)
+    top = complete.orderBy(F.desc("batch_id"), "attempt").first()
+    if top is None:
         return initial
-    chosen = written.where((F.col("batch_id") == top.b))
-    first_attempt = chosen.agg(F.min("attempt").alias("a")).first().a
-    return chosen.where(F.col("attempt") == first_attempt).select(*SUBSCRIBERS.names)
+    return written.where((F.col("batch_id") == top.batch_id) & (F.col("attempt") == top.attempt)).select(*SUBSCRIBERS.names)
+
+
+def not_applied(spark: SparkSession, batch: DataFrame, base_dir: str, batch_id: int) -> DataFrame:
+    """The requests of a micro-batch that no earlier one has applied: a logged copy may arrive much later."""
+    try:
+        done = spark.read.parquet(f"{base_dir}/outcomes").where(F.col("batch_id") < batch_id)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return batch
+        raise
+    return batch.join(done.select("request_id").distinct(), "request_id", "left_anti").select(*batch.columns)
+
+
+def without_expired(subscribers_typed: DataFrame, expired: Column) -> DataFrame:
+    """Remove subscribers whose confirmation window has passed; unknown states and the sentinel stay."""
+    return subscribers_typed.where(~F.coalesce(expired, F.lit(False)) | (F.col("id") == F.lit(SENTINEL_ID)))
 
 
 def start_subscription_stream(
@@ -49,16 +67,23 @@ def start_subscription_stream(
     models_typed: DataFrame,
     base_dir: str,
     available_now: bool = True,
+    ttl_hours: int = 50,
 ) -> StreamingQuery:
-    versions = f"{base_dir}/subscribers"
-    outcomes = f"{base_dir}/outcomes"
+    """Start the stream.  Subscribers who expired before a micro-batch's first request are removed before it applies."""
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        previous = latest_version(spark, versions, batch_id, initial_subscribers)
-        result = apply_request_batch(batch, previous, models_typed)
+        previous = latest_version(spark, base_dir, batch_id, initial_subscribers)
+        fresh = not_applied(spark, batch, base_dir, batch_id)
+        first = fresh.agg(F.unix_micros(F.min("ts"))).first()[0]
+        if first is not None:
+            began = datetime.fromtimestamp(first / 1_000_000, timezone.utc)
+            previous = without_expired(previous, is_expired(began, ttl_hours))
+        result = apply_request_batch(fresh, previous, models_typed)
         attempt = uuid.uuid4().hex
-        result.outcomes.write.parquet(f"{outcomes}/batch_id={batch_id}/attempt={attempt}")
-        result.subscribers.write.parquet(f"{versions}/batch_id={batch_id}/attempt={attempt}")
+        result.outcomes.write.parquet(f"{base_dir}/outcomes/batch_id={batch_id}/attempt={attempt}")
+        result.subscribers.write.parquet(f"{base_dir}/subscribers/batch_id={batch_id}/attempt={attempt}")
+        done = spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"), F.lit(attempt).alias("attempt"))
+        done.write.mode("append").parquet(f"{base_dir}/complete")
 
     writer = request_stream.writeStream.foreachBatch(fold).option("checkpointLocation", f"{base_dir}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -67,7 +92,5 @@ def start_subscription_stream(
 
 def current_subscribers(spark: SparkSession, base_dir: str, initial: DataFrame, as_of: str | None = None, ttl_hours: int = 50) -> DataFrame:
     """The latest subscriber version; with ``as_of``, unverified subscribers past their window are removed."""
-    current = latest_version(spark, f"{base_dir}/subscribers", None, initial)
-    if as_of is not None:
-        current = current.where(~is_expired(as_of, ttl_hours))
-    return current
+    current = latest_version(spark, base_dir, None, initial)
+    return current if as_of is None else without_expired(current, is_expired(as_of, ttl_hours))

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import os
+import shutil
 import uuid
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from firmwatch.operators import deliveries as dlv
 from firmwatch.operators import requests as req
 from firmwatch.operators.common import typed_models, typed_subscribers
 from firmwatch.operators.lifecycle import apply_request_batch
+from firmwatch.operators.releases import apply_updates
 from firmwatch.operators.subscribers import is_expired
 from firmwatch.sources.tables import Tables
 from firmwatch.streaming import operators as so
@@ -44,7 +47,7 @@ def test_quota_stream_equals_batch_across_restart(spark, sf001, scratch_dir):
     base = os.path.join(scratch_dir, "stream")
     for stage in (files[:2], files[2:]):
         for f in stage:
-            os.link(f, os.path.join(landing, os.path.basename(f)))
+            shutil.copy(f, os.path.join(landing, os.path.basename(f)))
         agg = so.quota_usage_stream(table_stream(spark, landing, "deliveries", max_files_per_trigger=1))
         start_update_stream(agg, f"{base}/out", f"{base}/checkpoint").awaitTermination()
     result = current_result(spark, f"{base}/out", agg.schema, ["day"])
@@ -61,7 +64,7 @@ def test_rate_limit_stream_equals_batch_grouping(spark, sf001, scratch_dir, shuf
     if shuffle_files:
         files = files[::-1]
     for i, f in enumerate(files):
-        os.link(f, os.path.join(landing, f"requests-{i:03d}.parquet"))
+        shutil.copy(f, os.path.join(landing, f"requests-{i:03d}.parquet"))
     # In file order rows are at most three days late; reversed files are months late and need a longer watermark.
     lateness = "400 days" if shuffle_files else so.REQUEST_LATENESS
     agg = so.rate_limit_stream(table_stream(spark, landing, "requests", max_files_per_trigger=1), lateness=lateness)
@@ -86,7 +89,7 @@ def test_release_changes_stream_ignores_order(spark, sf001, scratch_dir):
         if order == "backward":
             files = files[::-1]
         for i, f in enumerate(files):
-            os.link(f, os.path.join(landing, f"fetch_log-{i:03d}.parquet"))
+            shutil.copy(f, os.path.join(landing, f"fetch_log-{i:03d}.parquet"))
         agg = so.release_changes_stream(table_stream(spark, landing, "fetch_log", max_files_per_trigger=1), models)
         base = os.path.join(scratch_dir, f"stream-{order}-{uuid.uuid4().hex}")
         start_update_stream(agg, f"{base}/out", f"{base}/checkpoint").awaitTermination()
@@ -100,11 +103,17 @@ def test_subscription_stream_single_batch_equals_batch_fold(spark, sf0001, scrat
     models = typed_models(t.models)
     landing = os.path.join(scratch_dir, "landing")
     os.makedirs(landing)
-    os.link(os.path.join(sf0001, "requests.parquet"), os.path.join(landing, "requests.parquet"))
+    shutil.copy(os.path.join(sf0001, "requests.parquet"), os.path.join(landing, "requests.parquet"))
     base = os.path.join(scratch_dir, "subs")
     start_subscription_stream(spark, table_stream(spark, landing, "requests"), initial, models, base).awaitTermination()
     streamed = current_subscribers(spark, base, initial, "2027-01-01 00:00:00")
-    batch = apply_request_batch(t.requests, initial, models).subscribers.where(~is_expired("2027-01-01 00:00:00"))
+    # Who had expired before the first request is gone by then, so their submissions create them anew.
+    first = t.requests.agg(F.min("ts").alias("first"))
+    late = "coalesce(verified = false and cast(signupdate as timestamp) + interval 50 hours < first, false) and id != 'dummy'"
+    begun = initial.crossJoin(first).where(f"not ({late})").drop("first")
+    batch = apply_request_batch(t.requests, begun, models).subscribers
+    expired = F.coalesce(is_expired("2027-01-01 00:00:00"), F.lit(False)) & (F.col("id") != "dummy")
+    batch = batch.where(~expired)
     cols = ["id", "email", "mobo", "givenversion", "verified"]
     assert rows(streamed, cols) == rows(batch, cols)
 
@@ -122,7 +131,7 @@ def test_new_listings_stream_ignores_page_order(spark, sf001, scratch_dir):
         if order == "backward":
             files = files[::-1]
         for i, f in enumerate(files):
-            os.link(f, os.path.join(landing, f"catalog_pages-{i:03d}.parquet"))
+            shutil.copy(f, os.path.join(landing, f"catalog_pages-{i:03d}.parquet"))
         agg = so.new_listings_stream(table_stream(spark, landing, "catalog_pages", max_files_per_trigger=1), known)
         base = os.path.join(scratch_dir, f"stream-{order}")
         start_update_stream(agg, f"{base}/out", f"{base}/checkpoint").awaitTermination()
@@ -134,13 +143,13 @@ def test_fetch_errors_stream_counts_each_attempt_once(spark, sf001, scratch_dir)
     landing = os.path.join(scratch_dir, "landing")
     os.makedirs(landing)
     for i, f in enumerate(split_table(sf001, "fetch_log", scratch_dir, 3)):
-        os.link(f, os.path.join(landing, f"fetch_log-{i:03d}.parquet"))
+        shutil.copy(f, os.path.join(landing, f"fetch_log-{i:03d}.parquet"))
     agg = so.fetch_errors_stream(table_stream(spark, landing, "fetch_log", max_files_per_trigger=1))
     base = os.path.join(scratch_dir, "stream")
     start_update_stream(agg, f"{base}/out", f"{base}/checkpoint").awaitTermination()
-    got = {(r.run_date, r.error_class): r.attempts for r in current_result(spark, f"{base}/out", agg.schema, ["run_date", "error_class"]).collect()}
+    counts = so.fetch_error_counts(spark, f"{base}/out", agg.schema, ["run_date", "error_class"])
+    got = {(r.run_date, r.error_class): r.attempts for r in counts.collect()}
     from firmwatch.functions.errors import error_class
-    from pyspark.sql import functions as F
 
     batch = (
         Tables(spark, sf001).fetch_log.select("fetch_id", "run_date", "error").distinct()
@@ -148,3 +157,36 @@ def test_fetch_errors_stream_counts_each_attempt_once(spark, sf001, scratch_dir)
         .groupBy("run_date", error_class("error").alias("error_class")).count()
     )
     assert got == {(r.run_date, r.error_class): r["count"] for r in batch.collect()}
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf0001, scratch_dir):
+    folder = os.path.join(scratch_dir, "deliveries.parquet")
+    os.makedirs(folder)
+    for i, f in enumerate(split_table(sf0001, "deliveries", scratch_dir, 3)):
+        shutil.copy(f, os.path.join(folder, f"part-{i:03d}.parquet"))
+        os.rename(f, f"{f}.done")
+    agg = so.quota_usage_stream(table_stream(spark, scratch_dir, "deliveries"))
+    start_update_stream(agg, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint").awaitTermination()
+    cols = ["day", "sent", "failed", "unknown"]
+    assert rows(current_result(spark, f"{scratch_dir}/out", agg.schema, ["day"]), cols) == rows(
+        dlv.quota_usage(Tables(spark, sf0001).deliveries), cols
+    )
+
+
+def test_release_mark_survives_a_restart_and_repeats_emit_nothing(spark, sf001, scratch_dir):
+    models = typed_models(Tables(spark, sf001).models)
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    files = split_table(sf001, "fetch_log", scratch_dir, 1)
+    results = []
+    # The second run sees the same attempts again, with a catalog that has taken in the first run's changes.
+    for i in range(2):
+        shutil.copy(files[0], os.path.join(landing, f"fetch_log-{i}.parquet"))
+        agg = so.release_changes_stream(table_stream(spark, landing, "fetch_log"), models)
+        base = os.path.join(scratch_dir, "stream")
+        start_update_stream(agg, f"{base}/out", f"{base}/checkpoint", changed_keys=["id"]).awaitTermination()
+        changes = current_result(spark, f"{base}/out", agg.schema, ["id"])
+        results.append(rows(changes, ["id", "new_version", "new_date"]))
+        models = apply_updates(models, changes)
+    assert results[0] == results[1] and results[0]
+    assert spark.read.parquet(f"{base}/out").count() == len(results[0])
