@@ -44,6 +44,9 @@ REQUESTS = _schema(
     ("honeypot", S), ("token", S),
 )
 DELIVERIES = _schema(("message_id", S), ("user_id", S), ("ts", TS), ("kind", S), ("ok", B), ("error", S))
+STATS_HISTORY = _schema(
+    ("entry_id", L), ("snapshot_date", D), ("mobo", S), ("socket", S), ("maker", S), ("count", L), ("signups", L),
+)
 
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "models": MODELS_RAW,
@@ -53,6 +56,7 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "fetch_log": FETCH_LOG,
     "requests": REQUESTS,
     "deliveries": DELIVERIES,
+    "stats_history": STATS_HISTORY,
 }
 
 # Columns that hold YYYY/M/D text in the stored tables.
