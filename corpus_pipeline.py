@@ -17,8 +17,8 @@ from firmwatch.llm.near_duplicates import keep_one_per_group
 from firmwatch.llm.queries import BLOCK_CHARS, OTHER_SHARE, SOURCE_SHARES, write_and_read_tokens
 from firmwatch.llm.rows import shared_folder
 
-#: Least calibrated chance of the likeliest language.
-LANGUAGE_CHANCE = 0.5
+#: Least calibrated chance of the likeliest language.  Low, so that short texts full of numbers stay.
+LANGUAGE_CHANCE = 0.3
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -65,22 +65,32 @@ class LabelModel:
     fires: np.ndarray
     own: np.ndarray
 
-    def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """Chance of the toxic class given a boolean matrix of texts by voters."""
+    def posterior(self, votes: np.ndarray, more: np.ndarray | float = 0.0) -> np.ndarray:
+        """Chance of the toxic class given a boolean matrix of texts by voters, and the log odds of other evidence.
+
+        A voter that does not fire abstains: most insults are missing from most toxic texts.
+        """
         hit = np.log(self.fires[1]) - np.log(self.fires[0])
-        miss = np.log1p(-self.fires[1]) - np.log1p(-self.fires[0])
-        odds = np.log(self.share / (1 - self.share)) + votes @ ((hit - miss) * self.own) + (miss * self.own).sum()
+        odds = np.log(self.share / (1 - self.share)) + votes @ (hit * self.own) + more
         return 1.0 / (1.0 + np.exp(-np.clip(odds, -30, 30)))
 
 
-def fit_label_model(votes: np.ndarray, start: np.ndarray, rounds: int = 12) -> LabelModel:
-    """Expectation-maximisation over latent labels, from first guesses in ``start``.
+#: How often a known label is taken to be right.
+LABEL_TRUST = 0.95
+
+
+def fit_label_model(votes: np.ndarray, known: np.ndarray, rounds: int = 12) -> tuple[LabelModel, np.ndarray]:
+    """Expectation-maximisation over latent labels; returns the model and each text's chance of being toxic.
+
+    The known label of each text is one more voter, of fixed accuracy, which
+    keeps the latent classes from drifting to the commonest kind of abuse.
 
     After each round, the correlation that remains between voters within a
     class is measured; a voter that repeats others counts for less.
     """
     votes = votes.astype(float)
-    chance = np.clip(start.astype(float), 0.02, 0.98)
+    chance = np.where(known, LABEL_TRUST, 1 - LABEL_TRUST)
+    trust = np.log(chance / (1 - chance))
     model = LabelModel(0.5, np.full((2, votes.shape[1]), 0.5), np.ones(votes.shape[1]))
     for _ in range(rounds):
         weight = np.stack([1 - chance, chance])
@@ -92,8 +102,8 @@ def fit_label_model(votes: np.ndarray, start: np.ndarray, rounds: int = 12) -> L
         np.fill_diagonal(shared, 0.0)
         own = 1.0 / (1.0 + np.where(shared > 0.5, shared, 0.0).sum(axis=1))
         model = LabelModel(float(np.clip(chance.mean(), 0.001, 0.999)), fires, own)
-        chance = model.posterior(votes)
-    return model
+        chance = model.posterior(votes, trust)
+    return model, chance
 
 
 def association(stems: list[np.ndarray], chance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -170,8 +180,8 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the texts of ``docs`` that ``labels`` (``doc_id``, ``toxic``) covers.
 
-    A known label is one more first guess for the label model, not the final
-    word: the classifier is trained on the posteriors.  Without examples of
+    A known label is one more voter, not the final word: the classifier is
+    trained on the label model's posteriors.  Without examples of
     both labels, only the known insults count.
     """
     rows = labelled_sample(docs, labels, per_class)
@@ -181,7 +191,7 @@ def train_toxicity_model(
     stems = [np.asarray(s, dtype=np.int64) for s in rows["stems"]]
     lexicon = choose_stems(stems, toxic, most_stems)
     votes = np.array([[*np.isin(lexicon, s, assume_unique=True), *v] for s, v in zip(stems, rows["votes"], strict=True)])
-    posterior = fit_label_model(votes, toxic).posterior(votes)
+    _, posterior = fit_label_model(votes, toxic)
     learner = FollowTheLeader(FEATURES, 2, rate, l1, l2)
     order = np.random.default_rng(seed)
     # A stem's value is its association with the posterior labels, so chance words of few texts weigh little.
