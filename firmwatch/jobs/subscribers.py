@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from firmwatch.operators.common import typed_models, typed_subscribers
 from firmwatch.operators.quality import catalog_quality_report as quality_report
 from firmwatch.operators.quality import date_rejects as rejects
 from firmwatch.operators.quality import ingest
+from firmwatch.plans.maintenance import run_admin_commands
+from firmwatch.sources.store import checkpoint_dir
 from firmwatch.sources.tables import Tables
 
 
@@ -108,6 +112,11 @@ def force_realert_users(spark: SparkSession, root: str) -> DataFrame:
     return sub.force_realert(Tables(spark, root).subscribers)
 
 
+def apply_admin_commands(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the operators' maintenance commands, publish the next tables and list every record a command found."""
+    return run_admin_commands(Tables(spark, root), f"{checkpoint_dir(spark).rstrip('/')}/admin-{uuid.uuid4().hex}", "next")
+
+
 def ingest_subscribers(spark: SparkSession, root: str) -> DataFrame:
     """The stored subscribers with their date text typed strictly (bad text becomes null)."""
     typed, _rejects = ingest(Tables(spark, root).subscribers, "subscribers")

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from firmwatch.operators import admin
 from firmwatch.operators import requests as req
 from firmwatch.operators.common import MODEL_COLUMNS, SUBSCRIBER_COLUMNS
 from firmwatch.operators.mutate import insert_missing, upsert
 from firmwatch.operators.subscribers import force_realert
-from firmwatch.sources.store import publish
+from firmwatch.sources.store import publish, read_version
 from firmwatch.sources.tables import Tables, read_table, with_file_order
 
 
@@ -59,3 +60,13 @@ def run_force_realert(t: Tables, out_root: str, version: str) -> DataFrame:
     publish(updated.select(*SUBSCRIBER_COLUMNS), out_root, "subscribers", version)
     publish(updated.where("matched").select("id", "mobo"), out_root, "realert_matches", version)
     return updated
+
+
+def run_admin_commands(t: Tables, out_root: str, version: str) -> DataFrame:
+    """Apply the logged maintenance commands: publish what each found, the next subscribers and the next catalog."""
+    publish(admin.command_matches(t.admin_commands, t.subscribers, t.models), out_root, "command_matches", version)
+    matches = read_version(t.spark, out_root, "command_matches", version)
+    publish(admin.command_report(t.admin_commands, matches), out_root, "command_report", version)
+    publish(admin.next_subscribers(t.subscribers, matches), out_root, "subscribers", version)
+    publish(admin.next_models(t.models, matches), out_root, "models", version)
+    return admin.matched_records(matches, t.subscribers)

@@ -47,6 +47,7 @@ DELIVERIES = _schema(("message_id", S), ("user_id", S), ("ts", TS), ("kind", S),
 STATS_HISTORY = _schema(
     ("entry_id", L), ("snapshot_date", D), ("mobo", S), ("socket", S), ("maker", S), ("count", L), ("signups", L),
 )
+ADMIN_COMMANDS = _schema(("command_id", L), ("ts", TS), ("command", S), ("target", S))
 
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "models": MODELS_RAW,
@@ -57,6 +58,7 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "requests": REQUESTS,
     "deliveries": DELIVERIES,
     "stats_history": STATS_HISTORY,
+    "admin_commands": ADMIN_COMMANDS,
 }
 
 # Columns that hold YYYY/M/D text in the stored tables.

@@ -10,7 +10,7 @@ from datetime import date, datetime
 import duckdb
 import pandas as pd
 
-TABLES = ("models", "catalog_snapshot", "subscribers", "catalog_pages", "fetch_log", "requests", "deliveries")
+TABLES = ("models", "catalog_snapshot", "subscribers", "catalog_pages", "fetch_log", "requests", "deliveries", "admin_commands")
 
 
 def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:

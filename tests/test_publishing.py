@@ -91,3 +91,18 @@ def test_force_realert_run_publishes_matches(spark, sf0001, scratch_dir):
     matches = read_version(spark, scratch_dir, "realert_matches", "r1")
     assert matches.count() == updated.where("matched").count() > 0
     assert matches.select("mobo").distinct().count() == 1
+
+
+def test_admin_commands_publish_next_tables(spark, sf0001, scratch_dir):
+    from firmwatch.plans.maintenance import run_admin_commands
+
+    t = Tables(spark, sf0001)
+    outcome = run_admin_commands(t, scratch_dir, "a1")
+    for table, before in (("subscribers", t.subscribers), ("models", t.models)):
+        after = read_version(spark, scratch_dir, table, "a1")
+        assert after.schema == before.schema
+        assert after.count() == before.count() - outcome.where(f"deleted and table_name = '{table}'").count()
+    report = read_version(spark, scratch_dir, "command_report", "a1")
+    assert report.count() == t.admin_commands.select("command_id").distinct().count()
+    assert report.agg({"matched": "sum"}).first()[0] == outcome.agg({"commands": "sum"}).first()[0]
+    assert report.where("command = 'view_users' and matched > 0").isEmpty()
