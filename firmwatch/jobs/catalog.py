@@ -36,7 +36,7 @@ def merge_catalogs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _candidates(t: Tables, cal: Calendar) -> DataFrame:
-    listing = cat.extract_listing(t.catalog_pages)
+    listing = cat.crawl_listing(t.catalog_pages, cal.crawl_date)
     return cat.new_models(listing, cat.known_names(t.catalog_snapshot, t.models), cal.crawl_date)
 
 

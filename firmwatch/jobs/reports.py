@@ -24,7 +24,7 @@ def _count(df: DataFrame) -> DataFrame:
 
 def _parts(t: Tables, cal: Calendar):
     models = typed_models(t.models)
-    listing = cat.extract_listing(t.catalog_pages)
+    listing = cat.crawl_listing(t.catalog_pages, cal.crawl_date)
     candidates = cat.new_models(listing, cat.known_names(t.catalog_snapshot, t.models), cal.crawl_date)
     probes = cat.readable_probes(t.fetch_log, cal.crawl_date)
     onboarded = cat.onboard_models(cat.resolve_release_pages(candidates, probes), probes)

@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmwatch.functions.dates import day, parse_ymd, utc_date
+from firmwatch.functions.dates import day, on_utc_day, parse_ymd, utc_date
 from firmwatch.functions.ordering import with_position
 from firmwatch.functions.pages import MISSING_LISTING_ERROR, listing_array_text, listing_entries, release_cells
 from firmwatch.functions.text import maker_of, present, slug
@@ -54,6 +54,11 @@ def extract_listing(catalog_pages: DataFrame, keep: tuple[str, ...] = ()) -> Dat
     )
 
 
+def crawl_listing(catalog_pages: DataFrame, crawl_date: date | str) -> DataFrame:
+    """``extract_listing`` of one crawl's pages; the day is tested in the scan, before any page is parsed."""
+    return extract_listing(catalog_pages.where(on_utc_day("fetched_at", crawl_date)))
+
+
 def relevant_listing(listing: DataFrame) -> DataFrame:
     """Readable entries whose lower-cased socket is one of the tracked four (no trimming)."""
     return listing.where(F.col("error").isNull() & tracked_socket("socket")).drop("error")

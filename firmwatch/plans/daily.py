@@ -28,7 +28,7 @@ from firmwatch.operators.common import SENTINEL_ID, once_per, typed_models, type
 from firmwatch.operators.deliveries import quota_status
 from firmwatch.plans.summaries import summary_row
 from firmwatch.sources.snapshot import export_records, subscriber_records, write_snapshot
-from firmwatch.sources.store import publish, read_version, version_path
+from firmwatch.sources.store import durable, is_complete, publish, read_version, version_path
 from firmwatch.sources.tables import Tables
 
 CHECK_TITLE = "BIOS Update"
@@ -50,7 +50,8 @@ class Check(NamedTuple):
 def release_check(t: Tables, run_date: date | str) -> Check:
     models = typed_models(t.models)
     day_log = t.fetch_log.where(F.col("run_date") == day(run_date))
-    observations = rel.resolve_attempts(rel.extract_latest_release(day_log))
+    # Every result below derives from the observations; the stored pages are read once.
+    observations = durable(rel.resolve_attempts(rel.extract_latest_release(day_log)))
     changes = rel.detect_updates(models, observations, run_date)
     catalog = rel.apply_updates(models, changes)
     failed = observations.where(F.col("error").isNotNull())
@@ -182,12 +183,6 @@ def run_daily(t: Tables, cal: Calendar, out_root: str, version: str) -> Daily:
     return result
 
 
-def _stage_done(spark, path: str) -> bool:
-    """A stage is complete when its output folder holds Spark's success marker."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
-
-
 def run_notify_again(t: Tables, cal: Calendar, out_root: str, version: str) -> Notify:
     """Publish a notify rerun stage by stage; a stage whose output is complete is not written again.
 
@@ -202,6 +197,6 @@ def run_notify_again(t: Tables, cal: Calendar, out_root: str, version: str) -> N
         ("run_summary_notify", result.summary),
     ]
     for name, df in stages:
-        if not _stage_done(t.spark, version_path(out_root, name, version)):
+        if not is_complete(t.spark, version_path(out_root, name, version)):
             publish(df, out_root, name, version)
     return result

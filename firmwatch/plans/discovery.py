@@ -16,14 +16,14 @@ from firmwatch.operators import catalog as cat
 from firmwatch.operators.common import MODEL_COLUMNS
 from firmwatch.plans.summaries import summary_row
 from firmwatch.sources.snapshot import export_records, write_snapshot
-from firmwatch.sources.store import publish
+from firmwatch.sources.store import durable, publish
 from firmwatch.sources.tables import Tables
 
 TITLE = "New Motherboards"
 
 
 class Discovery(NamedTuple):
-    listing: DataFrame  # every extracted entry and page error
+    listing: DataFrame  # the crawl's extracted entries and page errors
     listing_errors: DataFrame  # pages without a readable listing
     candidates: DataFrame  # unknown tracked names of the crawl
     onboarded: DataFrame  # one row per candidate, error or catalog fields
@@ -34,11 +34,11 @@ class Discovery(NamedTuple):
 
 
 def discover(t: Tables, crawl_date: date | str) -> Discovery:
-    listing = cat.extract_listing(t.catalog_pages)
+    listing = cat.crawl_listing(t.catalog_pages, crawl_date)
     known = cat.known_names(t.catalog_snapshot, t.models)
-    candidates = cat.new_models(listing, known, crawl_date)
+    candidates = durable(cat.new_models(listing, known, crawl_date))
     probes = cat.readable_probes(t.fetch_log, crawl_date)
-    onboarded = cat.onboard_models(cat.resolve_release_pages(candidates, probes), probes)
+    onboarded = durable(cat.onboard_models(cat.resolve_release_pages(candidates, probes), probes))
     ids = cat.assign_model_ids(candidates, t.catalog_pages).select("model", "id")
     added = onboarded.where(F.col("error").isNull()).join(ids, "model").select(*MODEL_COLUMNS)
     errors = onboarded.where(F.col("error").isNotNull()).select("model", "maker", "socket", "error")

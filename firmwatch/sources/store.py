@@ -58,3 +58,14 @@ def publish(df: DataFrame, root: str, table: str, version: str, fmt: str = "parq
 
 def read_version(spark: SparkSession, root: str, table: str, version: str, fmt: str = "parquet") -> DataFrame:
     return spark.read.format(fmt).load(version_path(root, table, version))
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whatever store its path names."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """An output folder is complete when it holds Spark's success marker."""
+    return exists(spark, path + "/_SUCCESS")
