@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from firmwatch.functions.clients import client_key
 from firmwatch.functions.dates import utc_floor
 from firmwatch.functions.text import present
+from firmwatch.operators.common import HOT_KEY_SALT, lookup_join
 from firmwatch.operators.requests import EMAIL_PATTERN, requests_once
 from firmwatch.sources.store import durable
 
@@ -37,17 +38,22 @@ def _bucket(c: Column, edges: list[int]) -> Column:
     return out.otherwise(F.lit(f">{edges[-1]}"))
 
 
+def _address(client: str) -> Column:
+    """A key that is never null: requests without an address count as the client ``-``."""
+    return F.coalesce(F.col(client), F.lit("-"))
+
+
 def submission_features(requests: DataFrame, models: DataFrame) -> DataFrame:
     """One row per submit request: request_id, client, label (honeypot filled), features array."""
     once = requests_once(requests, ["ts", "ip", "action", "email", "selected_mobo", "honeypot"]).withColumn("client", client_key("ip")).withColumn("_minute", utc_floor("ts", 60))
     minute = once.groupBy(F.col("client").alias("_mc"), F.col("_minute").alias("_mm")).agg(F.count(F.lit(1)).alias("_burst"))
-    volume = once.groupBy(F.col("client").alias("_vc")).agg(F.count(F.lit(1)).alias("_volume"))
+    volume = once.groupBy(_address("client").alias("_vc")).agg(F.count(F.lit(1)).alias("_volume"))
     names = models.select(F.col("model").alias("selected_mobo")).distinct().withColumn("_known", F.lit(True))
-    # Requests without an address form one client, so the joins on client are null-safe.
+    # Requests without an address form one client.  One client may send a tenth of all requests.
+    submits = once.where(F.col("action") == "submit").withColumn("_address", _address("client"))
     subs = (
-        once.where(F.col("action") == "submit")
+        lookup_join(submits, volume, "_address", "_vc", "left", HOT_KEY_SALT)
         .join(minute, F.col("client").eqNullSafe(F.col("_mc")) & (F.col("_minute") == F.col("_mm")), "left")
-        .join(volume, F.col("client").eqNullSafe(F.col("_vc")), "left")
         .join(names, "selected_mobo", "left")
     )
     ip = F.col("ip")
@@ -117,7 +123,8 @@ def score_submissions(requests: DataFrame, models: DataFrame) -> DataFrame:
     # Training and scoring both read the features; they are materialised once.
     feats = durable(submission_features(requests, models))
     scored = score(feats, train(feats)).where(~F.col("label"))
-    per_client = scored.groupBy(F.col("client").alias("_pc")).agg(F.avg("score").alias("client_score"))
-    return scored.join(per_client, F.col("client").eqNullSafe(F.col("_pc"))).select(
+    per_client = scored.groupBy(_address("client").alias("_pc")).agg(F.avg("score").alias("client_score"))
+    scored = scored.withColumn("_address", _address("client"))
+    return lookup_join(scored, per_client, "_address", "_pc", "inner", HOT_KEY_SALT).select(
         "request_id", "client", "score", "client_score"
     )
