@@ -129,8 +129,11 @@ def _class_mass(counts: DataFrame, classes: WordClasses) -> np.ndarray:
     return mass
 
 
-def _train(training: DataFrame, classes: WordClasses, mass: np.ndarray, width: int, reach: int, rounds: int, every: int, repeats: int):
-    """Noise-contrastive training on all texts: tasks start alike, learn from their own texts and are averaged."""
+def _train(training: DataFrame, classes: WordClasses, mass: np.ndarray, width: int, reach: int, rounds: int):
+    """Noise-contrastive training on every word of all texts, once a round.
+
+    Tasks start alike, learn from their own texts and are averaged.
+    """
     shares = mass / mass.sum()
     model = LogBilinearModel.start(shares, width, reach, seed=7)
     for _ in range(rounds):
@@ -140,9 +143,7 @@ def _train(training: DataFrame, classes: WordClasses, mass: np.ndarray, width: i
             begun, known, noise = shared.value
             trainer = NoiseContrastiveTrainer(begun.from_flat(begun.flat()), noise)
             for texts in _texts(batches):
-                classed = [list(map(known.__getitem__, text_words(t))) for t in texts]
-                for _ in range(repeats):
-                    trainer.learn(classed, every)
+                trainer.learn([list(map(known.__getitem__, text_words(t))) for t in texts])
             if trainer.seen:
                 values = trainer.model.flat().astype(np.float64) * trainer.seen
                 columns = [pa.array(np.arange(len(values))), pa.array(values), pa.array(np.full(len(values), trainer.seen))]
@@ -183,13 +184,12 @@ def _rare_words(docs: DataFrame, counts: DataFrame, common) -> DataFrame:
 
 def score_texts(
     docs: DataFrame, training: DataFrame, most_common: int = 300_000, own_classes: int = 128, endings: int = 64,
-    width: int = 24, reach: int = 4, rounds: int = 2, every: int = 8, least_positions: int = 1_000_000,
+    width: int = 24, reach: int = 4, rounds: int = 2,
 ) -> DataFrame:
     """Score every whole text of ``docs`` with a model of the texts of ``training``.
 
-    Counts and training cover all training texts; each pass predicts one word
-    in ``every`` with all words as context, or as many more as it takes to come
-    to ``least_positions`` (each text at most 20 times).  Returns ``doc_id``, ``n_tokens``,
+    Counts and training cover all training texts; each of ``rounds`` passes
+    predicts every word from those before it.  Returns ``doc_id``, ``n_tokens``,
     ``n_known``, ``train_tokens``, ``base_score`` (smoothed word frequencies
     alone) and ``score``, both log10.  A null text is empty and has only its
     end; repeated rows each get their own result.  Without training texts every
@@ -200,8 +200,7 @@ def score_texts(
     common = common_words(counts, most_common)
     classes = WordClasses([END, *[w for w in list(common)[: own_classes] if w != END]][:own_classes], endings)
     mass = _class_mass(counts, classes)
-    repeats = min(20, 1 + least_positions // max(totals[0], 1))
-    model = _train(training, classes, mass, width, reach, rounds, min(every, 1 + totals[0] // least_positions), repeats)
+    model = _train(training, classes, mass, width, reach, rounds)
     shared = docs.sparkSession.sparkContext.broadcast(CorpusModel(totals[0], totals[1], common, classes, mass, model))
 
     def worker():

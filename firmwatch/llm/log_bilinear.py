@@ -83,46 +83,66 @@ class NoiseContrastiveTrainer:
         self.model, self.rate, self.noise = model, rate, noise
         self.shares = shares / shares.sum()
         self.cumulative = np.cumsum(self.shares)
+        self.expected = np.log(noise * self.shares).astype(np.float32)
         self.random = np.random.default_rng(seed)
         self.squares = [np.full(p.shape, 1e-2, dtype=np.float32) for p in model.parts()]
         self.seen = 0
 
-    def learn(self, texts: list[list[int]], every: int) -> None:
-        """One pass over the texts that predicts one position in ``every``."""
+    def learn(self, texts: list[list[int]]) -> None:
+        """One pass over the texts that predicts every position.
+
+        Steps take few positions at first and more later, so that a small corpus is learned from too.
+        """
         classes, at = self.model.padded(texts)
-        at = at[int(self.random.integers(every)) :: every]
-        for start in range(0, len(at), 1024):
-            self._step(classes, at[start : start + 1024])
-        self.seen += len(at)
-
-    def _step(self, classes: np.ndarray, at: np.ndarray) -> None:
-        m, n = self.model, len(at)
-        real = classes[at]
+        reach = len(self.model.distance)
+        counted = np.zeros(len(classes), dtype=np.float32)
+        counted[at] = 1
+        start = reach
+        while start < len(classes):
+            end = start + min(1024, 16 + self.seen // 64)
+            self._step(classes[start - reach : end], counted[start:end])
+            self.seen += int(counted[start:end].sum())
+            start = end
+
+    def _step(self, classes: np.ndarray, counted: np.ndarray) -> None:
+        """Learn a stretch of positions, given with the classes before it; padding is not ``counted``.
+
+        Vectors stand in columns here, so that numpy works along the positions.
+        """
+        m, n, reach = self.model, len(counted), len(self.model.distance)
+        if not counted.any():
+            return
+        real = np.minimum(classes[reach:], len(m.target) - 1)
         drawn = np.minimum(np.searchsorted(self.cumulative, self.random.random(self.noise)), len(self.shares) - 1)
-        hidden = m.predicted(classes, at)
-        expected = np.log(self.noise * self.shares).astype(np.float32)
-        good = (hidden * m.target[real]).sum(axis=1) + m.bias[real] - expected[real]
-        bad = hidden @ m.target[drawn].T + m.bias[drawn] - expected[drawn]
-        good_off = 1.0 / (1.0 + np.exp(np.clip(good, -30, 30)))
-        bad_off = -1.0 / (1.0 + np.exp(-np.clip(bad, -30, 30)))
-        back = good_off[:, None] * m.target[real] + bad_off @ m.target[drawn]
-        target = _summed(real, good_off[:, None] * hidden, len(m.target))
-        np.add.at(target, drawn, bad_off.T @ hidden)
+        before = np.take(np.ascontiguousarray(m.context.T), classes, axis=1)
+        wanted = np.take(np.ascontiguousarray(m.target.T), real, axis=1)
+        noise, offset = m.target[drawn], m.bias - self.expected
+        spans = [slice(reach - i - 1, reach - i - 1 + n) for i in range(reach)]
+        hidden = sum(before[:, span] * w[:, None] for span, w in zip(spans, m.distance, strict=True))
+        # 1 / (1 + exp(x)) is (1 - tanh(x / 2)) / 2.
+        good_off = (0.5 - 0.5 * np.tanh(0.5 * ((hidden * wanted).sum(axis=0) + offset[real]))) * counted
+        bad_off = (-0.5 - 0.5 * np.tanh(0.5 * (noise @ hidden + offset[drawn][:, None]))) * counted
+        back = good_off * wanted + noise.T @ bad_off
+        width = len(hidden)
+        steps = np.zeros((2 * width, n + reach), dtype=np.float32)
+        distance = np.empty_like(m.distance)
+        for i, (span, w) in enumerate(zip(spans, m.distance, strict=True)):
+            steps[:width, span] += back * w[:, None]
+            distance[i] = np.einsum("ij,ij->i", back, before[:, span])
+        np.multiply(hidden, good_off, out=steps[width:, reach:])
+        summed = _summed(classes, steps, len(m.context))
+        context, target = summed[:, :width], summed[:-1, width:]
+        np.add.at(target, drawn, bad_off @ hidden.T)
         bias = np.bincount(real, good_off, len(m.bias))
-        np.add.at(bias, drawn, bad_off.sum(axis=0))
-        context, distance = np.zeros_like(m.context), np.zeros_like(m.distance)
-        for i, w in enumerate(m.distance):
-            before = classes[at - i - 1]
-            context += _summed(before, back * w, len(context))
-            distance[i] = (back * m.context[before]).sum(axis=0)
+        np.add.at(bias, drawn, bad_off.sum(axis=1))
         for part, square, step in zip(m.parts(), self.squares, (context, target, bias, distance), strict=True):
-            step = (step / n).astype(np.float32)
+            step = (step / counted.sum()).astype(np.float32)
             square += step * step
             part += self.rate * step / np.sqrt(square)
 
 
-def _summed(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    """Sum the values that go to the same row."""
-    width = values.shape[1]
-    flat = (rows[:, None] * width + np.arange(width)).ravel()
-    return np.bincount(flat, values.ravel(), size * width).reshape(size, width).astype(np.float32)
+def _summed(classes: np.ndarray, columns: np.ndarray, size: int) -> np.ndarray:
+    """Sum the columns that go to the same class; one row for each class."""
+    height = len(columns)
+    flat = (np.arange(height)[:, None] * size + classes).ravel()
+    return np.bincount(flat, columns.ravel(), height * size).reshape(height, size).T.astype(np.float32)

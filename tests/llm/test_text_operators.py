@@ -186,6 +186,18 @@ def test_class_chances_add_up_to_one():
     assert sum(chances) == pytest.approx(1, abs=1e-5)
 
 
+def test_every_position_is_learned():
+    from firmwatch.llm.log_bilinear import LogBilinearModel, NoiseContrastiveTrainer
+
+    shares = np.full(8, 1 / 8)
+    trainer = NoiseContrastiveTrainer(LogBilinearModel.start(shares, 8, 2, 1), shares)
+    texts = [list(range(8)) * 500] * 5
+    trainer.learn(texts)
+    assert trainer.seen == 20_000
+    # Every class follows the one before it, so each must have been a target to be foreseen.
+    assert np.exp(trainer.model.log_chances([list(range(8)) * 2])[8:]).min() > 0.5
+
+
 def test_token_blocks_round_trip():
     rng = np.random.default_rng(6)
     for n in (0, 1, 63, 5000, 300_001):
