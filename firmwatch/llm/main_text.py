@@ -40,32 +40,37 @@ _ROLES = frozenset("alert banner complementary contentinfo dialog form menu navi
 
 
 class Blocks(HTMLParser):
-    """Collects (path of open elements, heading level or none, text, tags) for each block of a page."""
+    """Collects (path of open elements, tag, pieces of text with their innermost labelled element, tags) for each block."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.found: list[tuple[tuple[int, ...], str, str, int]] = []
-        self.open: list[tuple[str, int]] = []
+        self.found: list[tuple[tuple[int, ...], str, list[tuple[str, int]], int]] = []
+        #: Tag, whether its content is skipped, whether it is in ``path``, whether it is in ``labels``.
+        self.open: list[tuple[str, bool, bool, bool]] = []
         self.path: list[int] = []
+        #: Open elements whose class or id suggests a menu, advert or the like; the one around each; those with an article.
+        self.labels: list[int] = []
+        self.around: dict[int, int] = {}
+        self.holders: set[int] = set()
         self.articles: set[int] = set()
         self.skipping = 0
         self.count = self.tags = 0
-        self.parts: list[str] = []
+        self.parts: list[tuple[str, int]] = []
         self.tag = ""
 
     def end_block(self) -> None:
-        text = " ".join("".join(self.parts).split())
-        if text:
-            self.found.append((tuple(self.path), self.tag, text, self.tags))
+        if any(piece.strip() for piece, _ in self.parts):
+            self.found.append((tuple(self.path), self.tag, self.parts, self.tags))
         self.parts, self.tags, self.tag = [], 0, ""
 
     def _leave(self, places: int) -> None:
         for _ in range(places):
-            tag, kind = self.open.pop()
-            if kind < 0:
-                self.skipping -= 1
-            elif kind:
+            _, skipped, in_path, labelled = self.open.pop()
+            self.skipping -= skipped
+            if in_path:
                 self.path.pop()
+            if labelled:
+                self.labels.pop()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -75,32 +80,38 @@ class Blocks(HTMLParser):
             self.end_block()
             self.tag = tag
         elif tag in ("br", "td", "th"):
-            self.parts.append(" ")
+            self._add(" ")
         if tag in _VOID or tag == "p":
             return
         named = dict(attrs)
         label = f"{named.get('class') or ''} {named.get('id') or ''}"
         in_article = bool(self.articles.intersection(self.path))
         left_out = (tag in _LEFT_OUT and not (tag == "header" and in_article)) or (
-            tag not in _ARTICLES and tag != "body" and (_NOT_CONTENT.search(label) or named.get("role") in _ROLES)
+            tag not in _ARTICLES and tag != "body" and named.get("role") in _ROLES
         )
         if left_out or "hidden" in named:
             self.skipping += 1
-            self.open.append((tag, -1))
-        elif tag in _BLOCKS:
-            self.count += 1
+            self.open.append((tag, True, False, False))
+            return
+        self.count += 1
+        suspect = bool(_NOT_CONTENT.search(label))
+        if tag in _BLOCKS:
             if tag in _ARTICLES or named.get("role") == "main":
                 self.articles.add(self.count)
+                if not suspect and not self.skipping:
+                    self.holders.update(self.labels)
             self.path.append(self.count)
-            self.open.append((tag, self.count))
-        else:
-            self.open.append((tag, 0))
+        labelled = suspect and tag not in _ARTICLES and tag != "body"
+        if labelled:
+            self.around[self.count] = self.labels[-1] if self.labels else 0
+            self.labels.append(self.count)
+        self.open.append((tag, False, tag in _BLOCKS, labelled))
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
         if tag in _BLOCKS or tag in _LEFT_OUT:
             self.end_block()
-        for back, (name, _) in enumerate(reversed(self.open), 1):
+        for back, (name, *_) in enumerate(reversed(self.open), 1):
             if name == tag:
                 self._leave(back)
                 break
@@ -109,7 +120,45 @@ class Blocks(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.skipping:
-            self.parts.append(data)
+            self._add(data)
+
+    def _add(self, text: str) -> None:
+        self.parts.append((text, self.labels[-1] if self.labels else 0))
+
+    def content(self) -> list[tuple[tuple[int, ...], str, str, int]]:
+        """The blocks with their text, without labelled elements.
+
+        A labelled element stays if an article lies in it or it holds most of
+        the dense text: then the label is that of a wrapper around the content.
+        """
+        if not self.around or not self.found:
+            return _with_text(self.found, set())
+        held = dict.fromkeys(self.around, 0)
+        total = 0
+        dense = dense_blocks(_ratios(_with_text(self.found, set())))
+        for (_, _, parts, _), is_dense in zip(self.found, dense, strict=True):
+            for piece, label in parts if is_dense else ():
+                size = len(piece.strip())
+                total += size
+                if label:
+                    held[label] += size
+        for label in sorted(held, reverse=True):  # inner elements come after those around them
+            if self.around[label]:
+                held[self.around[label]] += held[label]
+        dropped: set[int] = set()
+        for label, around in self.around.items():
+            if around in dropped or (label not in self.holders and 2 * held[label] <= total):
+                dropped.add(label)
+        return _with_text(self.found, dropped)
+
+
+def _with_text(found: list, dropped: set[int]) -> list[tuple[tuple[int, ...], str, str, int]]:
+    texts = [" ".join("".join(piece for piece, label in parts if label not in dropped).split()) for _, _, parts, _ in found]
+    return [(path, tag, text, tags) for (path, tag, _, tags), text in zip(found, texts, strict=True) if text]
+
+
+def _ratios(blocks: list[tuple[tuple[int, ...], str, str, int]]) -> np.ndarray:
+    return np.array([len(text) / (1 + tags) for _, _, text, tags in blocks])
 
 
 def dense_blocks(ratios: np.ndarray, width: float = 1.0) -> np.ndarray:
@@ -139,13 +188,14 @@ def main_text(html: str | None, most: float = 0.9) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    blocks = [b for b in parser.found if parser.articles.intersection(b[0])]
+    content = parser.content()
+    blocks = [b for b in content if parser.articles.intersection(b[0])]
     if blocks:
         return "\n".join(text for _, _, text, _ in blocks)
-    blocks = parser.found
+    blocks = content
     if not blocks:
         return ""
-    dense = dense_blocks(np.array([len(text) / (1 + tags) for _, _, text, tags in blocks]))
+    dense = dense_blocks(_ratios(blocks))
     weights: dict[int, int] = {}
     for (path, _, text, _), is_dense in zip(blocks, dense, strict=True):
         for element in path if is_dense else ():

@@ -250,6 +250,15 @@ def test_main_text_leaves_out_what_is_not_the_article():
     assert [main_text.main_text(x) for x in (None, "", "<div>", "just text")] == ["", "", "", "just text"]
 
 
+def test_labelled_wrappers_keep_their_content():
+    prose = "".join(f"<p>{'A long sentence of plain prose. ' * 8}{i}</p>" for i in range(5))
+    whole = main_text.main_text(f"<article>{prose}</article>")
+    for inner in (f"<article>{prose}</article>", f"<div>{prose}</div>"):
+        page = f'<body><div class="content-sidebar-wrap">{inner}<div class="sidebar"><p>Latest posts</p></div></div></body>'
+        assert main_text.main_text(page) == whole
+    assert main_text.main_text('<div class="ad"></div>') == ""
+
+
 def test_hash_trees_find_edits(spark):
     text = "One. Two.\nThree here.\n\nNext section. It goes on.\nLast"
     rows = [(1, text, text), (2, text, text.replace("goes", "went")), (3, None, ""), (4, "a\n\n\nb", "a\n\nb"), (5, text, "z")]
