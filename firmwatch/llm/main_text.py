@@ -6,7 +6,7 @@ as menus, adverts, forms and the like are left out.  The ratio of text to tags
 of each block, smoothed with a Gaussian over its neighbours and split by
 two-means clustering, tells dense text from link lists.  The innermost element
 that holds nearly all dense text is the content region, and all its blocks are
-kept, short ones included.
+kept, short ones included.  Dense text outside it is kept too.
 """
 
 from __future__ import annotations
@@ -182,7 +182,7 @@ def main_text(html: str | None, most: float = 0.9) -> str:
     Within a block white space becomes one space.  If the page marks an article
     or main part that has text, the region lies there; otherwise it is the
     innermost element with at least ``most`` of the dense text, together with
-    the heading before it.
+    the heading before it and all dense text elsewhere.
     """
     parser = Blocks()
     parser.feed(html or "")
@@ -202,7 +202,10 @@ def main_text(html: str | None, most: float = 0.9) -> str:
             weights[element] = weights.get(element, 0) + len(text)
     total = sum(len(b[2]) for b, is_dense in zip(blocks, dense, strict=True) if is_dense)
     region = max((e for e, w in weights.items() if w >= most * total), default=0)
-    inside = [i for i, b in enumerate(blocks) if not region or region in b[0]]
+    # Dense text elsewhere is content too, with what else its own element holds.
+    around = next((path[: path.index(region)] for path, *_ in blocks if region in path), ())
+    others = {path[-1] for (path, *_), is_dense in zip(blocks, dense, strict=True) if is_dense and path}.difference(around)
+    inside = [i for i, (path, *_) in enumerate(blocks) if not region or region in path or dense[i] or others.intersection(path)]
     first = next((i for i in range(inside[0] - 1, -1, -1) if blocks[i][1] == "h1"), None)
     return "\n".join(blocks[i][2] for i in ([] if first is None else [first]) + inside)
 

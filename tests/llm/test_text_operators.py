@@ -259,6 +259,13 @@ def test_labelled_wrappers_keep_their_content():
     assert main_text.main_text('<div class="ad"></div>') == ""
 
 
+def test_split_articles_stay_whole():
+    prose = [f"<p>{'A long sentence of plain prose. ' * 8}{i}</p>" for i in range(25)]
+    page = f"<body><ul><li><a>Home</a><li><a>News</a></ul><div>{''.join(prose[:23])}</div><div>{''.join(prose[23:])}<p>End.</p></div></body>"
+    found = main_text.main_text(page).split("\n")
+    assert len(found) == 26 and found[-1] == "End." and "Home" not in found
+
+
 def test_hash_trees_find_edits(spark):
     text = "One. Two.\nThree here.\n\nNext section. It goes on.\nLast"
     rows = [(1, text, text), (2, text, text.replace("goes", "went")), (3, None, ""), (4, "a\n\n\nb", "a\n\nb"), (5, text, "z")]
