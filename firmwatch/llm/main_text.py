@@ -130,24 +130,30 @@ class Blocks(HTMLParser):
 
         A labelled element stays if an article lies in it or it holds most of
         the dense text: then the label is that of a wrapper around the content.
+        Beside an article elsewhere, that takes nine tenths in several blocks,
+        which an advert or the readers' comments seldom have.
         """
         if not self.around or not self.found:
             return _with_text(self.found, set())
         held = dict.fromkeys(self.around, 0)
+        places: dict[int, set[int]] = {label: set() for label in self.around}
         total = 0
         dense = dense_blocks(_ratios(_with_text(self.found, set())))
-        for (_, _, parts, _), is_dense in zip(self.found, dense, strict=True):
-            for piece, label in parts if is_dense else ():
+        for place in np.flatnonzero(dense).tolist():
+            for piece, label in self.found[place][2]:
                 size = len(piece.strip())
                 total += size
-                if label:
+                if label and size:
                     held[label] += size
+                    places[label].add(place)
         for label in sorted(held, reverse=True):  # inner elements come after those around them
             if self.around[label]:
                 held[self.around[label]] += held[label]
+                places[self.around[label]] |= places[label]
         dropped: set[int] = set()
         for label, around in self.around.items():
-            if around in dropped or (label not in self.holders and 2 * held[label] <= total):
+            wraps = len(places[label]) > 1 and held[label] >= 0.9 * total if self.articles else 2 * held[label] > total
+            if around in dropped or not (wraps or label in self.holders):
                 dropped.add(label)
         return _with_text(self.found, dropped)
 
@@ -179,20 +185,16 @@ def dense_blocks(ratios: np.ndarray, width: float = 1.0) -> np.ndarray:
 def main_text(html: str | None, most: float = 0.9) -> str:
     """The content blocks of a page in order, one per line; empty if there are none.
 
-    Within a block white space becomes one space.  If the page marks an article
-    or main part that has text, the region lies there; otherwise it is the
-    innermost element with at least ``most`` of the dense text, together with
-    the heading before it and all dense text elsewhere.
+    Within a block white space becomes one space.  The region is the innermost
+    element with at least ``most`` of the dense text, widened to the article or
+    main part around it if the page marks one, and else joined by the heading
+    before it.  All dense text elsewhere is kept too.
     """
     parser = Blocks()
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    content = parser.content()
-    blocks = [b for b in content if parser.articles.intersection(b[0])]
-    if blocks:
-        return "\n".join(text for _, _, text, _ in blocks)
-    blocks = content
+    blocks = parser.content()
     if not blocks:
         return ""
     dense = dense_blocks(_ratios(blocks))
@@ -202,11 +204,18 @@ def main_text(html: str | None, most: float = 0.9) -> str:
             weights[element] = weights.get(element, 0) + len(text)
     total = sum(len(b[2]) for b, is_dense in zip(blocks, dense, strict=True) if is_dense)
     region = max((e for e, w in weights.items() if w >= most * total), default=0)
-    # Dense text elsewhere is content too, with what else its own element holds.
-    around = next((path[: path.index(region)] for path, *_ in blocks if region in path), ())
-    others = {path[-1] for (path, *_), is_dense in zip(blocks, dense, strict=True) if is_dense and path}.difference(around)
+    # An article or main part around the region belongs to it as a whole.
+    around = next((path[: path.index(region) + 1] for path, *_ in blocks if region in path), ())
+    region = next((e for e in around if e in parser.articles), region)
+    around = around[: around.index(region)] if around else ()
+    # Dense text elsewhere is content too, with what else its own article or element holds.
+    others = {
+        next((e for e in path if e in parser.articles), path[-1])
+        for (path, *_), is_dense in zip(blocks, dense, strict=True) if is_dense and path
+    }.difference(around)
     inside = [i for i, (path, *_) in enumerate(blocks) if not region or region in path or dense[i] or others.intersection(path)]
-    first = next((i for i in range(inside[0] - 1, -1, -1) if blocks[i][1] == "h1"), None)
+    before = () if region in parser.articles else range(inside[0] - 1, -1, -1)
+    first = next((i for i in before if blocks[i][1] == "h1"), None)
     return "\n".join(blocks[i][2] for i in ([] if first is None else [first]) + inside)
 
 

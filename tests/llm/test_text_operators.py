@@ -266,6 +266,13 @@ def test_split_articles_stay_whole():
     assert len(found) == 26 and found[-1] == "End." and "Home" not in found
 
 
+def test_teasers_do_not_replace_the_text():
+    prose = "".join(f"<p>{'A long sentence of plain prose. ' * 8}{i}</p>" for i in range(5))
+    teasers = "".join(f"<article><h3><a href={i}>Teaser {i}</a></h3></article>" for i in range(6))
+    found = main_text.main_text(f"<body><div>{prose}</div><div>{teasers}</div></body>").split("\n")
+    assert found == main_text.main_text(f"<article>{prose}</article>").split("\n")
+
+
 def test_hash_trees_find_edits(spark):
     text = "One. Two.\nThree here.\n\nNext section. It goes on.\nLast"
     rows = [(1, text, text), (2, text, text.replace("goes", "went")), (3, None, ""), (4, "a\n\n\nb", "a\n\nb"), (5, text, "z")]
