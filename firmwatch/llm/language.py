@@ -87,17 +87,18 @@ def document_frequencies(docs: DataFrame) -> tuple[int, np.ndarray]:
 
 
 def labelled_sample(labelled: DataFrame, per_language: int) -> list[tuple[str, str]]:
-    """About ``per_language`` texts of each language, chosen by the hash of the text.
+    """About ``per_language`` different texts of each language, chosen by the hash of the text.
 
-    Repeated texts are chosen together, so the bound is also kept by a limit.
+    Repeated texts count once, so that copies take no other text's or language's place.
     """
     known = labelled.where("lang is not null and text is not null").select("lang", "text")
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    texts = known.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("texts"))
+    sizes = {r["lang"]: r["texts"] for r in texts.collect()}
     if not sizes:
         return []
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, per_language / n))])
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    chosen = known.where(chance < share[F.col("lang")]).limit(2 * per_language * len(sizes))
+    chosen = known.where(chance < share[F.col("lang")]).distinct()
     return sorted((r["lang"], r["text"]) for r in chosen.toLocalIterator())
 
 

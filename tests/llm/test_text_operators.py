@@ -134,6 +134,15 @@ def test_language_of_held_out_texts(spark, odd, empty):
     assert {r.result.lang_pred for r in language.identify_language(odd, untrained).collect()} == {"und"}
 
 
+def test_copies_take_no_place_in_the_language_sample(spark):
+    chance = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
+    copied = spark.range(5000).select(F.concat(F.lit("copy "), "id").alias("text")).orderBy(chance).first().text
+    rows = [("aa", copied)] * 3000 + [(lang, f"{lang} {i}") for lang in ("aa", "bb") for i in range(200)]
+    sample = language.labelled_sample(spark.createDataFrame(rows, "lang string, text string"), 50)
+    assert len(set(sample)) == len(sample)
+    assert all(20 < sum(found == lang for found, _ in sample) < 100 for lang in ("aa", "bb"))
+
+
 def test_toxicity_of_held_out_texts(spark, odd, empty):
     rng = random.Random(4)
     stems = ["grobal", "flusk"]  # an invented insult's stems, known only from labels
