@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmwatch.llm.decontamination import benchmark_hits, is_contaminated
+from firmwatch.llm.hard_negatives import mine_hard_negatives
 from firmwatch.llm.language import identify_language, train_language_model
+from firmwatch.llm.licenses import scan_licenses
 from firmwatch.llm.likelihood import score_texts
 from firmwatch.llm.main_text import extract_main_text
 from firmwatch.llm.mixing import mixed_order
@@ -16,6 +18,7 @@ from firmwatch.llm.near_duplicates import near_duplicate_groups
 from firmwatch.llm.rows import shared_folder
 from firmwatch.llm.token_files import count_tokens, token_digests, tokenise, write_token_files
 from firmwatch.llm.toxicity import score_toxicity, train_toxicity_model
+from firmwatch.llm.whitening import whiten
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -103,3 +106,36 @@ def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.coalesce(_fold(10) == 0, F.lit(False))
     scored = score_texts(docs, docs.where(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding; one label in seven is moved on by one first."""
+    rows = _table(spark, root, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(rows.withColumn("label", moved), is_anchor=F.col("id") % 100 == 0)
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The first four whitened coordinates of every embedding; a deviation beyond a long is null."""
+    found = whiten(_table(spark, root, "embeddings"), components=4)
+    return found.withColumnRenamed("id", "vec_id").withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licence phrases and notices in every document; the score is the surest find, a phrase being sure."""
+    found = scan_licenses(_table(spark, root, "documents").select("doc_id", "text"), keep=["doc_id"])
+    phrases, notices = F.col("result.phrases"), F.col("result.notices")
+
+    def labels(*places: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.concat(*[p["label"] for p in places]))), ",")
+
+    return found.select(
+        "row.doc_id",
+        "result.n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.get(phrases["at"], F.lit(0)).cast("long").alias("first_word"),
+        F.get(phrases["at"], F.size(phrases) - 1).cast("long").alias("last_word"),
+        labels(phrases).alias("base_labels"),
+        labels(phrases, notices).alias("labels"),
+        F.when(F.size(phrases) > 0, 1.0).otherwise(F.coalesce(F.array_max(notices["share"]), F.lit(0.0))).alias("score"),
+    )
