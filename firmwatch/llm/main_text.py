@@ -12,6 +12,8 @@ kept, short ones included.  Dense text outside it is kept too.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Collection
 from html.parser import HTMLParser
 
 import numpy as np
@@ -29,13 +31,28 @@ _BLOCKS = frozenset(
     "address article blockquote body caption dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr li main ol "
     "p pre section summary table tbody tfoot thead tr ul".split()
 )
+#: Blocks that are a part of a text, never the region that holds it.
+_LINES = frozenset("caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p summary tr".split())
 _ARTICLES = frozenset(("article", "main"))
-_NOT_CONTENT = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|alert|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|modal|nav|navbar|"
+_LABELS = (
+    r"ads?|advert\w*|alert|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|modal|nav|navbar|"
     r"navigation|newsletter|notice|notification|pagination|popup|promo\w*|related|share|sharing|sidebar|site-header|social|"
-    r"sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
+    r"sponsor\w*|subscribe|toolbar|widget"
+)
+_NOT_CONTENT = re.compile(rf"(?:^|[\s_-])(?:{_LABELS})(?:$|[\s_-])", re.IGNORECASE)
+#: Within an article a class like "share-prices" names its subject; only these endings leave a word a label.
+_LABEL_IN_ARTICLE = re.compile(
+    rf"(?:^|\s)(?:[\w-]*[_-])?(?:{_LABELS})(?:[_-](?:area|bar|block|box|buttons?|container|content|form|group|icons?|inner|item|"
+    r"links?|list|panel|section|signup|slot|text|unit|wrap|wrapper|\d+))*(?:$|\s)",
     re.IGNORECASE,
 )
+#: Elements whose end tag may be missing: which open ones a new one ends, and where the search for them stops.
+_ENDS = {
+    "li": (("li",), ("ul", "ol", "menu")),
+    "dd": (("dd", "dt"), ("dl",)),
+    "dt": (("dd", "dt"), ("dl",)),
+    "tr": (("tr",), ("table", "thead", "tbody", "tfoot")),
+}
 _ROLES = frozenset("alert banner complementary contentinfo dialog form menu navigation search".split())
 
 
@@ -47,6 +64,7 @@ class Blocks(HTMLParser):
         self.found: list[tuple[tuple[int, ...], str, list[tuple[str, int]], int]] = []
         #: Tag, whether its content is skipped, whether it is in ``path``, whether it is in ``labels``.
         self.open: list[tuple[str, bool, bool, bool]] = []
+        self.names: Counter[str] = Counter()
         self.path: list[int] = []
         #: Open elements whose class or id suggests a menu, advert or the like; the one around each; those with an article.
         self.labels: list[int] = []
@@ -65,23 +83,38 @@ class Blocks(HTMLParser):
 
     def _leave(self, places: int) -> None:
         for _ in range(places):
-            _, skipped, in_path, labelled = self.open.pop()
+            name, skipped, in_path, labelled = self.open.pop()
+            self.names[name] -= 1
             self.skipping -= skipped
             if in_path:
                 self.path.pop()
             if labelled:
                 self.labels.pop()
 
+    def _end_open(self, ended: tuple[str, ...], within: Collection[str]) -> None:
+        """End the innermost open element named in ``ended``, unless one of ``within`` is opened inside it."""
+        if not any(self.names[name] for name in ended):
+            return
+        for back, (name, *_) in enumerate(reversed(self.open), 1):
+            if name in ended:
+                self._leave(back)
+                break
+            if name in within:
+                break
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
         if tag == "body":
             self._leave(len(self.open))
         if tag in _BLOCKS or tag in _LEFT_OUT:
             self.end_block()
+            self._end_open(("p",), _BLOCKS)
             self.tag = tag
         elif tag in ("br", "td", "th"):
             self._add(" ")
-        if tag in _VOID or tag == "p":
+        if tag in _ENDS:
+            self._end_open(*_ENDS[tag])
+        if tag in _VOID or tag == "p" and not attrs:
             return
         named = dict(attrs)
         label = f"{named.get('class') or ''} {named.get('id') or ''}"
@@ -91,11 +124,13 @@ class Blocks(HTMLParser):
         )
         if left_out or "hidden" in named:
             self.skipping += 1
+            self.names[tag] += 1
             self.open.append((tag, True, False, False))
             return
         self.count += 1
-        suspect = bool(_NOT_CONTENT.search(label))
-        if tag in _BLOCKS:
+        suspect = bool((_LABEL_IN_ARTICLE if in_article else _NOT_CONTENT).search(label))
+        in_path = tag in _BLOCKS and tag not in _LINES
+        if in_path:
             if tag in _ARTICLES or named.get("role") == "main":
                 self.articles.add(self.count)
                 if not suspect and not self.skipping:
@@ -105,13 +140,14 @@ class Blocks(HTMLParser):
         if labelled:
             self.around[self.count] = self.labels[-1] if self.labels else 0
             self.labels.append(self.count)
-        self.open.append((tag, False, tag in _BLOCKS, labelled))
+        self.names[tag] += 1
+        self.open.append((tag, False, in_path, labelled))
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
         if tag in _BLOCKS or tag in _LEFT_OUT:
             self.end_block()
-        for back, (name, *_) in enumerate(reversed(self.open), 1):
+        for back, (name, *_) in enumerate(reversed(self.open if self.names[tag] else []), 1):
             if name == tag:
                 self._leave(back)
                 break

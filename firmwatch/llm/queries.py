@@ -34,7 +34,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of every document, learned from three quarters of the labelled ones."""
     docs = _table(spark, root, "documents").select("doc_id", "text", "lang")
     held_out = F.coalesce(_fold(4) == 2, F.lit(False))
-    model = train_language_model(docs.where(~held_out), docs)
+    learned_from = docs.where(~held_out & F.col("lang").isNotNull())
+    model = train_language_model(learned_from, learned_from)
     found = identify_language(docs.select("doc_id", "text"), model, ["doc_id"])
     return found.select("row.doc_id", "result.*").select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 

@@ -67,6 +67,8 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[bytes, bytes] = {}
+        #: Ids of parts of words; a part alone can have other ids than the same characters as a word.
+        self.parts: dict[bytes, bytes] = {}
         apart = [self._encode([w])[0] for w in (b"Some", b"words,", b"'s", b"2x")]
         self.by_word = self._encode([b"  Some \n words,\t's 2x "])[0] == b"".join(apart)
         marks = [c for c in map(chr, range(0x21, _LATIN_END)) if c.isalpha() or c.isascii()]
@@ -94,10 +96,10 @@ class TextEncoder:
             return None
         found = []
         for part in _PARTS.findall(word):
-            ids = self.known.get(part) or self._part_ids(part)
+            ids = self.parts.get(part) or self._part_ids(part)
             if ids is None:
                 return None
-            self.known[part] = ids
+            self.parts[part] = ids
             found.append(ids)
         return b"".join(found)
 
@@ -117,6 +119,7 @@ class TextEncoder:
             if new:
                 if len(known) > _REMEMBERED:
                     known.clear()
+                    self.parts.clear()
                     new = list(set(words))
                 known.update(zip(new, self._encode_words(new), strict=True))
             out.append(b"".join(map(known.__getitem__, words)))

@@ -74,11 +74,22 @@ def read_arc(stream: io.BufferedIOBase) -> Iterator[ArcRecord]:
         body = stream.read(length)
         if len(body) != length:
             raise ValueError(f"record {number} is shorter than declared")
-        head, blank, payload = body.partition(b"\r\n\r\n") if body.startswith(b"HTTP/") else (b"", b"", body)
-        yield ArcRecord(number, fields, head + blank, payload)
+        yield ArcRecord(number, fields, *split_response(body))
         number += 1
 
 
+def split_response(body: bytes) -> tuple[bytes, bytes]:
+    """A record's response head, ended by a blank line, and its payload.
+
+    Old crawlers also ended heads with bare newlines, or stored a head alone.
+    """
+    if not body.startswith(b"HTTP/"):
+        return b"", body
+    end = re.search(rb"\r?\n\r?\n", body)
+    head, payload = (body[: end.start()], body[end.end() :]) if end else (body.rstrip(b"\r\n"), b"")
+    return head + b"\r\n\r\n", payload
+
+
 def warc_date(arc_date: bytes) -> str:
     """An ARC date of up to 14 digits as a WARC date; missing parts count from their start."""
     digits = re.sub(rb"\D", b"", arc_date).decode()[:14]
