@@ -37,6 +37,8 @@ _FIRST_BODY_ROW = (
     r"(?sU)" + _VERSION_HEADER
     + r"(?:" + _IN_TABLE + r"(?i:</tr>)" + _IN_TABLE + r"(?i:<tr)\b[^>]*>(" + _IN_TABLE + r")(?i:</tr>)|(?:(?!(?i:</table>)).)*)"
 )
+_FROM_VERSION_HEADER = r"(?sU)" + _VERSION_HEADER + r"(?:(?!(?i:</table>)).)*"
+_ROW = r"(?is)<tr\b[^>]*>(.*?)</tr>"
 _CELL = r"(?is)<t[dh]\b[^>]*>(.*?)</t[dh]>"
 
 
@@ -62,6 +64,24 @@ def release_cells(html) -> Column:
     return F.struct(cell_text(F.get(cells, 0)).alias("version"), cell_text(F.get(cells, 1)).alias("date_text"))
 
 
+def release_table_rows(html) -> Column:
+    """All body rows of the release table as ``array<struct<version, date_text>>``, missing cells empty.
+
+    Null if the page has no release table; the first row is that of ``release_cells``.
+    """
+    html = F.col(html) if isinstance(html, str) else html
+    from_header = F.regexp_extract(html, _FROM_VERSION_HEADER, 0)
+    # The search starts inside the header row, so the rows after its end are the body.
+    body = F.regexp_extract(from_header, r"(?is)^.*?</tr>(.*)", 1)
+    rows = F.transform(F.regexp_extract_all(body, F.lit(_ROW), 1), lambda row: F.regexp_extract_all(row, F.lit(_CELL), 1))
+
+    def cell(cells: Column, place: int) -> Column:
+        return F.coalesce(cell_text(F.get(cells, F.lit(place))), F.lit(""))
+
+    found = F.transform(rows, lambda cells: F.struct(cell(cells, 0).alias("version"), cell(cells, 1).alias("date_text")))
+    return F.when(from_header != "", found)
+
+
 def listing_array_text(html) -> Column:
     """Text of the allmodels array, from its opening bracket through the first ``]]``; null if absent."""
     html = F.col(html) if isinstance(html, str) else html

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from firmwatch.jobs import SAMPLE_CALENDAR, Calendar
+from firmwatch.operators import archive
 from firmwatch.operators import releases as rel
 from firmwatch.operators.common import typed_models, typed_subscribers
+from firmwatch.sources.store import checkpoint_dir, publish
 from firmwatch.sources.tables import Tables
 
 
@@ -100,3 +104,13 @@ def release_timeline(spark: SparkSession, root: str) -> DataFrame:
     """Every release change of every product across all runs, in the order the checks saw them."""
     t = Tables(spark, root)
     return rel.release_rises(typed_models(t.models), _observations(t))
+
+
+def release_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Every release the vendor's pages have shown, when each was listed and whether it still is.
+
+    Table rows that name no release are set apart in the checkpoint folder.
+    """
+    found = archive.release_archive(Tables(spark, root).fetch_log)
+    publish(found.rejects, checkpoint_dir(spark), "release_rejects", uuid.uuid4().hex)
+    return found.releases

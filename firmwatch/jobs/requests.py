@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from firmwatch.jobs import SAMPLE_CALENDAR, Calendar
 from firmwatch.operators import deliveries as dlv
+from firmwatch.operators import privacy
 from firmwatch.operators import requests as req
 from firmwatch.operators.common import typed_models, typed_subscribers
+from firmwatch.sources.day_logs import LOG_KEYS, load_log
+from firmwatch.sources.store import checkpoint_dir, publish, read_version
 from firmwatch.sources.tables import Tables
 
 
@@ -117,3 +123,18 @@ def spam_request_scoring(spark: SparkSession, root: str) -> DataFrame:
 
     t = Tables(spark, root)
     return score_submissions(t.requests, t.models)
+
+
+def ingest_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Load the request, fetch and receipt logs into tables kept by day; what each day got."""
+    out = f"{checkpoint_dir(spark).rstrip('/')}/logs-{uuid.uuid4().hex}"
+    t = Tables(spark, root)
+    return reduce(DataFrame.unionByName, [load_log(t, log, out) for log in LOG_KEYS])
+
+
+def purge_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Write the request log and receipts without people who aren't subscribers; returns the purged requests."""
+    t, out, version = Tables(spark, root), checkpoint_dir(spark), uuid.uuid4().hex
+    publish(privacy.purge_receipts(t.deliveries, t.subscribers), out, "purged_deliveries", version)
+    publish(privacy.purge_requests(t.requests, t.subscribers), out, "purged_requests", version)
+    return read_version(spark, out, "purged_requests", version)

@@ -49,7 +49,9 @@ def quota_status(deliveries: DataFrame, as_of: str | datetime, limit: int = DAIL
     now = epoch_micros(as_of)
     day_start = now - now % 86_400_000_000
     reset = day_start + 86_400_000_000
-    in_day = (F.unix_micros("ts") >= F.lit(day_start)) & (F.unix_micros("ts") <= F.lit(now)) & (F.col("ok") == F.lit(True))
+    # A plain range of ts, so that the scan skips files and row groups of other days.
+    from_midnight = F.col("ts") >= F.timestamp_micros(F.lit(day_start))
+    in_day = from_midnight & (F.col("ts") <= F.timestamp_micros(F.lit(now))) & (F.col("ok") == F.lit(True))
     used = once_per(deliveries.where(in_day), "message_id", []).agg(F.count(F.lit(1)).alias("used"))
     seconds_left = F.lit((reset - now) / 1_000_000.0)
     return used.select(

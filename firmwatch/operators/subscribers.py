@@ -28,7 +28,6 @@ from firmwatch.functions.dates import day, epoch_micros, on_utc_day, to_date_val
 from firmwatch.functions.ordering import with_position
 from firmwatch.functions.text import uri_component
 from firmwatch.operators.common import HOT_KEY_SALT, SENTINEL_ID, SUBSCRIBER_COLUMNS, lookup_join, once_per, products_by_name
-from firmwatch.operators.releases import apply_updates
 
 DEFAULT_CAP = 160
 DEFAULT_TTL_HOURS = 50
@@ -100,12 +99,12 @@ def classify_subscribers(subscribers_typed: DataFrame, models_typed: DataFrame,
 def due_alerts(
     subscribers_typed: DataFrame, models_typed: DataFrame, changes: DataFrame, as_of, ttl_hours: int = DEFAULT_TTL_HOURS
 ) -> DataFrame:
-    """Due subscribers against the catalog with observed releases applied.
+    """Due subscribers against a catalog that observed releases have been applied to.
 
-    ``changes`` holds id, new_version, new_date and observed_at per product.
+    ``changes`` holds id and observed_at of each product that rose.
     Columns: id, mobo, version, release_date, observed_at (null if the product did not rise).
     """
-    classified = classify_subscribers_full(subscribers_typed, apply_updates(models_typed, changes), as_of, ttl_hours)
+    classified = classify_subscribers_full(subscribers_typed, models_typed, as_of, ttl_hours)
     due = classified.where(F.col("status") == "due").select("id", "mobo", "product_id", "p_heldversion", "p_helddate")
     seen = changes.select(F.col("id").alias("_product"), "observed_at")
     return lookup_join(due, seen, "product_id", "_product", "left", HOT_KEY_SALT).select(

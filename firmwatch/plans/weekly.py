@@ -1,21 +1,24 @@
 """Weekly statistics: popularity with recent signups, weekly updates and socket shares.
 
-The three tables share one snapshot date.  Each is an append-only history
-partitioned by ``snapshot_date``; a snapshot date that is already published is
-left as it is, so rerunning a week changes nothing.
+The three tables share one snapshot date.  Each is a history partitioned by
+``snapshot_date`` and, within a date, by ``publication``.  Publishing a date again
+adds a publication that takes the place of the one before it; readers see the
+latest of each date, and no other date is read, copied or removed.
 """
 
 from __future__ import annotations
 
 from datetime import date
+from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmwatch.functions.dates import day
+from firmwatch.functions.dates import day, to_date_value
 from firmwatch.operators import stats
 from firmwatch.operators.common import typed_models, typed_subscribers
+from firmwatch.sources.store import exists
 from firmwatch.sources.tables import Tables
 
 
@@ -36,21 +39,24 @@ def weekly_stats(t: Tables, as_of: date | str) -> Weekly:
     )
 
 
-def _published(t: Tables, path: str, as_of: date | str) -> bool:
-    try:
-        history = t.spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return False
-        raise
-    return not history.where(F.col("snapshot_date") == day(as_of)).limit(1).isEmpty()
+def publish_snapshot(snapshot: DataFrame, path: str, as_of: date | str) -> None:
+    """Write one date's rows into the history at ``path``, in the place of any published for it before."""
+    folder = f"{path}/snapshot_date={to_date_value(as_of)}"
+    publication = next(n for n in count(1) if not exists(snapshot.sparkSession, f"{folder}/publication={n}"))
+    snapshot.drop("snapshot_date").write.parquet(f"{folder}/publication={publication}")
+
+
+def published_snapshots(spark: SparkSession, path: str) -> DataFrame:
+    """The history at ``path``: the latest publication of each date."""
+    rows = spark.read.parquet(path)
+    # One row per publication, read from the folder names.
+    latest = rows.groupBy("snapshot_date").agg(F.max("publication").alias("publication"))
+    return rows.join(F.broadcast(latest), ["snapshot_date", "publication"]).drop("publication")
 
 
 def run_weekly_stats(t: Tables, as_of: date | str, out_root: str) -> Weekly:
-    """Append the snapshot to the three histories under ``out_root`` unless it is already there."""
+    """Publish the snapshot into the three histories under ``out_root``."""
     result = weekly_stats(t, as_of)
     for name, df in result._asdict().items():
-        path = f"{out_root.rstrip('/')}/{name}"
-        if not _published(t, path, as_of):
-            df.write.mode("append").partitionBy("snapshot_date").parquet(path)
+        publish_snapshot(df, f"{out_root.rstrip('/')}/{name}", as_of)
     return result

@@ -66,6 +66,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
+def complete_versions(spark: SparkSession, root: str, table: str) -> list[str]:
+    """Names of a table's finished versions, in order."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{table}")
+    store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in store.listStatus(folder)] if store.exists(folder) else []
+    versions = sorted(n.removeprefix("version=") for n in names if n.startswith("version="))
+    return [v for v in versions if is_complete(spark, version_path(root, table, v))]
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """An output folder is complete when it holds Spark's success marker."""
     return exists(spark, path + "/_SUCCESS")

@@ -12,6 +12,8 @@ lost or counted twice and no earlier output is ever deleted.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,25 +45,53 @@ def table_stream(spark: SparkSession, folder: str, table: str, max_files_per_tri
     return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
+#: Keyed state lies in RocksDB on the executors' disks, not in their heap, and a checkpoint stores only what changed.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep their state in RocksDB; the session's own settings stay."""
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE}
+    for key, value in STATE_STORE.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def start_update_stream(
-    aggregate: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True, changed_keys: list[str] | None = None
+    aggregate: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    available_now: bool = True,
+    then: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
     """Start writing the rows of each micro-batch under ``out_dir``.
 
-    With ``changed_keys``, a row that equals what earlier micro-batches wrote
-    for its key is left out.
+    ``then`` gets the rows as written, with the micro-batch's number.  After a
+    failure it may get the same micro-batch again.
     """
     schema = aggregate.schema
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if changed_keys:
-            earlier = current_result(batch.sparkSession, out_dir, schema, changed_keys, before=batch_id).select(*schema.names)
-            batch = batch.exceptAll(earlier)
-        batch.write.mode("errorifexists").parquet(f"{out_dir}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+        path = f"{out_dir}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+        batch.write.mode("errorifexists").parquet(path)
+        if then:
+            then(batch.sparkSession.read.schema(schema).parquet(path), batch_id)
 
     writer = aggregate.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with state_on_disk(aggregate.sparkSession):
+        return writer.start()
 
 
 def written_rows(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
@@ -75,26 +105,27 @@ def written_rows(spark: SparkSession, out_dir: str, schema: T.StructType) -> Dat
         raise
 
 
-def current_result(spark: SparkSession, out_dir: str, schema: T.StructType, keys: list[str], before: int | None = None) -> DataFrame:
-    """Per key, the values written by the latest micro-batch (of those with an id below ``before``)."""
+def current_result(spark: SparkSession, out_dir: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """Per key, the values written by the latest micro-batch."""
     written = written_rows(spark, out_dir, schema)
-    if before is not None:
-        written = written.where(F.col("batch_id") < before)
     values = [c for c in schema.names if c not in keys]
     latest = written.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def stream_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for a stream's output and checkpoint under the session's checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/streams/{name}-{uuid.uuid4().hex}"
+
+
 def run_to_result(
-    spark: SparkSession, aggregate: DataFrame, keys: list[str], name: str, result=current_result, changes_only: bool = False
+    spark: SparkSession, aggregate: DataFrame, keys: list[str], name: str, result=current_result
 ) -> DataFrame:
     """Run a stream over everything available now and return its ``result`` (by default the latest row per key).
 
     Output and checkpoint go to a new folder under the session's checkpoint folder.
     """
-    base = f"{checkpoint_dir(spark).rstrip('/')}/streams/{name}-{uuid.uuid4().hex}"
+    base = stream_folder(spark, name)
     schema = aggregate.schema
-    changed = keys if changes_only else None
-    query = start_update_stream(aggregate, f"{base}/out", f"{base}/checkpoint", changed_keys=changed)
-    query.awaitTermination()
+    start_update_stream(aggregate, f"{base}/out", f"{base}/checkpoint").awaitTermination()
     return result(spark, f"{base}/out", schema, keys)

@@ -1,96 +1,200 @@
 """Streaming subscriber state machine fed by the request stream.
 
-Each micro-batch is folded into the subscriber table with the batch fold
-(``operators.lifecycle``): requests inside a micro-batch apply in
-``(ts, request_id)`` order, micro-batches apply in arrival order, so a late
-request applies when it arrives.  Every micro-batch publishes a whole new
-subscriber version under ``batch_id=<n>``; a replayed micro-batch reads the
-same previous version and writes an equal version under a new attempt, so a
-replay is harmless.  The version read is never overwritten.
+Per email a subscriber goes from absent to unverified (submit), to verified
+(confirm) and back to absent (unsubscribe, or no confirmation in time).  Spark
+keeps each email's subscribers as keyed state, together with the requests that a
+late one could still precede.  Every micro-batch applies these requests to the
+settled subscribers in ``(ts, request_id)`` order, expiry included, and writes an
+email's subscribers when they differ from what was written before.  Once the
+watermark has passed a request it is settled for good.  The result therefore
+doesn't depend on order of arrival or batch boundaries, as long as requests are
+no later than ``lateness``.
+
+A timer in event time removes a subscriber at the moment the confirmation window
+ends, whether or not another request for that email arrives.
 """
 
 from __future__ import annotations
 
-import uuid
-from datetime import datetime, timezone
+import json
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from firmwatch.operators.common import SENTINEL_ID
-from firmwatch.operators.lifecycle import apply_request_batch
+from firmwatch.functions.dates import utc_midnight
+from firmwatch.functions.text import present
+from firmwatch.operators.common import HOT_KEY_SALT, SENTINEL_ID, SUBSCRIBER_COLUMNS, lookup_join, products_by_name
+from firmwatch.operators.lifecycle import minted_id
+from firmwatch.operators.requests import verdict_column
 from firmwatch.operators.subscribers import is_expired
-from firmwatch.sources.tables import SUBSCRIBERS
-
-
-def latest_version(spark: SparkSession, versions_dir: str, before: int | None, initial: DataFrame) -> DataFrame:
-    """The newest subscriber version with a batch id below ``before`` (all when None), else ``initial``."""
-    try:
-        layout = T.StructType([*SUBSCRIBERS.fields, T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())])
-        written = spark.read.schema(layout).parquet(f"{versions_dir}/subscribers")
-        # Written after both tables of an attempt, so only complete attempts are listed.
-        complete = spark.read.schema("batch_id long, attempt string").parquet(f"{versions_dir}/complete")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return initial
-        raise
-    if before is not None:
-        complete = complete.where(F.col("batch_id") < before)
-    top = complete.orderBy(F.desc("batch_id"), "attempt").first()
-    if top is None:
-        return initial
-    return written.where((F.col("batch_id") == top.batch_id) & (F.col("attempt") == top.attempt)).select(*SUBSCRIBERS.names)
-
-
-def not_applied(spark: SparkSession, batch: DataFrame, base_dir: str, batch_id: int) -> DataFrame:
-    """The requests of a micro-batch that no earlier one has applied: a logged copy may arrive much later."""
-    try:
-        done = spark.read.parquet(f"{base_dir}/outcomes").where(F.col("batch_id") < batch_id)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return batch
-        raise
-    return batch.join(done.select("request_id").distinct(), "request_id", "left_anti").select(*batch.columns)
-
-
-def without_expired(subscribers_typed: DataFrame, expired: Column) -> DataFrame:
-    """Remove subscribers whose confirmation window has passed; unknown states and the sentinel stay."""
-    return subscribers_typed.where(~F.coalesce(expired, F.lit(False)) | (F.col("id") == F.lit(SENTINEL_ID)))
+from firmwatch.streaming.operators import REQUEST_LATENESS
+from firmwatch.streaming.runner import current_result, start_update_stream
+
+#: A micro-batch writes the emails whose subscribers changed, with all subscribers each has then.
+CHANGES = T.StructType([T.StructField("email", T.StringType()), T.StructField("held", T.StringType())])
+_HELD = "array<struct<id:string,stored:boolean,verified:boolean,signup:bigint,first:string,mobo:string>>"
+_EVENT = ("at", "request_id", "action", "email", "selected_mobo", "token")
+_HOUR = 3_600_000_000
+
+
+def _route(email: Column) -> Column:
+    """The state's key.  An id minted for an email ends in it, so a confirmation finds the email's state by its token."""
+    return F.substring(F.sha2(email, 256), 1, 8)
+
+
+def _unexpired(held: list[dict], now: int, ttl: int) -> list[dict]:
+    """Without subscribers who left their signup unconfirmed; an unknown state never expires."""
+    return [
+        s for s in held if s["verified"] is not False or s["signup"] is None or s["signup"] + ttl >= now or s["id"] == SENTINEL_ID
+    ]
+
+
+def apply_request(held: list[dict], request: list, ttl: int) -> list[dict]:
+    """The subscribers after one request; ``held`` stays as it is.
+
+    The smallest id holding an email is its subscriber.  A submission carries the
+    id it would create as its token.  ``first`` is the product a subscriber signed
+    up for, ``mobo`` the one chosen last.
+    """
+    at, _, action, email, mobo, token = request
+    held = _unexpired(held, at, ttl)
+    own = min((s["id"] for s in held if s["email"] == email), default=None)
+    if action == "unsubscribe":
+        return [s for s in held if s["email"] != email or s["id"] == SENTINEL_ID]
+    if action == "submit" and own is None:
+        day = at - at % (24 * _HOUR)
+        new = {"email": email, "id": token, "stored": False, "verified": False, "signup": day, "first": mobo, "mobo": mobo}
+        return [*held, new]
+    if action == "submit":
+        return [{**s, "mobo": mobo} if s["id"] == own and s["verified"] else s for s in held]
+    smallest = {min(s["id"] for s in held if s["email"] == e) for e in {s["email"] for s in held}}
+    return [{**s, "verified": True} if s["id"] == token and token in smallest else s for s in held]
+
+
+def _by_email(held: list[dict], emails: set[str]) -> dict[str, str]:
+    found: dict[str, list[dict]] = {email: [] for email in emails}
+    for s in sorted(held, key=lambda s: s["id"]):
+        found.setdefault(s["email"], []).append({k: v for k, v in s.items() if k != "email"})
+    return {email: json.dumps(own) for email, own in found.items()}
+
+
+def _fold(ttl: int):
+    """The state function: settled subscribers and waiting requests of one key."""
+
+    def view(held: list[dict], waiting: list[list]) -> list[dict]:
+        for request in waiting:
+            held = apply_request(held, request, ttl)
+        return held
+
+    def fold(_key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        known = json.loads(state.get[0]) if state.exists else None
+        arrived: dict[int, list] = {}
+        for batch in () if state.hasTimedOut else batches:
+            if known is None:
+                known = {"held": json.loads(batch["stored"].iloc[0] or "[]"), "waiting": []}
+                known["remember"] = bool(known["held"])
+            # Logged copies share their request_id.
+            arrived |= {r[1]: r for r in batch[list(_EVENT)].astype(object).where(batch[list(_EVENT)].notna(), None).values.tolist()}
+        held, waiting = known["held"], known["waiting"]
+        emails = {s["email"] for s in held} | {r[3] for r in waiting if r[3]} | {r[3] for r in arrived.values() if r[3]}
+        before = _by_email(view(held, waiting), emails)
+
+        requests = sorted((arrived | {r[1]: r for r in waiting}).values(), key=lambda r: (r[0], r[1]))
+        passed = state.getCurrentWatermarkMs() * 1000
+        settled = [r for r in requests if r[0] < passed]
+        waiting = requests[len(settled) :]
+        held = _unexpired(view(held, settled), passed, ttl)
+        now = view(held, waiting)
+
+        if waiting or now or known["remember"]:
+            state.update((json.dumps({"held": held, "waiting": waiting, "remember": known["remember"]}),))
+            ends = [s["signup"] + ttl for s in now if s["verified"] is False and s["signup"] is not None and s["id"] != SENTINEL_ID]
+            moments = [m for m in [*ends, *[r[0] for r in waiting[-1:]]] if m >= passed]
+            if moments:
+                state.setTimeoutTimestamp(min(moments) // 1000 + 1)
+        else:
+            state.remove()
+        changed = [(email, held) for email, held in _by_email(now, emails).items() if held != before[email]]
+        if changed:
+            yield pd.DataFrame(changed, columns=CHANGES.names)
+
+    return fold
+
+
+def _requests(request_stream: DataFrame, stored: DataFrame, lateness: str) -> DataFrame:
+    """Requests that can change a subscriber, each with its state's key and the subscribers stored under it."""
+    submits = (F.col("action") == "submit") & (verdict_column() == "ok")
+    leaving = (F.col("action") == "unsubscribe") & present("email")
+    confirms = (F.col("action") == "confirm") & present("token")
+    events = request_stream.withWatermark("ts", lateness).where(submits | leaving | confirms)
+    owners = stored.select(F.col("id").alias("token"), _route(F.col("email")).alias("owner"))
+    minted = F.when(F.col("token").rlike(r"^user_[0-9a-z]+[0-9a-f]{8}\z"), F.substring("token", -8, 8))
+    is_confirm = F.col("action") == "confirm"
+    route = F.when(is_confirm, F.coalesce("owner", minted)).otherwise(_route(F.col("email")))
+    events = events.join(owners, "token", "left").withColumn("route", route).where(F.col("route").isNotNull())
+    fields = F.struct("email", "id", F.lit(True).alias("stored"), "verified", F.unix_micros(utc_midnight("signupdate")).alias("signup"),
+                      F.lit(None).cast("string").alias("first"), F.lit(None).cast("string").alias("mobo"))
+    held = stored.groupBy(_route(F.col("email")).alias("route")).agg(
+        F.to_json(F.collect_list(fields), {"ignoreNullFields": "false"}).alias("stored")
+    )
+    return events.join(held, "route", "left").select(
+        "route", "ts", F.unix_micros("ts").alias("at"), "request_id", "action",
+        F.when(~is_confirm, F.col("email")).alias("email"), "selected_mobo",
+        F.when(is_confirm, F.col("token")).when(submits, minted_id(F.col("email"), F.col("ts"))).alias("token"), "stored",
+    )
 
 
 def start_subscription_stream(
     spark: SparkSession,
     request_stream: DataFrame,
     initial_subscribers: DataFrame,
-    models_typed: DataFrame,
     base_dir: str,
     available_now: bool = True,
     ttl_hours: int = 50,
+    lateness: str = REQUEST_LATENESS,
 ) -> StreamingQuery:
-    """Start the stream.  Subscribers who expired before a micro-batch's first request are removed before it applies."""
-
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        previous = latest_version(spark, base_dir, batch_id, initial_subscribers)
-        fresh = not_applied(spark, batch, base_dir, batch_id)
-        first = fresh.agg(F.unix_micros(F.min("ts"))).first()[0]
-        if first is not None:
-            began = datetime.fromtimestamp(first / 1_000_000, timezone.utc)
-            previous = without_expired(previous, is_expired(began, ttl_hours))
-        result = apply_request_batch(fresh, previous, models_typed)
-        attempt = uuid.uuid4().hex
-        result.outcomes.write.parquet(f"{base_dir}/outcomes/batch_id={batch_id}/attempt={attempt}")
-        result.subscribers.write.parquet(f"{base_dir}/subscribers/batch_id={batch_id}/attempt={attempt}")
-        done = spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"), F.lit(attempt).alias("attempt"))
-        done.write.mode("append").parquet(f"{base_dir}/complete")
-
-    writer = request_stream.writeStream.foreachBatch(fold).option("checkpointLocation", f"{base_dir}/checkpoint")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def current_subscribers(spark: SparkSession, base_dir: str, initial: DataFrame, as_of: str | None = None, ttl_hours: int = 50) -> DataFrame:
-    """The latest subscriber version; with ``as_of``, unverified subscribers past their window are removed."""
-    current = latest_version(spark, base_dir, None, initial)
-    return current if as_of is None else without_expired(current, is_expired(as_of, ttl_hours))
+    """Start the stream from the stored subscribers; read its result with ``current_subscribers``."""
+    stored = initial_subscribers.where(F.col("email").isNotNull()).select("id", "email", "verified", "signupdate")
+    changes = _requests(request_stream, stored, lateness).groupBy("route").applyInPandasWithState(
+        _fold(ttl_hours * _HOUR), CHANGES, "known string", "update", GroupStateTimeout.EventTimeTimeout
+    )
+    return start_update_stream(changes, f"{base_dir}/changes", f"{base_dir}/checkpoint", available_now)
+
+
+def current_subscribers(
+    spark: SparkSession, base_dir: str, initial: DataFrame, models_typed: DataFrame, as_of: str | None = None, ttl_hours: int = 50
+) -> DataFrame:
+    """The subscriber table after what the stream has written; with ``as_of``, without those expired by then.
+
+    Whoever chose a product got its held version; new subscribers also got its date.
+    """
+    changed = current_result(spark, f"{base_dir}/changes", CHANGES, ["email"])
+    rows = changed.select("email", F.inline(F.from_json("held", _HELD)))
+    products = products_by_name(models_typed, ["heldversion", "helddate"]).select("model", "heldversion", "helddate")
+    rows = lookup_join(rows, products.select("model", "heldversion"), "mobo", "model", "left", HOT_KEY_SALT).drop("model")
+    rows = lookup_join(rows, products.select("model", "helddate"), "first", "model", "left", HOT_KEY_SALT).drop("model")
+    new = rows.where(~F.col("stored")).select(
+        "id", "email", "mobo", F.col("heldversion").alias("givenversion"), F.col("helddate").alias("givendate"),
+        F.lit(None).cast("date").alias("lastcontacted"), "verified",
+        F.to_date(F.date_from_unix_date(F.floor(F.col("signup") / (24 * _HOUR)).cast("int"))).alias("signupdate"),
+        F.lit(False).alias("donator"),
+    )
+    updates = rows.where("stored").select(
+        "id", F.col("mobo").alias("_mobo"), F.col("heldversion").alias("_version"), F.col("verified").alias("_verified")
+    )
+    chose = F.col("_mobo").isNotNull()
+    kept = initial.join(changed.select("email"), "email", "left_semi").join(updates, "id").withColumns({
+        "mobo": F.when(chose, F.col("_mobo")).otherwise(F.col("mobo")),
+        "givenversion": F.when(chose, F.col("_version")).otherwise(F.col("givenversion")),
+        "verified": F.col("_verified"),
+    })
+    table = initial.join(changed.select("email"), "email", "left_anti").select(*SUBSCRIBER_COLUMNS)
+    table = table.unionByName(kept.select(*SUBSCRIBER_COLUMNS)).unionByName(new.select(*SUBSCRIBER_COLUMNS))
+    if as_of is None:
+        return table
+    return table.where(~F.coalesce(is_expired(as_of, ttl_hours), F.lit(False)) | (F.col("id") == SENTINEL_ID))

@@ -268,3 +268,32 @@ def test_salted_classification_equals_plain(spark, sf001):
     plain = sub.classify_subscribers_full(subs, models, SAMPLE_CALENDAR.notify_as_of).select("id", "status", "product_id")
     salted = sub.classify_subscribers_full(subs, models, SAMPLE_CALENDAR.notify_as_of, salt=8).select("id", "status", "product_id")
     assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, salted.collect()))
+
+
+def test_unreadable_records_are_set_apart(spark, scratch_dir):
+    from firmwatch.sources.snapshot import read_snapshot_lines
+
+    # Made-up export with deliberately broken lines.
+    good = ['{"id":"m1","model":"A","helddate":null}', '{"model":"B / C","id":"m2","other":1}']
+    bad = ['{"id":"m3","model":', "not json", '{"model":"no id"}', '["m4"]', '{"id":"m5","model":"x"} trailing']
+    os.makedirs(os.path.join(scratch_dir, "export"))
+    with open(os.path.join(scratch_dir, "export", "part-0.json"), "w", encoding="utf-8") as out:
+        out.write("\n".join([good[0], *bad[:2], "", good[1], *bad[2:]]))
+    found = read_snapshot_lines(spark, os.path.join(scratch_dir, "export"))
+    assert sorted((r.id, r.model) for r in found.records.collect()) == [("m1", "A"), ("m2", "B / C")]
+    rejects = found.rejects.collect()
+    assert {r.line for r in rejects} == set(bad) and all(r.file.endswith("part-0.json") for r in rejects)
+
+
+def test_purged_logs_hold_only_subscribers(spark, sf0001):
+    from firmwatch.operators.privacy import purge_receipts, purge_requests
+
+    t = Tables(spark, sf0001)
+    emails = {r.email for r in t.subscribers.select("email").collect()}
+    ids = {r.id for r in t.subscribers.select("id").collect()}
+    purged = purge_requests(t.requests, t.subscribers)
+    rows = purged.collect()
+    assert len(rows) == t.requests.select("request_id").distinct().count()
+    assert {r.email for r in rows} <= emails | {None} and {r.token for r in rows} <= ids | {None}
+    receipts = purge_receipts(t.deliveries, t.subscribers)
+    assert receipts.count() == sum(r.user_id in ids for r in t.deliveries.select("user_id").collect())

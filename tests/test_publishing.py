@@ -10,7 +10,7 @@ from firmwatch.jobs import SAMPLE_CALENDAR
 from firmwatch.plans.daily import run_daily, run_notify_again
 from firmwatch.plans.discovery import run_discovery
 from firmwatch.plans.requests import run_request_batch
-from firmwatch.plans.weekly import run_weekly_stats
+from firmwatch.plans.weekly import publish_snapshot, published_snapshots, run_weekly_stats
 from firmwatch.sources.store import publish, read_version
 from firmwatch.sources.tables import Tables
 
@@ -44,7 +44,7 @@ def test_discovery_and_weekly_and_requests_publish(spark, sf0001, scratch_dir):
     assert read_version(spark, scratch_dir, "models", "w52").count() == t.models.count() + found.added.count()
     run_weekly_stats(t, SAMPLE_CALENDAR.stats_as_of, scratch_dir)
     run_weekly_stats(t, SAMPLE_CALENDAR.stats_as_of, scratch_dir)
-    popularity = spark.read.parquet(os.path.join(scratch_dir, "popularity"))
+    popularity = published_snapshots(spark, os.path.join(scratch_dir, "popularity"))
     assert popularity.count() == popularity.select("mobo").distinct().count() > 0
     batch = run_request_batch(t, scratch_dir, "b1")
     assert read_version(spark, scratch_dir, "subscribers", "b1").count() == batch.subscribers.count()
@@ -106,3 +106,44 @@ def test_admin_commands_publish_next_tables(spark, sf0001, scratch_dir):
     assert report.count() == t.admin_commands.select("command_id").distinct().count()
     assert report.agg({"matched": "sum"}).first()[0] == outcome.agg({"commands": "sum"}).first()[0]
     assert report.where("command = 'view_users' and matched > 0").isEmpty()
+
+
+def test_publishing_a_date_again_replaces_that_date_only(spark, scratch_dir):
+    def snapshot(day: str, count: int):
+        return spark.createDataFrame([(day, "P", count)], "snapshot_date string, mobo string, count long")
+
+    def files() -> dict[str, int]:
+        return {os.path.join(d, n): os.stat(os.path.join(d, n)).st_mtime_ns for d, _, names in os.walk(scratch_dir) for n in names}
+
+    publish_snapshot(snapshot("2026-12-15", 1), scratch_dir, "2026-12-15")
+    publish_snapshot(snapshot("2026-12-22", 2), scratch_dir, "2026-12-22")
+    before = files()
+    publish_snapshot(snapshot("2026-12-22", 3), scratch_dir, "2026-12-22")
+    found = published_snapshots(spark, scratch_dir).collect()
+    assert sorted((str(r.snapshot_date), r["count"]) for r in found) == [("2026-12-15", 1), ("2026-12-22", 3)]
+    after = files()
+    assert before.items() <= after.items() and all("2026-12-22" in name for name in after.keys() - before.keys())
+
+
+def test_late_rows_join_their_day_without_loading_others(spark, sf0001, scratch_dir):
+    from firmwatch.sources.day_logs import load_log, read_days
+
+    t = Tables(spark, sf0001)
+    whole = t.deliveries.count()
+    first = load_log(t, "deliveries", scratch_dir).collect()
+    assert sum(r.stored + r.copies for r in first) == whole
+    again = load_log(t, "deliveries", scratch_dir).collect()
+    assert [(r.day, r.stored) for r in sorted(again)] == [(r.day, r.stored) for r in sorted(first)]
+    assert sum(r.copies for r in again) == whole
+    days = {r.day: r.stored for r in first}
+    late = t.deliveries.limit(3).selectExpr("concat('late-', row_number() over (order by message_id)) message_id", "user_id", "ts", "kind", "ok", "error")
+    late = late.unionByName(t.deliveries.limit(20))
+    late.write.parquet(os.path.join(scratch_dir, "new", "deliveries.parquet"))
+    stamps = {d: os.stat(f"{scratch_dir}/deliveries/day={d}").st_mtime_ns for d in days}
+    report = load_log(Tables(spark, os.path.join(scratch_dir, "new")), "deliveries", scratch_dir).collect()
+    assert sum(r.stored - days[r.day] for r in report) == 3
+    grown = {r.day for r in report if r.stored > days[r.day]}
+    assert grown and all((os.stat(f"{scratch_dir}/deliveries/day={d}").st_mtime_ns != stamps[d]) == (d in grown) for d in days)
+    (one,) = list(grown)[:1]
+    plan = read_days(spark, scratch_dir, "deliveries", [one])
+    assert all(f"day={one}/" in f for f in plan.inputFiles())

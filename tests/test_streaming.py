@@ -12,14 +12,12 @@ from pyspark.sql import functions as F
 
 from firmwatch.operators import deliveries as dlv
 from firmwatch.operators import requests as req
-from firmwatch.operators.common import typed_models, typed_subscribers
-from firmwatch.operators.lifecycle import apply_request_batch
+from firmwatch.operators.common import typed_models
 from firmwatch.operators.releases import apply_updates
-from firmwatch.operators.subscribers import is_expired
 from firmwatch.sources.tables import Tables
 from firmwatch.streaming import operators as so
+from firmwatch.streaming.catalog import CatalogStream
 from firmwatch.streaming.runner import current_result, start_update_stream, table_stream
-from firmwatch.streaming.subscriptions import current_subscribers, start_subscription_stream
 
 
 def split_table(src_dir: str, table: str, out_dir: str, parts: int) -> list[str]:
@@ -97,27 +95,6 @@ def test_release_changes_stream_ignores_order(spark, sf001, scratch_dir):
     assert results[0] == results[1] and results[0]
 
 
-def test_subscription_stream_single_batch_equals_batch_fold(spark, sf0001, scratch_dir):
-    t = Tables(spark, sf0001)
-    initial = typed_subscribers(t.subscribers)
-    models = typed_models(t.models)
-    landing = os.path.join(scratch_dir, "landing")
-    os.makedirs(landing)
-    shutil.copy(os.path.join(sf0001, "requests.parquet"), os.path.join(landing, "requests.parquet"))
-    base = os.path.join(scratch_dir, "subs")
-    start_subscription_stream(spark, table_stream(spark, landing, "requests"), initial, models, base).awaitTermination()
-    streamed = current_subscribers(spark, base, initial, "2027-01-01 00:00:00")
-    # Who had expired before the first request is gone by then, so their submissions create them anew.
-    first = t.requests.agg(F.min("ts").alias("first"))
-    late = "coalesce(verified = false and cast(signupdate as timestamp) + interval 50 hours < first, false) and id != 'dummy'"
-    begun = initial.crossJoin(first).where(f"not ({late})").drop("first")
-    batch = apply_request_batch(t.requests, begun, models).subscribers
-    expired = F.coalesce(is_expired("2027-01-01 00:00:00"), F.lit(False)) & (F.col("id") != "dummy")
-    batch = batch.where(~expired)
-    cols = ["id", "email", "mobo", "givenversion", "verified"]
-    assert rows(streamed, cols) == rows(batch, cols)
-
-
 def test_new_listings_stream_ignores_page_order(spark, sf001, scratch_dir):
     from firmwatch.operators.catalog import known_names
 
@@ -173,20 +150,42 @@ def test_streams_read_tables_stored_as_folders(spark, sf0001, scratch_dir):
     )
 
 
-def test_release_mark_survives_a_restart_and_repeats_emit_nothing(spark, sf001, scratch_dir):
+def test_each_rise_reaches_the_catalog_and_repeats_emit_nothing(spark, sf001, scratch_dir):
     models = typed_models(Tables(spark, sf001).models)
+    landing, base = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "stream")
+    os.makedirs(landing)
+    files = split_table(sf001, "fetch_log", scratch_dir, 3)
+    catalogs = []
+    # The last run sees attempts again that an earlier one has read.
+    for i, arrived in enumerate((files[:2], files[2:], files[:1])):
+        for f in arrived:
+            shutil.copy(f, os.path.join(landing, f"fetch_log-{i}-{os.path.basename(f)}"))
+        stream = CatalogStream(spark, models, base)  # a new process continues where the last one stopped
+        stream.start(table_stream(spark, landing, "fetch_log", max_files_per_trigger=1)).awaitTermination()
+        catalogs.append(rows(stream.catalog().where("helddate is not null"), ["id", "heldversion", "helddate"]))
+        written = spark.read.parquet(f"{base}/changes").count()
+        if i == 1:
+            before = written
+    assert catalogs[0] != catalogs[1] == catalogs[2] and written == before
+    whole = apply_updates(models, stream.changes()).where("helddate is not null")
+    assert rows(whole, ["id", "heldversion", "helddate"]) == catalogs[2]
+    assert stream.catalog().count() == models.count()
+
+
+def test_stream_state_lies_on_disk_and_in_the_checkpoint(spark, sf0001, scratch_dir):
+    agg = so.rate_limit_stream(table_stream(spark, sf0001, "requests"))
+    start_update_stream(agg, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint").awaitTermination()
+    stores = [name for _, _, names in os.walk(f"{scratch_dir}/checkpoint/state") for name in names]
+    assert any(name.endswith((".changelog", ".zip")) for name in stores) and not any(name.endswith(".delta") for name in stores)
+
+
+def test_rate_limit_stream_goes_on_after_a_restart(spark, sf0001, scratch_dir):
     landing = os.path.join(scratch_dir, "landing")
     os.makedirs(landing)
-    files = split_table(sf001, "fetch_log", scratch_dir, 1)
-    results = []
-    # The second run sees the same attempts again, with a catalog that has taken in the first run's changes.
-    for i in range(2):
-        shutil.copy(files[0], os.path.join(landing, f"fetch_log-{i}.parquet"))
-        agg = so.release_changes_stream(table_stream(spark, landing, "fetch_log"), models)
-        base = os.path.join(scratch_dir, "stream")
-        start_update_stream(agg, f"{base}/out", f"{base}/checkpoint", changed_keys=["id"]).awaitTermination()
-        changes = current_result(spark, f"{base}/out", agg.schema, ["id"])
-        results.append(rows(changes, ["id", "new_version", "new_date"]))
-        models = apply_updates(models, changes)
-    assert results[0] == results[1] and results[0]
-    assert spark.read.parquet(f"{base}/out").count() == len(results[0])
+    for f in split_table(sf0001, "requests", scratch_dir, 3):
+        shutil.copy(f, os.path.join(landing, os.path.basename(f)))
+        agg = so.rate_limit_stream(table_stream(spark, landing, "requests"))
+        start_update_stream(agg, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint").awaitTermination()
+    result = current_result(spark, f"{scratch_dir}/out", agg.schema, ["client", "window_start"])
+    batch = req.rate_limit(Tables(spark, sf0001).requests).groupBy("client", "window_start").agg(F.count("*").alias("requests"))
+    assert rows(result.fillna("-"), ["client", "window_start", "requests"]) == rows(batch.fillna("-"), ["client", "window_start", "requests"])
