@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from firmwatch.functions.dates import day, parse_ymd
@@ -114,11 +114,16 @@ def detect_updates(models_typed: DataFrame, observations: DataFrame, run_date: d
     )
 
 
-def apply_updates(models_typed: DataFrame, changes: DataFrame) -> DataFrame:
-    """Overlay new held versions and dates by id; every other column passes through."""
+def apply_updates(models_typed: DataFrame, changes: DataFrame, counted: Observation | None = None) -> DataFrame:
+    """Overlay new held versions and dates by id; every other column passes through.
+
+    ``counted`` gets ``total`` and ``success`` (changed products) when the result is first written.
+    """
     ch = changes.select("id", F.col("new_version").alias("_nv"), F.col("new_date").alias("_nd"), F.lit(True).alias("_hit"))
     joined = models_typed.join(ch, "id", "left")
     hit = F.coalesce(F.col("_hit"), F.lit(False))
+    if counted:
+        joined = joined.observe(counted, F.count(F.lit(1)).alias("total"), F.count_if(hit).alias("success"))
     return joined.select(
         *[
             F.when(hit, F.col("_nv")).otherwise(F.col("heldversion")).alias(c)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from datetime import date, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from firmwatch.functions.dates import day, on_utc_day, to_date_value
@@ -26,7 +26,7 @@ from firmwatch.operators import releases as rel
 from firmwatch.operators import subscribers as sub
 from firmwatch.operators.common import SENTINEL_ID, once_per, typed_models, typed_subscribers
 from firmwatch.operators.deliveries import quota_status
-from firmwatch.plans.summaries import summary_row
+from firmwatch.plans.summaries import counted_row, summary_row
 from firmwatch.sources.snapshot import export_records, subscriber_records, write_snapshot
 from firmwatch.sources.store import durable, is_complete, publish, read_version, version_path
 from firmwatch.sources.tables import Tables
@@ -43,8 +43,9 @@ class Check(NamedTuple):
     observations: DataFrame
     changes: DataFrame
     catalog: DataFrame  # next catalog, typed dates
-    errors: DataFrame  # url, error, error_class per page that failed the run
+    errors: DataFrame  # url, error, error_class and number of products per page that failed the run
     summary: DataFrame
+    counted: Observation  # total and success, once the catalog is written
 
 
 def release_check(t: Tables, run_date: date | str) -> Check:
@@ -53,13 +54,16 @@ def release_check(t: Tables, run_date: date | str) -> Check:
     # Every result below derives from the observations; the stored pages are read once.
     observations = durable(rel.resolve_attempts(rel.extract_latest_release(day_log)))
     changes = rel.detect_updates(models, observations, run_date)
-    catalog = rel.apply_updates(models, changes)
+    counted = Observation()
+    catalog = rel.apply_updates(models, changes, counted)
     failed = observations.where(F.col("error").isNotNull())
-    errors = failed.select("url", "error", error_class("error").alias("error_class"))
-    pages = models.where(present("biospage")).select(F.col("biospage").alias("url"), "id")
-    failing_products = pages.join(failed.select("url"), "url", "left_semi")
-    summary = summary_row(CHECK_TITLE, _count(models), _count(changes), _count(failing_products))
-    return Check(observations, changes, catalog, errors, summary)
+    pages = models.where(present("biospage")).groupBy(F.col("biospage").alias("url")).agg(F.count(F.lit(1)).alias("_n"))
+    errors = failed.join(pages, "url", "left").select(
+        "url", "error", error_class("error").alias("error_class"), F.coalesce("_n", F.lit(0)).alias("products")
+    )
+    failing = errors.agg(F.coalesce(F.sum("products"), F.lit(0)).alias("v"))
+    summary = summary_row(CHECK_TITLE, _count(models), _count(changes), failing)
+    return Check(observations, changes, catalog, errors, summary, counted)
 
 
 class Notify(NamedTuple):
@@ -69,6 +73,7 @@ class Notify(NamedTuple):
     deleted: DataFrame  # ids deleted as expired
     orphan_errors: DataFrame
     summary: DataFrame
+    counted: Observation  # the summary's counters, once the subscriber table is written
 
 
 def _finish(subscribers_typed: DataFrame, plan: DataFrame, advanced_ids: DataFrame, contact: date, deliveries, cal) -> Notify:
@@ -77,11 +82,11 @@ def _finish(subscribers_typed: DataFrame, plan: DataFrame, advanced_ids: DataFra
         "id", F.col("p_heldversion").alias("_v"), F.col("p_helddate").alias("_d"), F.lit(True).alias("_adv")
     )
     deleted = plan.where(F.col("reached") & (F.col("status") == "expired") & (F.col("id") != F.lit(SENTINEL_ID))).select("id")
-    nxt = sub.apply_advance(subscribers_typed, advanced, contact).join(deleted, "id", "left_anti")
     orphans = plan.where(F.col("reached") & (F.col("status") == "orphan")).select(
         "id", "mobo", F.lit(sub.ORPHAN_ERROR).alias("error")
     )
     reached = plan.where(F.col("reached"))
+    nxt, counted = _next_subscribers(subscribers_typed, reached, advanced, contact)
     failed = reached.where(F.col("failed")) if "failed" in plan.columns else reached.where(F.lit(False))
     summary = summary_row(
         NOTIFY_TITLE,
@@ -92,7 +97,24 @@ def _finish(subscribers_typed: DataFrame, plan: DataFrame, advanced_ids: DataFra
     )
     if deliveries is not None:
         summary = summary.crossJoin(quota_status(deliveries, cal.quota_as_of).select(F.col("line").alias("quota_line")))
-    return Notify(plan, outbox, nxt, deleted, orphans, summary)
+    return Notify(plan, outbox, nxt, deleted, orphans, summary, counted)
+
+
+def _next_subscribers(subscribers_typed: DataFrame, reached: DataFrame, advanced: DataFrame, contact: date) -> tuple[DataFrame, Observation]:
+    """The table after a run, and the run's counters, which its writing fills in."""
+    failed = F.coalesce(F.col("failed"), F.lit(False))
+    marks = reached.select("id", F.col("status").alias("_status"), failed.alias("_failed"))
+    after = sub.apply_advance(subscribers_typed, advanced, contact).join(marks, "id", "left")
+    is_deleted = F.coalesce(F.col("_status") == "expired", F.lit(False))
+    counted = Observation()
+    after = after.observe(
+        counted,
+        F.count(F.lit(1)).alias("total"),
+        F.count_if((F.col("_status") == "due") & ~F.col("_failed")).alias("success"),
+        F.count_if((F.col("_status") == "orphan") | F.col("_failed")).alias("errors"),
+        F.count_if(is_deleted).alias("users_deleted"),
+    )
+    return after.where(~is_deleted).select(*subscribers_typed.columns), counted
 
 
 def notify(subscribers_typed: DataFrame, models_typed: DataFrame, cal: Calendar, deliveries: DataFrame | None = None) -> Notify:
@@ -172,14 +194,18 @@ def run_daily(t: Tables, cal: Calendar, out_root: str, version: str) -> Daily:
     publish(export_records(check.catalog), out_root, "models", version)
     catalog = typed_models(read_version(t.spark, out_root, "models", version))
     result = Daily(check._replace(catalog=catalog), notify(typed_subscribers(t.subscribers), catalog, cal, t.deliveries))
-    if not result.check.changes.isEmpty():
-        write_snapshot(export_records(result.check.catalog), out_root, version)
-    publish(result.check.errors, out_root, "check_errors", version)
-    publish(result.check.summary, out_root, "run_summary_check", version)
+    counts = check.counted.get
+    if counts["success"]:
+        write_snapshot(export_records(catalog), out_root, version)
+    failing = Observation()
+    publish(check.errors.observe(failing, F.coalesce(F.sum("products"), F.lit(0)).alias("errors")), out_root, "check_errors", version)
+    publish(counted_row(t.spark, CHECK_TITLE, counts | failing.get), out_root, "run_summary_check", version)
     publish(result.notify.outbox, out_root, "outbox", version)
     publish(subscriber_records(result.notify.subscribers), out_root, "subscribers", version)
     publish(result.notify.orphan_errors, out_root, "notify_errors", version)
-    publish(result.notify.summary, out_root, "run_summary_notify", version)
+    summary = counted_row(t.spark, NOTIFY_TITLE, result.notify.counted.get)
+    quota = quota_status(t.deliveries, cal.quota_as_of).select(F.col("line").alias("quota_line"))
+    publish(summary.crossJoin(quota), out_root, "run_summary_notify", version)
     return result
 
 

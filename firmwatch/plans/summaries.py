@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def counted_row(spark: SparkSession, title: str, counts: dict[str, int]) -> DataFrame:
+    """The row of ``summary_row`` from counters that were observed while the run's tables were written."""
+    values = (title, counts["total"], counts["success"], counts["errors"], counts.get("users_deleted"))
+    return spark.createDataFrame([values], "title string, total long, success long, errors long, users_deleted long")
+
+
 def summary_row(
     title: str,
     total: DataFrame,

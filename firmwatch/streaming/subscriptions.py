@@ -31,13 +31,14 @@ from firmwatch.functions.text import present
 from firmwatch.operators.common import HOT_KEY_SALT, SENTINEL_ID, SUBSCRIBER_COLUMNS, lookup_join, products_by_name
 from firmwatch.operators.lifecycle import minted_id
 from firmwatch.operators.requests import verdict_column
+from firmwatch.operators.state_machine import Event, apply_event
 from firmwatch.operators.subscribers import is_expired
 from firmwatch.streaming.operators import REQUEST_LATENESS
 from firmwatch.streaming.runner import current_result, start_update_stream
 
 #: A micro-batch writes the emails whose subscribers changed, with all subscribers each has then.
 CHANGES = T.StructType([T.StructField("email", T.StringType()), T.StructField("held", T.StringType())])
-_HELD = "array<struct<id:string,stored:boolean,verified:boolean,signup:bigint,first:string,mobo:string>>"
+_HELD = "array<struct<id:string,mobo:string,givendate:string,verified:boolean,signupdate:bigint>>"
 _EVENT = ("at", "request_id", "action", "email", "selected_mobo", "token")
 _HOUR = 3_600_000_000
 
@@ -49,31 +50,23 @@ def _route(email: Column) -> Column:
 
 def _unexpired(held: list[dict], now: int, ttl: int) -> list[dict]:
     """Without subscribers who left their signup unconfirmed; an unknown state never expires."""
-    return [
-        s for s in held if s["verified"] is not False or s["signup"] is None or s["signup"] + ttl >= now or s["id"] == SENTINEL_ID
-    ]
+    return [s for s in held if (end := _end(s, ttl)) is None or end >= now]
+
+
+def _end(subscriber: dict, ttl: int) -> int | None:
+    """When a subscriber's confirmation window ends, if it can."""
+    if subscriber["verified"] is not False or subscriber["signupdate"] is None or subscriber["id"] == SENTINEL_ID:
+        return None
+    return subscriber["signupdate"] + ttl
 
 
 def apply_request(held: list[dict], request: list, ttl: int) -> list[dict]:
-    """The subscribers after one request; ``held`` stays as it is.
+    """The subscribers after one request and the time until it.
 
-    The smallest id holding an email is its subscriber.  A submission carries the
-    id it would create as its token.  ``first`` is the product a subscriber signed
-    up for, ``mobo`` the one chosen last.
+    The chosen product's name stands for its version and date, which are looked up when the result is read.
     """
     at, _, action, email, mobo, token = request
-    held = _unexpired(held, at, ttl)
-    own = min((s["id"] for s in held if s["email"] == email), default=None)
-    if action == "unsubscribe":
-        return [s for s in held if s["email"] != email or s["id"] == SENTINEL_ID]
-    if action == "submit" and own is None:
-        day = at - at % (24 * _HOUR)
-        new = {"email": email, "id": token, "stored": False, "verified": False, "signup": day, "first": mobo, "mobo": mobo}
-        return [*held, new]
-    if action == "submit":
-        return [{**s, "mobo": mobo} if s["id"] == own and s["verified"] else s for s in held]
-    smallest = {min(s["id"] for s in held if s["email"] == e) for e in {s["email"] for s in held}}
-    return [{**s, "verified": True} if s["id"] == token and token in smallest else s for s in held]
+    return apply_event(_unexpired(held, at, ttl), Event(action, email, token, mobo, mobo, mobo, at - at % (24 * _HOUR)))
 
 
 def _by_email(held: list[dict], emails: set[str]) -> dict[str, str]:
@@ -113,8 +106,7 @@ def _fold(ttl: int):
 
         if waiting or now or known["remember"]:
             state.update((json.dumps({"held": held, "waiting": waiting, "remember": known["remember"]}),))
-            ends = [s["signup"] + ttl for s in now if s["verified"] is False and s["signup"] is not None and s["id"] != SENTINEL_ID]
-            moments = [m for m in [*ends, *[r[0] for r in waiting[-1:]]] if m >= passed]
+            moments = [m for m in [*(_end(s, ttl) for s in now), *(r[0] for r in waiting[-1:])] if m is not None and m >= passed]
             if moments:
                 state.setTimeoutTimestamp(min(moments) // 1000 + 1)
         else:
@@ -137,8 +129,9 @@ def _requests(request_stream: DataFrame, stored: DataFrame, lateness: str) -> Da
     is_confirm = F.col("action") == "confirm"
     route = F.when(is_confirm, F.coalesce("owner", minted)).otherwise(_route(F.col("email")))
     events = events.join(owners, "token", "left").withColumn("route", route).where(F.col("route").isNotNull())
-    fields = F.struct("email", "id", F.lit(True).alias("stored"), "verified", F.unix_micros(utc_midnight("signupdate")).alias("signup"),
-                      F.lit(None).cast("string").alias("first"), F.lit(None).cast("string").alias("mobo"))
+    # Only a product chosen in the stream is kept in its state.
+    unchanged = [F.lit(None).cast("string").alias(c) for c in ("mobo", "givendate")]
+    fields = F.struct("email", "id", "verified", F.unix_micros(utc_midnight("signupdate")).alias("signupdate"), *unchanged)
     held = stored.groupBy(_route(F.col("email")).alias("route")).agg(
         F.to_json(F.collect_list(fields), {"ignoreNullFields": "false"}).alias("stored")
     )
@@ -177,14 +170,14 @@ def current_subscribers(
     rows = changed.select("email", F.inline(F.from_json("held", _HELD)))
     products = products_by_name(models_typed, ["heldversion", "helddate"]).select("model", "heldversion", "helddate")
     rows = lookup_join(rows, products.select("model", "heldversion"), "mobo", "model", "left", HOT_KEY_SALT).drop("model")
-    rows = lookup_join(rows, products.select("model", "helddate"), "first", "model", "left", HOT_KEY_SALT).drop("model")
-    new = rows.where(~F.col("stored")).select(
+    rows = lookup_join(rows, products.select("model", "helddate"), "givendate", "model", "left", HOT_KEY_SALT).drop("model")
+    new = rows.join(initial.select("id"), "id", "left_anti").select(
         "id", "email", "mobo", F.col("heldversion").alias("givenversion"), F.col("helddate").alias("givendate"),
         F.lit(None).cast("date").alias("lastcontacted"), "verified",
-        F.to_date(F.date_from_unix_date(F.floor(F.col("signup") / (24 * _HOUR)).cast("int"))).alias("signupdate"),
+        F.date_from_unix_date(F.floor(F.col("signupdate") / (24 * _HOUR)).cast("int")).alias("signupdate"),
         F.lit(False).alias("donator"),
     )
-    updates = rows.where("stored").select(
+    updates = rows.select(
         "id", F.col("mobo").alias("_mobo"), F.col("heldversion").alias("_version"), F.col("verified").alias("_verified")
     )
     chose = F.col("_mobo").isNotNull()

@@ -147,3 +147,10 @@ def test_late_rows_join_their_day_without_loading_others(spark, sf0001, scratch_
     (one,) = list(grown)[:1]
     plan = read_days(spark, scratch_dir, "deliveries", [one])
     assert all(f"day={one}/" in f for f in plan.inputFiles())
+
+
+def test_counters_of_a_run_come_from_writing_its_tables(spark, sf0001, scratch_dir):
+    """They equal those that separate counts give."""
+    result = run_daily(Tables(spark, sf0001), SAMPLE_CALENDAR, scratch_dir, "c1")
+    for name, counted in (("run_summary_check", result.check.summary), ("run_summary_notify", result.notify.summary)):
+        assert [r.asDict() for r in read_version(spark, scratch_dir, name, "c1").collect()] == [r.asDict() for r in counted.collect()]

@@ -58,7 +58,7 @@ def replay(requests: list[tuple], as_of: datetime) -> dict[str, tuple]:
         elif action == "unsubscribe" and email:
             for key in [k for k, row in table.items() if row[0] == email and k != "dummy"]:
                 del table[key]
-        elif action == "confirm" and token in table and token == min(k for k, row in table.items() if row[0] == table[token][0]):
+        elif action == "confirm" and token in table:
             table[token][4] = True
     expire(as_of)
     return {k: tuple(row[1:]) for k, row in table.items()}
