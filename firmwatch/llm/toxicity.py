@@ -124,6 +124,23 @@ def choose_stems(stems: list[np.ndarray], toxic: np.ndarray, most: int) -> np.nd
     return strong[np.argsort(-(odds * support)[strong], kind="stable")][:most]
 
 
+def proven_stems(stems: list[np.ndarray], toxic: np.ndarray, most: int, seed: int = 7) -> np.ndarray:
+    """Stems chosen on one half of the examples that also point to toxic texts in the other half.
+
+    Among few examples many stems go with toxic texts by chance; these fail on the texts they weren't chosen from.
+    """
+    half = np.random.default_rng(seed).permutation(len(stems)) % 2 == 0
+    found = []
+    for chosen_on in (half, ~half):
+        lexicon = choose_stems([s for s, own in zip(stems, chosen_on, strict=True) if own], toxic[chosen_on], most)
+        odds, support = association([s for s, own in zip(stems, chosen_on, strict=True) if not own], toxic[~chosen_on].astype(float))
+        found.append(lexicon[(odds[lexicon] > 1.0) & (support[lexicon] >= 2)])
+    # The strongest of either half first.
+    width = max(map(len, found))
+    mixed = [half_found[i] for i in range(width) for half_found in found if i < len(half_found)]
+    return np.array(list(dict.fromkeys(mixed))[:most], dtype=np.int64)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int):
     """Hashed stems, pattern votes and label of at most about ``per_class`` texts of either label.
 
@@ -189,7 +206,7 @@ def train_toxicity_model(
     if not toxic.any() or toxic.all():
         return ToxicityModel({_position(0, w.encode()): 4.0 for w in INSULTS}, -2.0)
     stems = [np.asarray(s, dtype=np.int64) for s in rows["stems"]]
-    lexicon = choose_stems(stems, toxic, most_stems)
+    lexicon = proven_stems(stems, toxic, most_stems)
     votes = np.array([[*np.isin(lexicon, s, assume_unique=True), *v] for s, v in zip(stems, rows["votes"], strict=True)])
     _, posterior = fit_label_model(votes, toxic)
     learner = FollowTheLeader(FEATURES, 2, rate, l1, l2)

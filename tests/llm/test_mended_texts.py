@@ -10,7 +10,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from firmwatch.llm import main_text, queries, web_archives
+from firmwatch.llm import main_text, queries, toxicity, web_archives
 from firmwatch.llm.token_files import TextEncoder
 
 PROSE = "".join(f"<p>{'A long sentence of plain prose. ' * 8}{i}</p>" for i in range(5))
@@ -85,3 +85,15 @@ def test_language_model_knows_nothing_of_held_out_texts(spark, scratch_dir):
         found = queries.document_languages(spark, f"{scratch_dir}/{name}").join(docs.where(learned).select("doc_id"), "doc_id")
         results.append(sorted(tuple(r) for r in found.collect()))
     assert results[0] == results[1] and not any(r[1] for r in results[0])
+
+
+def test_few_examples_cause_no_false_alarms(spark):
+    """Words that went with toxic texts by chance must not make clean ones toxic."""
+    rng = random.Random(3)
+    common = ["".join(rng.choices("abcdefghijklmnop", k=7)) for _ in range(3000)]
+    rows = [(i, " ".join(rng.choices(common, k=150)) + (" you idiot scum" if i % 7 == 0 else ""), int(i % 7 == 0)) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train_toxicity_model(docs, docs.where("doc_id < 300"))
+    held = toxicity.score_toxicity(docs.where("doc_id >= 300"), model).select("row.toxic", "result.score").collect()
+    assert sum(r.score >= 0.5 for r in held if not r.toxic) < 0.05 * len(held)
+    assert sum(r.score >= 0.5 for r in held if r.toxic) > 0.9 * sum(r.toxic for r in held)
