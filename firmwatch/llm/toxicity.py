@@ -192,7 +192,7 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, per_class: int = 3000, most_stems: int = 150, passes: int = 5,
+    docs: DataFrame, labels: DataFrame, per_class: int = 3000, most_stems: int = 150, steps: int = 30_000,
     rate: float = 0.1, l1: float = 1.0, l2: float = 0.001, seed: int = 7,
 ) -> ToxicityModel:
     """Learn from the texts of ``docs`` that ``labels`` (``doc_id``, ``toxic``) covers.
@@ -216,7 +216,8 @@ def train_toxicity_model(
     examples = [
         (np.append(s, 0), np.append(values[s], 1.0), np.array([1 - p, p])) for s, p in zip(stems, posterior, strict=True)
     ]
-    for _ in range(passes):
+    # As many steps for few examples as for many, so that their weights get as far.
+    for _ in range(-(-steps // len(examples))):
         for i in order.permutation(len(examples)):
             learner.learn(*examples[i])
     weights = learner.weights()
