@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmwatch.jobs import SAMPLE_CALENDAR, Calendar
+from firmwatch.functions.text import present
 from firmwatch.operators import catalog as cat
+from firmwatch.operators import search
 from firmwatch.operators.common import MODEL_COLUMNS, typed_models
 from firmwatch.operators.mutate import insert_missing, upsert
 from firmwatch.operators.quality import ingest
@@ -118,3 +120,9 @@ def ingest_models(spark: SparkSession, root: str) -> DataFrame:
     """The stored catalog with its date text typed strictly (bad text becomes null)."""
     typed, _rejects = ingest(Tables(spark, root).models, "models")
     return typed
+
+
+def match_requested_names(spark: SparkSession, root: str) -> DataFrame:
+    """The products of the public table that each name chosen in a submission could mean."""
+    t = Tables(spark, root)
+    return search.match_requested_names(t.requests, t.models.where(present("link") & present("biospage")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -297,3 +298,16 @@ def test_purged_logs_hold_only_subscribers(spark, sf0001):
     assert {r.email for r in rows} <= emails | {None} and {r.token for r in rows} <= ids | {None}
     receipts = purge_receipts(t.deliveries, t.subscribers)
     assert receipts.count() == sum(r.user_id in ids for r in t.deliveries.select("user_id").collect())
+
+
+def test_indexed_search_equals_a_scan_per_term(spark, sf001):
+    from firmwatch.operators.search import build_index, search_terms
+
+    rng = random.Random(1)
+    t = Tables(spark, sf001)
+    texts = {r.id: " ".join([r.model, r.maker, r.socket]) for r in t.models.collect()}
+    cuts = [(x, rng.randrange(len(x)), rng.randrange(1, 9)) for x in rng.choices(list(texts.values()), k=150)]
+    terms = {x[i : i + n] for x, i, n in cuts} | {x[i : i + n].swapcase() for x, i, n in cuts} | {"m", "Q", "zzz", "am", "", "/", "amd am5", None}
+    frame = spark.createDataFrame([(term,) for term in terms], "term string")
+    found = {tuple(r) for r in search_terms(frame, build_index(t.models)).collect()}
+    assert found == {(term, i) for term in terms if term for i, text in texts.items() if term.lower() in text.lower()}
