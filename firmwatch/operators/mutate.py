@@ -38,15 +38,6 @@ def insert_missing(target: DataFrame, source: DataFrame, key: str = "id", seq: s
     return target.unionByName(fresh.select(*target.columns))
 
 
-def update_where(target: DataFrame, keys: DataFrame, assignments: dict[str, Column], key: str = "id") -> DataFrame:
-    """Keyed update that also reports the matched rows in a ``matched`` column."""
-    hits = keys.select(key).distinct().withColumn("_matched", F.lit(True))
-    joined = target.join(hits, key, "left")
-    matched = F.coalesce(F.col("_matched"), F.lit(False))
-    out = [F.when(matched, assignments[c]).otherwise(F.col(c)).alias(c) if c in assignments else F.col(c) for c in target.columns]
-    return joined.select(*out, matched.alias("matched"))
-
-
 def delete_where(target: DataFrame, keys: DataFrame, key: str = "id", protect: Column | None = None) -> DataFrame:
     """Rows of ``target`` whose key is not in ``keys``; rows matching ``protect`` always stay."""
     doomed = keys.select(key).distinct()
