@@ -3,20 +3,23 @@
 The normalised words of the test items are compiled into one automaton that
 recognises every run of item words.  Training texts are streamed through it
 word by word; the longest match ending at each word tells whether a window of
-test words occurs there.  The automaton is bounded: items are taken in blocks
-of at most ``block_words`` words, and texts are streamed once per block.
+test words occurs there.  Automata are bounded: items are dealt into blocks of
+about ``block_words`` words, and texts are streamed once per block.  A task builds
+each block's automaton and leaves it in the shared folder for the scanning tasks.
 """
 
 from __future__ import annotations
 
+import pickle
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmwatch.llm.rows import annotate, utf8
+from firmwatch.llm.rows import annotate, read_file, shared_folder, utf8, write_file
 from firmwatch.sources.store import durable
 
 #: ASCII letters and digits and every non-ASCII byte belong to words, the rest separates them.
@@ -24,6 +27,8 @@ _WORD_BYTES = bytes(
     ord(chr(b).lower()) if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(0x80)
 ) + bytes(range(0x80, 0x100))
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
+#: The same words in column functions.
+_WORD_CHARS = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def match_words(text: bytes) -> list[bytes]:
@@ -175,25 +180,41 @@ def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
-def item_blocks(items: DataFrame, window: int, block_words: int) -> Iterator[SuffixAutomaton]:
-    """Automata over blocks of items; the rows are streamed, never held all at once."""
-    block: list[tuple[str, list[bytes]]] = []
-    automaton = SuffixAutomaton(window)
+def build_automata(items: DataFrame, window: int, block_words: int) -> list[str]:
+    """Build an automaton per block of items; the paths of their files in the shared folder.
 
-    def close() -> SuffixAutomaton:
-        for item, words in block:
+    Each item goes whole to the block that its hash names.  Without any item
+    text there is no block.
+    """
+    item = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item")
+    rows = items.select(item, "text").where("text is not null").distinct()
+    n_words = rows.agg(F.sum(F.regexp_count("text", F.lit(_WORD_CHARS)))).first()[0] or 0
+    blocks = -(-n_words // block_words)
+    if not blocks:
+        return []
+    folder = shared_folder(items.sparkSession, "automata")
+
+    def build(block: pa.Table) -> pa.Table:
+        automaton = SuffixAutomaton(window)
+        parts = [(item, match_words(text.encode())) for item, text in zip(*block.select(["item", "text"]).to_pydict().values(), strict=True)]
+        for _, words in parts:
+            automaton.add(words)
+        for item, words in parts:
             automaton.own(item, words)
-        return automaton.finish()
+        path, out = write_file(folder, "automaton")
+        with out:
+            out.write(pickle.dumps(automaton.finish()))
+        return pa.table({"path": [path]})
+
+    block = F.pmod(F.xxhash64("item", "text"), F.lit(blocks))
+    return [r.path for r in rows.groupBy(block.alias("block")).applyInArrow(build, "path string").collect()]
 
-    rows = items.select(F.col("item_id").cast("string"), F.col("text")).where("text is not null")
-    for item, text in rows.toLocalIterator():
-        words = match_words(text.encode())
-        if block and automaton.n_words + len(words) > block_words:
-            yield close()
-            block, automaton = [], SuffixAutomaton(window)
-        automaton.add(words)
-        block.append((item or "", words))
-    yield close()
+
+@lru_cache(maxsize=1)
+def load_automaton(path: str) -> SuffixAutomaton:
+    """Read an automaton; a Python worker keeps the last one for its next tasks."""
+    with read_file(path) as source:
+        return pickle.loads(source.read())
 
 
 def cut_words(text: bytes, spans: list[tuple[int, int]]) -> bytes:
@@ -217,12 +238,11 @@ def benchmark_hits(
     start and end word positions).  Null and empty texts have no words; null
     items match nothing; repeated rows each get their own result.
     """
-    spark = docs.sparkSession
     schema = "n_words long, n_hit long, item_ids array<string>, spans array<long>"
 
-    def scanner(automaton, earlier: bool) -> Callable[[], Callable[[pa.StructArray], list[list]]]:
+    def scanner(path: str | None, earlier: bool) -> Callable[[], Callable[[pa.StructArray], list[list]]]:
         def worker():
-            found = automaton.value
+            found = load_automaton(path) if path else SuffixAutomaton(window).finish()
 
             def scan(rows: pa.StructArray) -> list[list]:
                 if earlier:
@@ -245,18 +265,11 @@ def benchmark_hits(
 
         return worker
 
-    hits = None
-    blocks = item_blocks(items, window, block_words)
-    current = next(blocks)
-    while current is not None:
-        following = next(blocks, None)
-        shared = spark.sparkContext.broadcast(current)
-        if hits is None:
-            hits = annotate(docs, scanner(shared, False), schema, keep if following is None else None)
-        else:
-            again = annotate(durable(hits), scanner(shared, True), schema, ["row"])
-            hits = again.select("row.row", "result")
-        current = following
+    first, *others = build_automata(items, window, block_words) or [None]
+    hits = annotate(docs, scanner(first, False), schema, None if others else keep)
+    for path in others:
+        again = annotate(durable(hits), scanner(path, True), schema, ["row"])
+        hits = again.select("row.row", "result")
     if keep is not None:
         hits = hits.select(F.struct(*[F.col("row").getField(c).alias(c) for c in keep]).alias("row"), "result")
     return hits
