@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from firmwatch.functions.ordering import position_in_group, with_position
 from firmwatch.llm.rows import column
 
-#: Documents whose volumes one task adds up.
-ROWS_PER_BUCKET = 20_000
+#: Documents whose volumes one task adds up, and turns of unlisted sources that are added up together.
+ROWS_PER_BUCKET, TURNS_PER_BUCKET = 20_000, 10_000
 
 
 def one_period(shares: list[int]) -> list[list[int]]:
@@ -39,7 +39,8 @@ def schedule(docs: DataFrame, shares: dict[str, int], other_share: int = 1, bloc
     """When each document is due in the mix.
 
     ``shares`` gives sources their whole-number parts of the mix; all other
-    sources, null included, share ``other_share``.  Returns ``doc_id``,
+    sources, null included, share ``other_share`` evenly: they take turns of one
+    block each until they run out.  Returns ``doc_id``,
     ``source``, ``n_chars``, ``block``, ``release``, ``deadline`` and ``slot``.
     Documents keep a random but fixed order within their source.  A document
     belongs to the block in which it starts; null texts have no volume.  Once a
@@ -57,7 +58,12 @@ def schedule(docs: DataFrame, shares: dict[str, int], other_share: int = 1, bloc
     buckets = 1 + keys.count() // ROWS_PER_BUCKET
     # Equal ranges of the hash, in its order.
     bucket = F.floor((F.shiftright("mixed", 32) + (1 << 31)) * buckets / (1 << 32))
-    placed = position_in_group(keys, ["queue"], [F.col("mixed"), F.col("doc_id")], bucket, "end", F.col("n_chars"))
+    order, volume = [F.col("mixed"), F.col("doc_id")], F.col("n_chars")
+    unlisted = position_in_group(keys.where(F.col("queue") == len(names)), ["source"], order, bucket, "own_end", volume)
+    unlisted = unlisted.withColumn("turn", F.expr(f"(own_end - n_chars) div {block_chars}")).drop("own_end")
+    keys = keys.where(F.col("queue") < len(names)).withColumn("turn", F.lit(0).cast("long")).union(unlisted)
+    buckets_in_order = [F.floor(F.col("turn") / TURNS_PER_BUCKET), F.col("turn"), bucket]
+    placed = position_in_group(keys, ["queue"], order, buckets_in_order, "end", volume)
     share = F.array(*[F.lit(x).cast("long") for x in parts])[F.col("queue")]
     slots = F.array(*[F.array(*[F.lit(x).cast("long") for x in s]) for s in one_period(parts)])[F.col("queue")]
     block = F.col("block")
@@ -80,7 +86,7 @@ def mixed_order(docs: DataFrame, shares: dict[str, int], other_share: int = 1, b
 
 def mix(docs: DataFrame, shares: dict[str, int], other_share: int = 1, block_chars: int = 1_000_000) -> DataFrame:
     """All documents with their own columns, sorted into the mixed order; rows without a key come last."""
-    due = schedule(docs, shares, other_share, block_chars).groupBy("doc_id").agg(F.min("slot").alias("_slot"))
-    due = due.withColumnRenamed("doc_id", "_due_id")
-    joined = docs.join(due, F.col("doc_id") == F.col("_due_id"), "left")
-    return joined.orderBy(F.col("_slot").asc_nulls_last(), F.xxhash64("doc_id"), "doc_id").select(*[column(c) for c in docs.columns])
+    due = schedule(docs, shares, other_share, block_chars).groupBy("doc_id").agg(F.min("slot").alias("slot"))
+    rows = docs.select(F.struct(*[column(c) for c in docs.columns]).alias("row"))
+    joined = rows.join(due, F.col("row.doc_id") == F.col("doc_id"), "left")
+    return joined.orderBy(F.col("slot").asc_nulls_last(), F.xxhash64("doc_id"), "doc_id").select("row.*")
