@@ -20,8 +20,10 @@ order, but no email's requests are ever collected into one place.  Instead:
 4. Every request's outcome and the final row per email follow from comparing
    its time with those per-segment times.
 
-The sentinel row is never deleted.  Stored emails held by two ids use the
-smallest id; an unsubscribe removes every id holding the email.
+The sentinel row is never deleted, and it stands for an email only if no other
+id holds it.  Other emails held by two ids use the smallest id; an unsubscribe
+removes every id holding the email.  Stored emails and ids that no request names
+take no part in the fold.
 """
 
 from __future__ import annotations
@@ -67,7 +69,7 @@ def apply_request_batch(requests: DataFrame, subscribers_typed: DataFrame, model
     sentinel = subscribers_typed.where(F.col("email").isNotNull()).join(
         F.broadcast(subscribers_typed.where(F.col("id") == F.lit(SENTINEL_ID)).select("email")), "email", "left_semi"
     )
-    kept = sentinel.groupBy("email").agg(F.count("*").alias("_ids")).where("_ids = 1").select("email")
+    kept = sentinel.groupBy("email").agg(F.count_distinct("id").alias("_ids")).where("_ids = 1").select("email")
     asked = once.where((F.col("action") == "unsubscribe") & present("email"))
     unsubs = asked.join(F.broadcast(kept), "email", "left_anti").select(
         *_KEY, "email", F.lit(None).cast("string").alias("selected_mobo"), F.lit(1).alias("_u")
@@ -83,16 +85,19 @@ def apply_request_batch(requests: DataFrame, subscribers_typed: DataFrame, model
     # The numbered events feed several branches below, so they are materialised once.
     events = durable(counted.withColumn("seg", F.col("_unsubs") - F.col("_u")))
 
-    stored_all = subscribers_typed.where(F.col("email").isNotNull())
-    stored = smallest_per(stored_all, "email", "id", SUBSCRIBER_COLUMNS).select(
+    confirms = once.where(F.col("action") == "confirm").select(*_KEY, "token")
+    people = subscribers_typed.where(F.col("email").isNotNull() & (F.col("id") != F.lit(SENTINEL_ID)))
+    alone = sentinel.join(F.broadcast(kept), "email", "left_semi").select(*people.columns)
+    stored = smallest_per(people.unionByName(alone), "email", "id", SUBSCRIBER_COLUMNS).select(
         "email", F.col("id").alias("_sid"), F.col("verified").alias("_sverified")
     )
     per_seg = events.groupBy("email", "seg").agg(
         F.min(F.when(F.col("_u") == 0, _at())).alias("_first_submit"),
         F.min(F.when(F.col("_u") == 1, _at())).alias("_end"),
     )
-    # Every stored email has a segment 0, with or without requests, so its id can be confirmed.
-    segs = per_seg.join(stored.select("email", F.lit(0).alias("seg")), ["email", "seg"], "full").join(stored, "email", "left")
+    # A stored id that is confirmed needs a segment 0, even if its email has no other requests.
+    confirmed = stored.join(confirms.select(F.col("token").alias("_sid")), "_sid", "left_semi")
+    segs = per_seg.join(confirmed.select("email", F.lit(0).alias("seg")), ["email", "seg"], "full").join(stored, "email", "left")
     starts_present = (F.col("seg") == 0) & F.col("_sid").isNotNull()
     created = F.when(~starts_present, F.col("_first_submit"))
     segs = segs.select(
@@ -107,7 +112,6 @@ def apply_request_batch(requests: DataFrame, subscribers_typed: DataFrame, model
         F.when(starts_present, F.coalesce(F.col("_sverified"), F.lit(False))).otherwise(F.lit(False)).alias("_verified0"),
     )
 
-    confirms = once.where(F.col("action") == "confirm").select(*_KEY, "token")
     lifetimes = segs.where(F.col("sub_id").isNotNull()).select(
         F.col("sub_id").alias("token"), "email", "seg", "_created", "_end", "_stored"
     )

@@ -48,14 +48,13 @@ def submission_features(requests: DataFrame, models: DataFrame) -> DataFrame:
     once = requests_once(requests, ["ts", "ip", "action", "email", "selected_mobo", "honeypot"]).withColumn("client", client_key("ip")).withColumn("_minute", utc_floor("ts", 60))
     minute = once.groupBy(F.col("client").alias("_mc"), F.col("_minute").alias("_mm")).agg(F.count(F.lit(1)).alias("_burst"))
     volume = once.groupBy(_address("client").alias("_vc")).agg(F.count(F.lit(1)).alias("_volume"))
-    names = models.select(F.col("model").alias("selected_mobo")).distinct().withColumn("_known", F.lit(True))
+    names = models.select(F.col("model").alias("_name")).distinct().withColumn("_known", F.lit(True))
     # Requests without an address form one client.  One client may send a tenth of all requests.
     submits = once.where(F.col("action") == "submit").withColumn("_address", _address("client"))
-    subs = (
-        lookup_join(submits, volume, "_address", "_vc", "left", HOT_KEY_SALT)
-        .join(minute, F.col("client").eqNullSafe(F.col("_mc")) & (F.col("_minute") == F.col("_mm")), "left")
-        .join(names, "selected_mobo", "left")
+    subs = lookup_join(submits, volume, "_address", "_vc", "left", HOT_KEY_SALT).join(
+        minute, F.col("client").eqNullSafe(F.col("_mc")) & (F.col("_minute") == F.col("_mm")), "left"
     )
+    subs = lookup_join(subs, names, "selected_mobo", "_name", "left", HOT_KEY_SALT)
     ip = F.col("ip")
     ip_kind = (
         F.when(ip.isNull(), F.lit("none"))

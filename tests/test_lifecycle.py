@@ -127,3 +127,19 @@ def test_resubscribe_gets_new_id_and_old_token_fails(spark):
     assert got == {1: "created", 2: "verified", 3: "deleted", 4: "created", 5: "invalid_or_expired"}
     final = result.subscribers.collect()
     assert len(final) == 1 and final[0].id != old_id and final[0].verified is False
+
+
+def test_sentinel_does_not_shield_others_with_its_email(spark):
+    # Made-up subscribers: the sentinel shares its email with a person; another person is named by a token only.
+    at = datetime(2024, 1, 1, 10, 0, 0)
+    rows = [
+        (1, at, "192.0.2.1:1", "unsubscribe", "shared@mail.example", None, None, None),
+        (2, at, "192.0.2.1:1", "confirm", None, None, None, "user_b"),
+        (3, at, "192.0.2.1:1", "unsubscribe", "unknown@mail.example", None, None, None),
+    ]
+    people = [("dummy", "shared@mail.example"), ("user_a", "shared@mail.example"), ("user_b", "b@mail.example"), ("user_c", "c@mail.example")]
+    typed = typed_subscribers(spark.createDataFrame([], SUBSCRIBERS_RAW))
+    subs = spark.createDataFrame([tuple({"id": i, "email": e, "verified": False}.get(c) for c in typed.columns) for i, e in people], typed.schema)
+    result = apply_request_batch(spark.createDataFrame(rows, REQUESTS), subs, typed_models(spark.createDataFrame([], MODELS_RAW)))
+    assert {r.request_id: r.outcome for r in result.outcomes.collect()} == {1: "deleted", 2: "verified", 3: "not_found"}
+    assert {r.id: r.verified for r in result.subscribers.collect()} == {"dummy": False, "user_b": True, "user_c": False}
