@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmwatch.functions.ordering import position_in_group, with_position
-from firmwatch.llm.rows import column
+from firmwatch.llm.rows import column, stored
 
 #: Documents whose volumes one task adds up, and turns of unlisted sources that are added up together.
 ROWS_PER_BUCKET, TURNS_PER_BUCKET = 20_000, 10_000
@@ -54,7 +54,8 @@ def schedule(docs: DataFrame, shares: dict[str, int], other_share: int = 1, bloc
     for i, name in enumerate(names):
         queue = F.when(column("source") == name, i).otherwise(queue)
     keys = docs.select("doc_id", "source", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"))
-    keys = keys.withColumns({"queue": queue, "mixed": F.xxhash64("doc_id")})
+    # The steps below read the keys several times, the texts only here.
+    keys = stored(keys.withColumns({"queue": queue, "mixed": F.xxhash64("doc_id")}), "mix-keys")
     buckets = 1 + keys.count() // ROWS_PER_BUCKET
     # Equal ranges of the hash, in its order.
     bucket = F.floor((F.shiftright("mixed", 32) + (1 << 31)) * buckets / (1 << 32))
