@@ -183,7 +183,7 @@ def _rare_words(docs: DataFrame, counts: DataFrame, common) -> DataFrame:
 
 
 def score_texts(
-    docs: DataFrame, training: DataFrame, most_common: int = 300_000, own_classes: int = 128, endings: int = 64,
+    docs: DataFrame, training: DataFrame, most_common: int = 300_000, own_classes: int = 128, endings: int = 256,
     width: int = 24, reach: int = 4, rounds: int = 2,
 ) -> DataFrame:
     """Score every whole text of ``docs`` with a model of the texts of ``training``.
@@ -210,7 +210,7 @@ def score_texts(
 
         def score(rows: pa.StructArray) -> list[list]:
             words = [text_words(t) for t in utf8(rows)]
-            found = [[weight[w] for w in text if w in weight] for text in words]
+            found = [[x for x in map(weight.get, text) if x is not None] for text in words]
             classed = [list(map(known.classes.__getitem__, text)) for text in words]
             flat = np.fromiter((c for text in classed for c in text), dtype=np.int64)
             gain = known.model.log_chances(classed).astype(np.float64) / np.log(10) - log_mass[flat]

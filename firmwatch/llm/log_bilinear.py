@@ -12,8 +12,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
-#: Positions scored or trained at once.
-AT_ONCE = 4096
+#: Positions scored at once; few, so that their scores of all classes stay in the processor's cache.
+AT_ONCE = 1024
+#: Scores up to here can be raised to a power of e as they are.
+_SAFE = 60.0
 
 
 @dataclass
@@ -65,21 +67,26 @@ class LogBilinearModel:
         """Natural log of the normalised chance of every class given those before it, texts in a row."""
         classes, at = self.padded(texts)
         out = np.empty(len(at), dtype=np.float32)
+        overall, across = np.exp(self.bias), np.ascontiguousarray(self.target.T)
+        longest = np.linalg.norm(self.target, axis=1).max()
         for start in range(0, len(at), AT_ONCE):
             now = at[start : start + AT_ONCE]
-            scores = self.predicted(classes, now) @ self.target.T + self.bias
-            wanted = scores[np.arange(len(now)), classes[now]]
-            top = scores.max(axis=1)
-            scores -= top[:, None]
+            hidden, real = self.predicted(classes, now), classes[now]
+            scores = hidden @ across
+            top = 0.0
+            if np.linalg.norm(hidden, axis=1).max() * longest > _SAFE:
+                top = scores.max(axis=1)
+                scores -= top[:, None]
             np.exp(scores, out=scores)
-            out[start : start + len(now)] = wanted - top - np.log(scores.sum(axis=1))
+            wanted = np.einsum("ij,ij->i", hidden, self.target[real]) + self.bias[real]
+            out[start : start + len(now)] = wanted - top - np.log(scores @ overall)
         return out
 
 
 class NoiseContrastiveTrainer:
     """Adagrad steps that tell each real class from noise drawn by the classes' overall shares."""
 
-    def __init__(self, model: LogBilinearModel, shares: np.ndarray, rate: float = 0.1, noise: int = 32, seed: int = 1):
+    def __init__(self, model: LogBilinearModel, shares: np.ndarray, rate: float = 0.2, noise: int = 32, seed: int = 1):
         self.model, self.rate, self.noise = model, rate, noise
         self.shares = shares / shares.sum()
         self.cumulative = np.cumsum(self.shares)
