@@ -183,7 +183,7 @@ def _rare_words(docs: DataFrame, counts: DataFrame, common) -> DataFrame:
 
 
 def score_texts(
-    docs: DataFrame, training: DataFrame, most_common: int = 300_000, own_classes: int = 128, endings: int = 256,
+    docs: DataFrame, training: DataFrame, most_common: int = 300_000, own_classes: int = 64, endings: int = 192,
     width: int = 24, reach: int = 4, rounds: int = 2,
 ) -> DataFrame:
     """Score every whole text of ``docs`` with a model of the texts of ``training``.
