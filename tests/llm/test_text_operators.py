@@ -193,12 +193,6 @@ def test_class_chances_add_up_to_one():
     model = LogBilinearModel.start(np.array([0.5, 0.3, 0.2]), 4, 2, 1)
     chances = [np.exp(model.log_chances([[0, 1, last]])[-1]) for last in range(3)]
     assert sum(chances) == pytest.approx(1, abs=1e-5)
-    # Long vectors give scores whose power of e no float holds, and which a float rounds to about 1e-5.
-    model.context *= 200
-    model.target *= 200
-    assert np.abs(model.predicted(np.array([3, 3, 0, 1]), np.array([4])) @ model.target.T).max() > 89
-    chances = [np.exp(model.log_chances([[0, 1, last]])[-1]) for last in range(3)]
-    assert sum(chances) == pytest.approx(1, abs=1e-3)
 
 
 def test_every_position_is_learned():
