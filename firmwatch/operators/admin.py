@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmwatch.operators.common import HOT_KEY_SALT, SENTINEL_ID, lookup_join, once_per
+from firmwatch.operators.common import SENTINEL_ID, lookup_join, once_per
 
 SUBSCRIBER_COMMANDS = ("reset_version", "reset_date", "verify_user", "make_donator", "delete_user")
 MODEL_COMMANDS = ("reset_held_version", "delete_model")
@@ -22,18 +22,18 @@ RESET_DATE = "2000/1/14"
 def _named(commands: DataFrame, records: DataFrame, key: str) -> DataFrame:
     """Each command with the records whose ``key`` is its target.
 
-    Only records that some command names take part in the salted join, so many
+    Only records that some command names take part in the join, so many
     commands for one record are shared among tasks.
     """
     wanted = records.join(commands.select(F.col("target").alias(key)).distinct(), key, "left_semi")
     wanted = wanted.select(F.col("id"), F.col(key).alias("_key"))
-    return lookup_join(commands, wanted, "target", "_key", "inner", HOT_KEY_SALT).select("id", "command", "ts", "command_id")
+    return lookup_join(commands, wanted, "target", "_key", "inner").select("id", "command", "ts", "command_id")
 
 
 def _until_deleted(found: DataFrame, deletion: str) -> DataFrame:
     moment = F.struct("ts", "command_id")
     ends = found.where(F.col("command") == deletion).groupBy(F.col("id").alias("_id")).agg(F.min(moment).alias("_end"))
-    met = lookup_join(found, ends, "id", "_id", "left", HOT_KEY_SALT)
+    met = lookup_join(found, ends, "id", "_id", "left")
     return met.where(F.col("_end").isNull() | (moment <= F.col("_end"))).select("id", "command", "command_id")
 
 

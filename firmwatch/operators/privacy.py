@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmwatch.operators.common import HOT_KEY_SALT, lookup_join, once_per
+from firmwatch.operators.common import lookup_join, once_per
 
 REQUEST_COLUMNS = ["request_id", "ts", "action", "email", "selected_mobo", "token"]
 
@@ -17,7 +17,7 @@ REQUEST_COLUMNS = ["request_id", "ts", "action", "email", "selected_mobo", "toke
 def _only_known(rows: DataFrame, column: str, known: DataFrame) -> DataFrame:
     """Null each value of ``column`` that ``known`` doesn't hold; a value that many rows share is spread over tasks."""
     values = known.where(F.col(known.columns[0]).isNotNull()).distinct().toDF("_known")
-    return lookup_join(rows, values, column, "_known", "left", HOT_KEY_SALT).withColumn(column, F.col("_known")).drop("_known")
+    return lookup_join(rows, values, column, "_known", "left").withColumn(column, F.col("_known")).drop("_known")
 
 
 def purge_requests(requests: DataFrame, subscribers: DataFrame) -> DataFrame:
@@ -30,4 +30,4 @@ def purge_requests(requests: DataFrame, subscribers: DataFrame) -> DataFrame:
 def purge_receipts(deliveries: DataFrame, subscribers: DataFrame) -> DataFrame:
     """The mail receipts of stored subscribers, unchanged."""
     known = subscribers.select(F.col("id").alias("_known")).distinct()
-    return lookup_join(deliveries, known, "user_id", "_known", "inner", HOT_KEY_SALT).select(*deliveries.columns)
+    return lookup_join(deliveries, known, "user_id", "_known", "inner").select(*deliveries.columns)

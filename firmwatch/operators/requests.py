@@ -17,7 +17,6 @@ from firmwatch.functions.dates import utc_date, utc_floor
 from firmwatch.functions.ordering import position_in_group
 from firmwatch.functions.text import present
 from firmwatch.operators.common import (
-    HOT_KEY_SALT,
     SENTINEL_ID,
     SUBSCRIBER_COLUMNS,
     lookup_join,
@@ -134,7 +133,7 @@ def apply_submissions(requests: DataFrame, subscribers_typed: DataFrame, models_
         F.col("_sverified") == F.lit(True), F.col("_last.selected_mobo")
     )
     staged = per_email.join(stored, "email", "left").withColumn("_chosen", chosen_mobo)
-    staged = lookup_join(staged, products, "_chosen", "model", "left", HOT_KEY_SALT)
+    staged = lookup_join(staged, products, "_chosen", "model", "left")
     created = F.col("_sid").isNull()
     switched = ~created & (F.col("_sverified") == F.lit(True))
     return staged.select(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmwatch.functions.text import present
-from firmwatch.operators.common import HOT_KEY_SALT, lookup_join
+from firmwatch.operators.common import lookup_join
 
 #: Longest run of characters in the index.
 RUN = 3
@@ -49,9 +49,10 @@ def search_terms(terms: DataFrame, index: DataFrame) -> DataFrame:
     parts = asked.select("term", low.alias("low"), F.explode(parts).alias("run"))
     sizes = index.groupBy("run").agg(F.count(F.lit(1)).alias("n"))
     # A run that no product has rules a term out, and so is its rarest.
-    counted = lookup_join(parts, sizes.withColumnRenamed("run", "_run"), "run", "_run", "left", HOT_KEY_SALT)
+    counted = lookup_join(parts, sizes.withColumnRenamed("run", "_run"), "run", "_run", "left")
     rarest = counted.groupBy("term", "low").agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "run")).alias("r"))
-    found = rarest.select("term", "low", F.col("r.run").alias("run")).join(index, "run")
+    # The planner takes the index for as small as the listing, of which it is many times the size, so it mustn't be broadcast.
+    found = rarest.select("term", "low", F.col("r.run").alias("run")).join(index.hint("merge"), "run")
     return found.where(F.contains("text", "low")).select("term", "id")
 
 

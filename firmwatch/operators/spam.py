@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from firmwatch.functions.clients import client_key
 from firmwatch.functions.dates import utc_floor
 from firmwatch.functions.text import present
-from firmwatch.operators.common import HOT_KEY_SALT, lookup_join
+from firmwatch.operators.common import lookup_join
 from firmwatch.operators.requests import EMAIL_PATTERN, requests_once
 from firmwatch.sources.store import durable
 
@@ -51,10 +51,10 @@ def submission_features(requests: DataFrame, models: DataFrame) -> DataFrame:
     names = models.select(F.col("model").alias("_name")).distinct().withColumn("_known", F.lit(True))
     # Requests without an address form one client.  One client may send a tenth of all requests.
     submits = once.where(F.col("action") == "submit").withColumn("_address", _address("client"))
-    subs = lookup_join(submits, volume, "_address", "_vc", "left", HOT_KEY_SALT).join(
+    subs = lookup_join(submits, volume, "_address", "_vc", "left").join(
         minute, F.col("client").eqNullSafe(F.col("_mc")) & (F.col("_minute") == F.col("_mm")), "left"
     )
-    subs = lookup_join(subs, names, "selected_mobo", "_name", "left", HOT_KEY_SALT)
+    subs = lookup_join(subs, names, "selected_mobo", "_name", "left")
     ip = F.col("ip")
     ip_kind = (
         F.when(ip.isNull(), F.lit("none"))
@@ -124,6 +124,6 @@ def score_submissions(requests: DataFrame, models: DataFrame) -> DataFrame:
     scored = score(feats, train(feats)).where(~F.col("label"))
     per_client = scored.groupBy(_address("client").alias("_pc")).agg(F.avg("score").alias("client_score"))
     scored = scored.withColumn("_address", _address("client"))
-    return lookup_join(scored, per_client, "_address", "_pc", "inner", HOT_KEY_SALT).select(
+    return lookup_join(scored, per_client, "_address", "_pc", "inner").select(
         "request_id", "client", "score", "client_score"
     )

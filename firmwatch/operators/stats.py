@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from firmwatch.functions.dates import day, to_date_value
 from firmwatch.functions.ordering import with_position
 from firmwatch.functions.text import present
-from firmwatch.operators.common import HOT_KEY_SALT, SENTINEL_ID, SENTINEL_MOBO, lookup_join, products_by_name
+from firmwatch.operators.common import SENTINEL_ID, SENTINEL_MOBO, lookup_join, products_by_name
 
 RECENT_DAYS = 7
 FACT_COLUMNS = ["mobo", "signupdate", "lastcontacted", "givendate", "socket", "maker", "helddate", "heldversion"]
@@ -33,7 +33,7 @@ def subscription_facts(subscribers_typed: DataFrame, models_typed: DataFrame) ->
     products = products_by_name(models_typed, ["socket", "maker", "helddate", "heldversion"])
     subs = subscribers_typed.where(F.col("mobo").isNotNull() & (F.col("mobo") != F.lit(SENTINEL_MOBO)))
     facts = subs.select("mobo", "signupdate", "lastcontacted", "givendate")
-    part_one = lookup_join(facts, products, "mobo", "model", "left", HOT_KEY_SALT).select(*FACT_COLUMNS)
+    part_one = lookup_join(facts, products, "mobo", "model", "left").select(*FACT_COLUMNS)
     # Distinct names are reduced map-side first, so a very popular product is one row before the shuffle.
     subscribed = subscribers_typed.where(F.col("mobo").isNotNull()).select(F.col("mobo").alias("model")).distinct()
     lonely = products.where(F.col("helddate").isNotNull()).join(subscribed, "model", "left_anti")

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from firmwatch.functions.dates import day, epoch_micros, on_utc_day, to_date_value, utc_midnight
 from firmwatch.functions.ordering import with_position
 from firmwatch.functions.text import uri_component
-from firmwatch.operators.common import HOT_KEY_SALT, SENTINEL_ID, SUBSCRIBER_COLUMNS, lookup_join, once_per, products_by_name
+from firmwatch.operators.common import SENTINEL_ID, SUBSCRIBER_COLUMNS, lookup_join, once_per, products_by_name
 
 DEFAULT_CAP = 160
 DEFAULT_TTL_HOURS = 50
@@ -53,11 +53,11 @@ def expired_unverified(subscribers_typed: DataFrame, as_of, ttl_hours: int = DEF
     return subscribers_typed.where(is_expired(as_of, ttl_hours)).select("id", "email", "signupdate")
 
 
-def with_products(subscribers_typed: DataFrame, models_typed: DataFrame, salt: int | None = HOT_KEY_SALT) -> DataFrame:
+def with_products(subscribers_typed: DataFrame, models_typed: DataFrame, salt: int | None = None) -> DataFrame:
     """Subscribers left-joined to their product (prefixed ``p_``).
 
-    The catalog side has one row per name.  The subscribers of one very popular
-    product are spread over ``salt`` tasks (see ``lookup_join``).
+    The catalog side has one row per name; see ``lookup_join`` for the subscribers
+    of one very popular product, and for ``salt``.
     """
     products = products_by_name(models_typed, ["heldversion", "helddate", "socket", "maker", "biospage"]).select(
         F.col("model").alias("_pmodel"),
@@ -83,7 +83,7 @@ def status_column(as_of, ttl_hours: int = DEFAULT_TTL_HOURS) -> Column:
 
 
 def classify_subscribers_full(
-    subscribers_typed: DataFrame, models_typed: DataFrame, as_of, ttl_hours: int = DEFAULT_TTL_HOURS, salt: int | None = HOT_KEY_SALT
+    subscribers_typed: DataFrame, models_typed: DataFrame, as_of, ttl_hours: int = DEFAULT_TTL_HOURS, salt: int | None = None
 ) -> DataFrame:
     """Every subscriber column plus status and the product's fields."""
     return with_products(subscribers_typed, models_typed, salt).withColumn("status", status_column(as_of, ttl_hours))
@@ -107,7 +107,7 @@ def due_alerts(
     classified = classify_subscribers_full(subscribers_typed, models_typed, as_of, ttl_hours)
     due = classified.where(F.col("status") == "due").select("id", "mobo", "product_id", "p_heldversion", "p_helddate")
     seen = changes.select(F.col("id").alias("_product"), "observed_at")
-    return lookup_join(due, seen, "product_id", "_product", "left", HOT_KEY_SALT).select(
+    return lookup_join(due, seen, "product_id", "_product", "left").select(
         "id", "mobo", F.col("p_heldversion").alias("version"), F.col("p_helddate").alias("release_date"), "observed_at"
     )
 
@@ -116,7 +116,7 @@ def orphan_subscribers(subscribers: DataFrame, models: DataFrame) -> DataFrame:
     """Non-sentinel subscribers whose product name is not in the catalog.  Columns: id, mobo, error."""
     names = models.select("model").distinct()
     subs = subscribers.where(F.col("id") != F.lit(SENTINEL_ID)).select("id", "mobo")
-    return lookup_join(subs, names, "mobo", "model", "left", HOT_KEY_SALT).where(F.col("model").isNull()).select("id", "mobo", F.lit(ORPHAN_ERROR).alias("error"))
+    return lookup_join(subs, names, "mobo", "model", "left").where(F.col("model").isNull()).select("id", "mobo", F.lit(ORPHAN_ERROR).alias("error"))
 
 
 def update_receipts(deliveries: DataFrame, on_day: date | str) -> DataFrame:

@@ -20,7 +20,7 @@ from firmwatch.functions.dates import format_ymd, on_utc_day, parse_ymd, to_date
 from firmwatch.functions.text import present
 from firmwatch.jobs import Calendar
 from firmwatch.operators.admin import MODEL_COMMANDS, SUBSCRIBER_COMMANDS, command_matches, next_models
-from firmwatch.operators.common import HOT_KEY_SALT, SENTINEL_ID, SUBSCRIBER_COLUMNS, lookup_join, once_per, typed_subscribers
+from firmwatch.operators.common import SENTINEL_ID, SUBSCRIBER_COLUMNS, lookup_join, once_per, typed_subscribers
 from firmwatch.operators.requests import requests_once, verdict_column
 from firmwatch.operators.state_machine import Event, apply_event
 from firmwatch.operators.subscribers import build_confirmation_outbox
@@ -68,7 +68,7 @@ def _chosen_products(submits: DataFrame, models: DataFrame, commands: DataFrame)
     # A name has few ids.
     rows = models.select("id", "model", "heldversion", "helddate").join(targets, "id", "left")
     named = rows.groupBy("model").agg(F.array_sort(F.collect_list(F.struct("id", "heldversion", "helddate", "gone", "reset"))).alias("ids"))
-    joined = lookup_join(submits, named, "selected_mobo", "model", "left", HOT_KEY_SALT)
+    joined = lookup_join(submits, named, "selected_mobo", "model", "left")
     product = F.get(F.filter("ids", lambda p: p["gone"].isNull() | (p["gone"] >= F.col("ts"))), F.lit(0))
     is_reset = F.coalesce(product["reset"] < F.col("ts"), F.lit(False))
     return joined.withColumns({
@@ -123,7 +123,7 @@ def apply_day(t: Tables, on_day) -> Requested:
     to_email = (F.col("kind") == 1) & F.col("token").contains("@")
     by_token = confirms.unionByName(orders)
     owners = subscribers.select(F.col("id").alias("_id"), F.col("route").alias("_owner"))
-    by_id = lookup_join(by_token.where(~to_email), owners, "token", "_id", "inner", HOT_KEY_SALT).withColumnRenamed("_owner", "route").drop("_id")
+    by_id = lookup_join(by_token.where(~to_email), owners, "token", "_id", "inner").withColumnRenamed("_owner", "route").drop("_id")
     named = by_token.where(to_email).withColumn("route", _route(F.col("token")))
     events = by_email.unionByName(by_id, allowMissingColumns=True).unionByName(named, allowMissingColumns=True)
     events = events.withColumn("day", format_ymd(utc_date("ts")))

@@ -28,7 +28,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from firmwatch.functions.dates import utc_midnight
 from firmwatch.functions.text import present
-from firmwatch.operators.common import HOT_KEY_SALT, SENTINEL_ID, SUBSCRIBER_COLUMNS, lookup_join, products_by_name
+from firmwatch.operators.common import SENTINEL_ID, SUBSCRIBER_COLUMNS, lookup_join, products_by_name
 from firmwatch.operators.lifecycle import minted_id
 from firmwatch.operators.requests import verdict_column
 from firmwatch.operators.state_machine import Event, apply_event
@@ -169,8 +169,8 @@ def current_subscribers(
     changed = current_result(spark, f"{base_dir}/changes", CHANGES, ["email"])
     rows = changed.select("email", F.inline(F.from_json("held", _HELD)))
     products = products_by_name(models_typed, ["heldversion", "helddate"]).select("model", "heldversion", "helddate")
-    rows = lookup_join(rows, products.select("model", "heldversion"), "mobo", "model", "left", HOT_KEY_SALT).drop("model")
-    rows = lookup_join(rows, products.select("model", "helddate"), "givendate", "model", "left", HOT_KEY_SALT).drop("model")
+    rows = lookup_join(rows, products.select("model", "heldversion"), "mobo", "model", "left").drop("model")
+    rows = lookup_join(rows, products.select("model", "helddate"), "givendate", "model", "left").drop("model")
     new = rows.join(initial.select("id"), "id", "left_anti").select(
         "id", "email", "mobo", F.col("heldversion").alias("givenversion"), F.col("helddate").alias("givendate"),
         F.lit(None).cast("date").alias("lastcontacted"), "verified",

@@ -228,3 +228,35 @@ def test_salted_lookup_equals_plain_join_with_a_hot_key(spark):
     plain = sorted(map(tuple, lookup_join(facts, dim, "key", "dkey").select("fid", "key", "value").collect()))
     salted = sorted(map(tuple, lookup_join(facts, dim, "key", "dkey", salt=16).select("fid", "key", "value").collect()))
     assert plain == salted and len(plain) == 401
+
+
+def test_a_hot_key_is_split_beside_an_aggregate_that_is_not_repeated(spark):
+    from firmwatch.operators.common import lookup_join
+
+    settings = {
+        "spark.sql.adaptive.enabled": "true", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        number = F.col("id").cast("string")
+        facts = spark.range(0, 200_000, 1, 8).select("id", F.when(F.col("id") % 3 > 0, "0").otherwise(number).alias("key"))
+        dim = spark.range(50_000).groupBy(number.alias("name")).agg(F.min("id").alias("value"))
+        joined = lookup_join(facts, dim, "key", "name").select("id", "value")
+        assert len(joined.collect()) == 200_000
+        plan = joined._jdf.queryExecution().toString()
+        assert "skew=true" in plan and "Generate" not in plan
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_the_search_index_is_never_broadcast(spark):
+    from firmwatch.operators.search import build_index, search_terms
+
+    listing = spark.createDataFrame([("m1", "AX10 Pro", "AMD", "AM5"), ("m2", "BX20", "Intel", "1700")], "id string, model string, maker string, socket string")
+    found = search_terms(spark.createDataFrame([("pro",), ("x2",)], "term string"), build_index(listing))
+    assert sorted(map(tuple, found.collect())) == [("pro", "m1"), ("x2", "m2")]
+    assert "rightHint=(strategy=merge)" in found._jdf.queryExecution().optimizedPlan().toString()
