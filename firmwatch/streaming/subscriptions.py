@@ -3,7 +3,8 @@
 Per email a subscriber goes from absent to unverified (submit), to verified
 (confirm) and back to absent (unsubscribe, or no confirmation in time).  Spark
 keeps each email's subscribers as keyed state, together with the requests that a
-late one could still precede.  Every micro-batch applies these requests to the
+late one could still precede.  Calling Python for a key takes much longer than
+applying a request, so the emails are dealt into buckets that share a key.  Every micro-batch applies these requests to the
 settled subscribers in ``(ts, request_id)`` order, expiry included, and writes an
 email's subscribers when they differ from what was written before.  Once the
 watermark has passed a request it is settled for good.  The result therefore
@@ -41,10 +42,12 @@ CHANGES = T.StructType([T.StructField("email", T.StringType()), T.StructField("h
 _HELD = "array<struct<id:string,mobo:string,givendate:string,verified:boolean,signupdate:bigint>>"
 _EVENT = ("at", "request_id", "action", "email", "selected_mobo", "token")
 _HOUR = 3_600_000_000
+#: Keys of the state.  Ten million emails make some thousands a bucket, which are a megabyte or so.
+BUCKETS = 2048
 
 
 def _route(email: Column) -> Column:
-    """The state's key.  An id minted for an email ends in it, so a confirmation finds the email's state by its token."""
+    """The email's place in the state.  An id minted for an email ends in it, so a confirmation finds it by its token."""
     return F.substring(F.sha2(email, 256), 1, 8)
 
 
@@ -77,49 +80,66 @@ def _by_email(held: list[dict], emails: set[str]) -> dict[str, str]:
 
 
 def _fold(ttl: int):
-    """The state function: settled subscribers and waiting requests of one key."""
+    """The state function: settled subscribers and waiting requests of each email in a bucket."""
 
     def view(held: list[dict], waiting: list[list]) -> list[dict]:
         for request in waiting:
             held = apply_request(held, request, ttl)
         return held
 
-    def fold(_key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = json.loads(state.get[0]) if state.exists else None
-        arrived: dict[int, list] = {}
-        for batch in () if state.hasTimedOut else batches:
-            if known is None:
-                known = {"held": json.loads(batch["stored"].iloc[0] or "[]"), "waiting": []}
-                known["remember"] = bool(known["held"])
-            # Logged copies share their request_id.
-            arrived |= {r[1]: r for r in batch[list(_EVENT)].astype(object).where(batch[list(_EVENT)].notna(), None).values.tolist()}
+    def advance(known: dict, arrived: dict[int, list], passed: int) -> tuple[dict | None, list[tuple[str, str]]]:
+        """One email's state after requests or time have come in, and its subscribers if they changed.
+
+        ``due`` is the millisecond at which time alone will change the state.
+        """
         held, waiting = known["held"], known["waiting"]
         emails = {s["email"] for s in held} | {r[3] for r in waiting if r[3]} | {r[3] for r in arrived.values() if r[3]}
         before = _by_email(view(held, waiting), emails)
 
         requests = sorted((arrived | {r[1]: r for r in waiting}).values(), key=lambda r: (r[0], r[1]))
-        passed = state.getCurrentWatermarkMs() * 1000
         settled = [r for r in requests if r[0] < passed]
         waiting = requests[len(settled) :]
         held = _unexpired(view(held, settled), passed, ttl)
         now = view(held, waiting)
+        changed = [(email, own) for email, own in _by_email(now, emails).items() if own != before[email]]
+        if not (waiting or now or known["remember"]):
+            return None, changed
+        moments = [m for m in [*(_end(s, ttl) for s in now), *(r[0] for r in waiting[-1:])] if m is not None and m >= passed]
+        due = min(moments) // 1000 + 1 if moments else None
+        return {"held": held, "waiting": waiting, "remember": known["remember"], "due": due}, changed
 
-        if waiting or now or known["remember"]:
-            state.update((json.dumps({"held": held, "waiting": waiting, "remember": known["remember"]}),))
-            moments = [m for m in [*(_end(s, ttl) for s in now), *(r[0] for r in waiting[-1:])] if m is not None and m >= passed]
-            if moments:
-                state.setTimeoutTimestamp(min(moments) // 1000 + 1)
+    def fold(_key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        bucket = json.loads(state.get[0]) if state.exists else {}
+        watermark = state.getCurrentWatermarkMs()
+        arrived: dict[str, dict[int, list]] = {route: {} for route, known in bucket.items() if known["due"] is not None and known["due"] <= watermark}
+        for batch in () if state.hasTimedOut else batches:
+            rows = batch[["route", "stored", *_EVENT]].astype(object)
+            for route, stored, *request in rows.where(rows.notna(), None).values.tolist():
+                if route not in bucket:
+                    held = json.loads(stored or "[]")
+                    bucket[route] = {"held": held, "waiting": [], "remember": bool(held)}
+                # Logged copies share their request_id.
+                arrived.setdefault(route, {})[request[1]] = request
+        changes = []
+        for route, requests in arrived.items():
+            known, changed = advance(bucket.pop(route), requests, watermark * 1000)
+            changes += changed
+            if known:
+                bucket[route] = known
+        if bucket:
+            state.update((json.dumps(bucket),))
+            if moments := [known["due"] for known in bucket.values() if known["due"] is not None]:
+                state.setTimeoutTimestamp(min(moments))
         else:
             state.remove()
-        changed = [(email, held) for email, held in _by_email(now, emails).items() if held != before[email]]
-        if changed:
-            yield pd.DataFrame(changed, columns=CHANGES.names)
+        if changes:
+            yield pd.DataFrame(changes, columns=CHANGES.names)
 
     return fold
 
 
 def _requests(request_stream: DataFrame, stored: DataFrame, lateness: str) -> DataFrame:
-    """Requests that can change a subscriber, each with its state's key and the subscribers stored under it."""
+    """Requests that can change a subscriber, each with its email's place in the state and the subscribers stored there."""
     submits = (F.col("action") == "submit") & (verdict_column() == "ok")
     leaving = (F.col("action") == "unsubscribe") & present("email")
     confirms = (F.col("action") == "confirm") & present("token")
@@ -136,7 +156,7 @@ def _requests(request_stream: DataFrame, stored: DataFrame, lateness: str) -> Da
         F.to_json(F.collect_list(fields), {"ignoreNullFields": "false"}).alias("stored")
     )
     return events.join(held, "route", "left").select(
-        "route", "ts", F.unix_micros("ts").alias("at"), "request_id", "action",
+        F.pmod(F.xxhash64("route"), F.lit(BUCKETS)).alias("bucket"), "route", "ts", F.unix_micros("ts").alias("at"), "request_id", "action",
         F.when(~is_confirm, F.col("email")).alias("email"), "selected_mobo",
         F.when(is_confirm, F.col("token")).when(submits, minted_id(F.col("email"), F.col("ts"))).alias("token"), "stored",
     )
@@ -153,7 +173,7 @@ def start_subscription_stream(
 ) -> StreamingQuery:
     """Start the stream from the stored subscribers; read its result with ``current_subscribers``."""
     stored = initial_subscribers.where(F.col("email").isNotNull()).select("id", "email", "verified", "signupdate")
-    changes = _requests(request_stream, stored, lateness).groupBy("route").applyInPandasWithState(
+    changes = _requests(request_stream, stored, lateness).groupBy("bucket").applyInPandasWithState(
         _fold(ttl_hours * _HOUR), CHANGES, "known string", "update", GroupStateTimeout.EventTimeTimeout
     )
     return start_update_stream(changes, f"{base_dir}/changes", f"{base_dir}/checkpoint", available_now)

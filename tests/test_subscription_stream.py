@@ -109,6 +109,12 @@ def test_stream_equals_sequential_replay(spark, scratch_dir, seed, parts, restar
     assert any(k not in {r[0] for r in STORED} for k in expected)
 
 
+def test_emails_that_share_a_state_key_stay_apart(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr("firmwatch.streaming.subscriptions.BUCKETS", 2)
+    requests = made_up_requests(3)
+    assert streamed(spark, scratch_dir, [requests[:250], requests[250:]]) == replay(requests, datetime(2027, 1, 5, tzinfo=UTC))
+
+
 def signup(i: int, day: int, email: str = "new@x.example") -> tuple:
     return (i, START + timedelta(days=day - 1, hours=9), None, "submit", email, "P0", None, None)
 
