@@ -260,3 +260,18 @@ def test_the_search_index_is_never_broadcast(spark):
     found = search_terms(spark.createDataFrame([("pro",), ("x2",)], "term string"), build_index(listing))
     assert sorted(map(tuple, found.collect())) == [("pro", "m1"), ("x2", "m2")]
     assert "rightHint=(strategy=merge)" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_facts_without_a_key_are_spread_over_tasks(spark):
+    from firmwatch.operators.common import lookup_join
+
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled", None)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        facts = spark.range(1000).select("id", F.lit(None).cast("string").alias("key"))
+        dim = spark.createDataFrame([("a", 1)], "name string, value int")
+        joined = lookup_join(facts, dim, "key", "name").withColumn("task", F.spark_partition_id())
+        per_task = [r["count"] for r in joined.groupBy("task").count().collect()]
+        assert sum(per_task) == 1000 and max(per_task) < 300
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled") if before is None else spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
