@@ -161,7 +161,9 @@ def plan_notifications(
     """
     subs = classified.where(F.col("id") != F.lit(SENTINEL_ID))
     if deliveries is not None:
-        subs = subs.join(update_receipts(deliveries, on_day).withColumnRenamed("user_id", "id"), "id", "left")
+        # Few receipts are of one day: they are looked up in a hash table, so that the subscribers needn't be sorted.
+        receipts = update_receipts(deliveries, on_day).withColumnRenamed("user_id", "id").hint("shuffle_hash")
+        subs = subs.join(receipts, "id", "left")
         failed = (
             (F.col("status") == "due")
             & (F.coalesce(F.col("_any_failed"), F.lit(0)) == 1)

@@ -275,3 +275,13 @@ def test_facts_without_a_key_are_spread_over_tasks(spark):
         assert sum(per_task) == 1000 and max(per_task) < 300
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled") if before is None else spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+
+
+def test_planning_alerts_sorts_subscribers_only_for_their_positions(spark, sf0001, monkeypatch):
+    from firmwatch.functions import ordering
+    from firmwatch.jobs.subscribers import plan_notifications
+
+    plans, durable = [], ordering.durable
+    monkeypatch.setattr(ordering, "durable", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or durable(df))
+    assert plan_notifications(spark, sf0001).count() > 0
+    assert plans[0].count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plans[0]
