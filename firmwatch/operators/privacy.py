@@ -15,9 +15,10 @@ REQUEST_COLUMNS = ["request_id", "ts", "action", "email", "selected_mobo", "toke
 
 
 def _only_known(rows: DataFrame, column: str, known: DataFrame) -> DataFrame:
-    """Null each value of ``column`` that ``known`` doesn't hold; a value that many rows share is spread over tasks."""
+    """Null each value of ``column`` that ``known`` doesn't hold; rows without a value aren't moved."""
     values = known.where(F.col(known.columns[0]).isNotNull()).distinct().toDF("_known")
-    return lookup_join(rows, values, column, "_known", "left").withColumn(column, F.col("_known")).drop("_known")
+    named = lookup_join(rows.where(F.col(column).isNotNull()), values, column, "_known", "left")
+    return named.withColumn(column, F.col("_known")).drop("_known").unionByName(rows.where(F.col(column).isNull()))
 
 
 def purge_requests(requests: DataFrame, subscribers: DataFrame) -> DataFrame:

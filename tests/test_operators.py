@@ -285,3 +285,12 @@ def test_planning_alerts_sorts_subscribers_only_for_their_positions(spark, sf000
     monkeypatch.setattr(ordering, "durable", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or durable(df))
     assert plan_notifications(spark, sf0001).count() > 0
     assert plans[0].count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plans[0]
+
+
+def test_purging_never_broadcasts_the_subscribers(spark, sf0001):
+    from firmwatch.operators.privacy import purge_requests
+    from firmwatch.sources.tables import Tables
+
+    t = Tables(spark, sf0001)
+    plan = purge_requests(t.requests, t.subscribers)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "BroadcastHashJoin" not in plan
