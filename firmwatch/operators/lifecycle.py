@@ -36,10 +36,10 @@ from pyspark.sql import functions as F
 from firmwatch.functions.dates import utc_date
 from firmwatch.functions.ordering import position_in_group
 from firmwatch.functions.text import present
-from firmwatch.operators.common import SENTINEL_ID, SUBSCRIBER_COLUMNS, products_by_name, smallest_per
+from firmwatch.operators.common import SENTINEL_ID, SUBSCRIBER_COLUMNS, lookup_join, products_by_name, smallest_per
 from firmwatch.operators.requests import INVALID_TOKEN, requests_once, verdict_column
 from firmwatch.operators.subscribers import build_confirmation_outbox
-from firmwatch.sources.store import durable
+from firmwatch.sources.store import saved
 
 _KEY = ["ts", "request_id"]
 
@@ -61,9 +61,10 @@ def minted_id(email: Column, created: Column) -> Column:
 
 
 def apply_request_batch(requests: DataFrame, subscribers_typed: DataFrame, models_typed: DataFrame) -> BatchResult:
-    once = requests_once(requests, ["ts", "action", "email", "selected_mobo", "honeypot", "token"]).withColumn(
+    # Every branch below reads the requests, so the copies are removed once.
+    once = saved(requests_once(requests, ["ts", "action", "email", "selected_mobo", "honeypot", "token"]).withColumn(
         "verdict", F.when(F.col("action") == "submit", verdict_column())
-    )
+    ).drop("honeypot"))
     submits = once.where(F.col("verdict") == "ok").select(*_KEY, "email", "selected_mobo", F.lit(0).alias("_u"))
     # The sentinel cannot be deleted, so an unsubscribe for its email alone changes nothing.  At most one row.
     sentinel = subscribers_typed.where(F.col("email").isNotNull()).join(
@@ -80,10 +81,15 @@ def apply_request_batch(requests: DataFrame, subscribers_typed: DataFrame, model
     )
     events = submits.unionByName(unsubs)
     slices = [F.floor(F.unix_micros("ts") / F.lit(3_600_000_000)), F.floor(F.unix_micros("ts") / F.lit(1000))]
-    counted = position_in_group(events, ["email"], [F.col("ts"), F.col("request_id")], slices, "_unsubs", F.col("_u"))
+    # Most emails never unsubscribe: all their events are in segment 0 and needn't be counted.
+    leavers = unsubs.select(F.col("email").alias("_leaver")).distinct()
+    events = saved(lookup_join(events, leavers, "email", "_leaver", "left"))
+    leaving = events.where(F.col("_leaver").isNotNull()).drop("_leaver")
+    counted = position_in_group(leaving, ["email"], [F.col("ts"), F.col("request_id")], slices, "_unsubs", F.col("_u"))
+    staying = events.where(F.col("_leaver").isNull()).drop("_leaver").withColumn("_unsubs", F.lit(0).cast("long"))
     # An unsubscribe ends its own segment, so it belongs to the segment before its own count.
     # The numbered events feed several branches below, so they are materialised once.
-    events = durable(counted.withColumn("seg", F.col("_unsubs") - F.col("_u")))
+    events = saved(counted.unionByName(staying).withColumn("seg", F.col("_unsubs") - F.col("_u")))
 
     confirms = once.where(F.col("action") == "confirm").select(*_KEY, "token")
     people = subscribers_typed.where(F.col("email").isNotNull() & (F.col("id") != F.lit(SENTINEL_ID)))
@@ -100,7 +106,7 @@ def apply_request_batch(requests: DataFrame, subscribers_typed: DataFrame, model
     segs = per_seg.join(confirmed.select("email", F.lit(0).alias("seg")), ["email", "seg"], "full").join(stored, "email", "left")
     starts_present = (F.col("seg") == 0) & F.col("_sid").isNotNull()
     created = F.when(~starts_present, F.col("_first_submit"))
-    segs = segs.select(
+    segs = saved(segs.select(
         "email",
         "seg",
         "_end",
@@ -110,7 +116,7 @@ def apply_request_batch(requests: DataFrame, subscribers_typed: DataFrame, model
             F.when(created.isNotNull(), minted_id(F.col("email"), created["ts"]))
         ).alias("sub_id"),
         F.when(starts_present, F.coalesce(F.col("_sverified"), F.lit(False))).otherwise(F.lit(False)).alias("_verified0"),
-    )
+    ))
 
     lifetimes = segs.where(F.col("sub_id").isNotNull()).select(
         F.col("sub_id").alias("token"), "email", "seg", "_created", "_end", "_stored"
@@ -121,17 +127,17 @@ def apply_request_batch(requests: DataFrame, subscribers_typed: DataFrame, model
         & (F.col("_stored") | (_at() > F.col("_created")))
         & (F.col("_end").isNull() | (_at() < F.col("_end")))
     )
-    confirm_out = matched.select(
+    confirm_out = saved(matched.select(
         "request_id", F.lit("confirm").alias("action"), F.col("email"), "token",
         F.when(alive, F.lit("verified")).otherwise(F.lit(INVALID_TOKEN)).alias("outcome"),
         F.when(alive, F.col("token")).alias("subscriber_id"),
         F.when(alive, F.col("seg")).alias("_seg"),
         F.when(alive, _at()).alias("_at"),
-    )
+    ))
     verified_at = confirm_out.where(F.col("_at").isNotNull()).groupBy(F.col("email"), F.col("_seg").alias("seg")).agg(
         F.min("_at").alias("_verified_at")
     )
-    segs = durable(segs.join(verified_at, ["email", "seg"], "left"))
+    segs = saved(segs.join(verified_at, ["email", "seg"], "left"))
 
     timed = events.join(segs, ["email", "seg"])
     now = _at()

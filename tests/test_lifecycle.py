@@ -143,3 +143,17 @@ def test_sentinel_does_not_shield_others_with_its_email(spark):
     result = apply_request_batch(spark.createDataFrame(rows, REQUESTS), subs, typed_models(spark.createDataFrame([], MODELS_RAW)))
     assert {r.request_id: r.outcome for r in result.outcomes.collect()} == {1: "deleted", 2: "verified", 3: "not_found"}
     assert {r.id: r.verified for r in result.subscribers.collect()} == {"dummy": False, "user_b": True, "user_c": False}
+
+
+def test_outcomes_are_read_from_saved_steps(spark):
+    # Made-up requests of one client.
+    at = datetime(2026, 12, 1, 10, 0)
+    requests = spark.createDataFrame(
+        [(1, at, None, "submit", "a@example.com", "M1", None, None), (2, at, None, "submit", "b@example.com", "M1", None, None),
+         (3, at, None, "unsubscribe", "b@example.com", None, None, None)], REQUESTS,
+    )
+    nobody, nothing = spark.createDataFrame([], SUBSCRIBERS_RAW), spark.createDataFrame([], MODELS_RAW)
+    outcomes = apply_request_batch(requests, typed_subscribers(nobody), typed_models(nothing)).outcomes
+    assert {r.request_id: r.outcome for r in outcomes.collect()} == {1: "created", 2: "created", 3: "deleted"}
+    files = outcomes.inputFiles()
+    assert files and all("/stored-" in f for f in files)
