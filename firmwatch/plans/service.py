@@ -27,7 +27,7 @@ from firmwatch.operators.subscribers import build_confirmation_outbox
 from firmwatch.plans.daily import run_daily
 from firmwatch.plans.discovery import run_discovery
 from firmwatch.plans.week import run_once
-from firmwatch.sources.store import publish, read_version, version_path
+from firmwatch.sources.store import publish, read_version, saved, version_path
 from firmwatch.sources.tables import SUBSCRIBERS_RAW, Tables
 
 #: Ids created here sort after all stored ones, first created first, and name the request that created them.
@@ -126,7 +126,8 @@ def apply_day(t: Tables, on_day) -> Requested:
     by_id = lookup_join(by_token.where(~to_email), owners, "token", "_id", "inner").withColumnRenamed("_owner", "route").drop("_id")
     named = by_token.where(to_email).withColumn("route", _route(F.col("token")))
     events = by_email.unionByName(by_id, allowMissingColumns=True).unionByName(named, allowMissingColumns=True)
-    events = events.withColumn("day", format_ymd(utc_date("ts")))
+    # Three branches below read the events; without the copy each would plan and run all the steps above again.
+    events = saved(events.withColumn("day", format_ymd(utc_date("ts"))))
 
     touched = events.select("route").distinct()
     concerned = subscribers.join(touched, "route", "left_semi")

@@ -10,7 +10,7 @@ from datetime import date, datetime, timedelta, timezone
 from firmwatch.functions.dates import parse_ymd
 from firmwatch.jobs import SAMPLE_CALENDAR
 from firmwatch.operators.common import typed_models
-from firmwatch.plans.service import run_service, service_outcome
+from firmwatch.plans.service import apply_day, run_service, service_outcome
 from firmwatch.plans.week import daily_calendars
 from firmwatch.sources.store import read_version
 from firmwatch.sources.tables import ADMIN_COMMANDS, Tables
@@ -140,3 +140,9 @@ def test_service_days_equal_replay(spark, sf0001, scratch_dir):
     assert any(row[1] for row in want) and any(row[2] for row in want)
     mails = read_version(spark, scratch_dir, "confirmations", "requests-2026-12-27.1")
     assert mails.count() == mails.select("recipient").distinct().count()
+
+
+def test_request_log_is_read_before_the_days_subscribers_are_written(spark, sf0001):
+    after = apply_day(Tables(spark, sf0001), date(2026, 12, 27)).subscribers
+    assert after.count() > 0
+    assert not [path for path in after.inputFiles() if "requests.parquet" in path]
