@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -82,30 +83,38 @@ def common_words(counts: DataFrame, most: int) -> dict[bytes, int]:
     return {bytes(w): int(n) for w, n in zip(rows["word"], rows["n"], strict=True)}
 
 
-class WordClasses(dict):
-    """The class of each word: a few common words have their own, the others share one by their last bytes."""
+class _Endings(dict):
+    """The class that words with the same last two bytes share."""
 
-    def __init__(self, own: list[bytes], endings: int):
-        super().__init__({w: i for i, w in enumerate(own)})
-        self.own, self.endings = own, endings
+    def __init__(self, first: int, count: int):
+        super().__init__()
+        self.first, self.count = first, count
 
-    def __missing__(self, word: bytes) -> int:
-        found = len(self.own) + xxhash.xxh32_intdigest(word[-2:]) % self.endings
-        if len(self) < _HELD_WORDS:
-            self[word] = found
+    def __missing__(self, ending: bytes) -> int:
+        found = self[ending] = self.first + xxhash.xxh32_intdigest(ending) % self.count
         return found
 
     def __reduce__(self):
-        return WordClasses, (self.own, self.endings)
+        return _Endings, (self.first, self.count)
+
+
+class WordClasses:
+    """The class of each word: a few common words have their own, the others share one by their last bytes."""
+
+    def __init__(self, own: list[bytes], endings: int):
+        self.own, self.endings = {w: i for i, w in enumerate(own)}, _Endings(len(own), endings)
+        self.size = len(own) + endings
+
+    def of(self, words: list[bytes]) -> list[int]:
+        own, endings = self.own, self.endings
+        return [own[w] if w in own else endings[w[-2:]] for w in words]
 
 
 @dataclass
 class CorpusModel:
     """What every task needs to score texts."""
 
-    tokens: int
-    distinct: int
-    common: dict[bytes, int]
+    common: dict[bytes, float]  # log10 of the smoothed count
     classes: WordClasses
     class_mass: np.ndarray
     model: LogBilinearModel
@@ -113,12 +122,12 @@ class CorpusModel:
 
 def _class_mass(counts: DataFrame, classes: WordClasses) -> np.ndarray:
     """Smoothed number of training tokens in each class, one unseen word included."""
-    size = len(classes.own) + classes.endings
+    size = classes.size
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mass = np.zeros(size)
         for batch in batches:
-            at = np.fromiter(map(classes.__getitem__, batch.column(0).to_pylist()), dtype=np.int64, count=batch.num_rows)
+            at = np.array(classes.of(batch.column(0).to_pylist()), dtype=np.int64)
             mass += np.bincount(at, batch.column(1).to_numpy() + SMOOTHING, size)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(size)), pa.array(mass)], ["class", "mass"])
 
@@ -143,7 +152,7 @@ def _train(training: DataFrame, classes: WordClasses, mass: np.ndarray, width: i
             begun, known, noise = shared.value
             trainer = NoiseContrastiveTrainer(begun.from_flat(begun.flat()), noise)
             for texts in _texts(batches):
-                trainer.learn([list(map(known.__getitem__, text_words(t))) for t in texts])
+                trainer.learn([known.of(text_words(t)) for t in texts])
             if trainer.seen:
                 values = trainer.model.flat().astype(np.float64) * trainer.seen
                 columns = [pa.array(np.arange(len(values))), pa.array(values), pa.array(np.full(len(values), trainer.seen))]
@@ -167,7 +176,7 @@ def _rare_words(docs: DataFrame, counts: DataFrame, common) -> DataFrame:
                 keys, words, sizes = [], [], []
                 texts = utf8(pa.StructArray.from_arrays(part.columns, names=part.schema.names))
                 for key, text in zip(part.column(0).to_pylist(), texts, strict=True):
-                    rare = Counter(w for w in text_words(text) if w not in known)
+                    rare = Counter(filterfalse(known.__contains__, text_words(text)))
                     keys += [key] * len(rare)
                     words += rare.keys()
                     sizes += rare.values()
@@ -201,18 +210,20 @@ def score_texts(
     classes = WordClasses([END, *[w for w in list(common)[: own_classes] if w != END]][:own_classes], endings)
     mass = _class_mass(counts, classes)
     model = _train(training, classes, mass, width, reach, rounds)
-    shared = docs.sparkSession.sparkContext.broadcast(CorpusModel(totals[0], totals[1], common, classes, mass, model))
+    weights = np.log10(np.fromiter(common.values(), dtype=np.float64, count=len(common)) + SMOOTHING)
+    logs = dict(zip(common, weights.tolist(), strict=True))
+    shared = docs.sparkSession.sparkContext.broadcast(CorpusModel(logs, classes, mass, model))
 
     def worker():
         known: CorpusModel = shared.value
-        weight = {w: float(np.log10(n + SMOOTHING)) for w, n in known.common.items()}
         log_mass = np.log10(known.class_mass)
 
         def score(rows: pa.StructArray) -> list[list]:
             words = [text_words(t) for t in utf8(rows)]
-            found = [[weight[w] for w in text if w in weight] for text in words]
-            classed = [list(map(known.classes.__getitem__, text)) for text in words]
-            flat = np.fromiter((c for text in classed for c in text), dtype=np.int64)
+            # No weight is zero, since a known word occurs at least once.
+            found = [list(filter(None, map(known.common.get, text))) for text in words]
+            classed = [known.classes.of(text) for text in words]
+            flat = np.fromiter(chain.from_iterable(classed), dtype=np.int64)
             gain = known.model.log_chances(classed).astype(np.float64) / np.log(10) - log_mass[flat]
             sizes = [len(text) for text in words]
             starts = np.cumsum([0, *sizes[:-1]])

@@ -9,11 +9,12 @@ with batched matrix products.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 
-#: Positions scored or trained at once.
-AT_ONCE = 4096
+#: Positions scored at once; their scores for all classes fit a core's cache.
+AT_ONCE = 1024
 
 
 @dataclass
@@ -55,24 +56,31 @@ class LogBilinearModel:
         starts = np.cumsum(sizes + reach) - sizes
         classes = np.full(int((sizes + reach).sum()), pad, dtype=np.int64)
         at = np.arange(int(sizes.sum())) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
-        classes[at] = np.fromiter((c for t in texts for c in t), dtype=np.int64, count=len(at))
+        classes[at] = np.fromiter(chain.from_iterable(texts), dtype=np.int64, count=len(at))
         return classes, at
 
-    def predicted(self, classes: np.ndarray, at: np.ndarray) -> np.ndarray:
-        return sum(self.context[classes[at - i - 1]] * w for i, w in enumerate(self.distance))
-
     def log_chances(self, texts: list[list[int]]) -> np.ndarray:
-        """Natural log of the normalised chance of every class given those before it, texts in a row."""
+        """Natural log of the normalised chance of every class given those before it, texts in a row.
+
+        Positions stand in columns, so that numpy works along them.
+        """
         classes, at = self.padded(texts)
         out = np.empty(len(at), dtype=np.float32)
+        weighted = [self.context * w for w in self.distance]
+        ones, room = np.ones(len(self.target), dtype=np.float32), np.empty(len(self.target) * AT_ONCE, dtype=np.float32)
         for start in range(0, len(at), AT_ONCE):
             now = at[start : start + AT_ONCE]
-            scores = self.predicted(classes, now) @ self.target.T + self.bias
-            wanted = scores[np.arange(len(now)), classes[now]]
-            top = scores.max(axis=1)
-            scores -= top[:, None]
+            predicted = weighted[0].take(classes[now - 1], axis=0)
+            for i, context in enumerate(weighted[1:], 2):
+                predicted += context.take(classes[now - i], axis=0)
+            scores = room[: len(ones) * len(now)].reshape(len(ones), len(now))
+            np.matmul(self.target, predicted.T, out=scores)
+            scores += self.bias[:, None]
+            wanted = scores[classes[now], np.arange(len(now))]
+            top = scores.max(axis=0)
+            scores -= top
             np.exp(scores, out=scores)
-            out[start : start + len(now)] = wanted - top - np.log(scores.sum(axis=1))
+            out[start : start + len(now)] = wanted - top - np.log(ones @ scores)
         return out
 
 
@@ -112,29 +120,38 @@ class NoiseContrastiveTrainer:
         m, n, reach = self.model, len(counted), len(self.model.distance)
         if not counted.any():
             return
-        real = np.minimum(classes[reach:], len(m.target) - 1)
+        width, real = m.target.shape[1], np.minimum(classes[reach:], len(m.target) - 1)
         drawn = np.minimum(np.searchsorted(self.cumulative, self.random.random(self.noise)), len(self.shares) - 1)
-        before = np.take(np.ascontiguousarray(m.context.T), classes, axis=1)
-        wanted = np.take(np.ascontiguousarray(m.target.T), real, axis=1)
+        # Both vectors of a class are fetched at once; padding is never wanted.
+        vectors = np.zeros((len(m.context), 2 * width), dtype=np.float32)
+        vectors[:, :width], vectors[:-1, width:] = m.context, m.target
+        fetched = np.ascontiguousarray(vectors.take(classes, axis=0).T)
+        before, wanted = fetched[:width], fetched[width:, reach:]
         noise, offset = m.target[drawn], m.bias - self.expected
         spans = [slice(reach - i - 1, reach - i - 1 + n) for i in range(reach)]
-        hidden = sum(before[:, span] * w[:, None] for span, w in zip(spans, m.distance, strict=True))
+        hidden = before[:, spans[0]] * m.distance[0][:, None]
+        for span, w in zip(spans[1:], m.distance[1:], strict=True):
+            hidden += before[:, span] * w[:, None]
         # 1 / (1 + exp(x)) is (1 - tanh(x / 2)) / 2.
         good_off = (0.5 - 0.5 * np.tanh(0.5 * ((hidden * wanted).sum(axis=0) + offset[real]))) * counted
-        bad_off = (-0.5 - 0.5 * np.tanh(0.5 * (noise @ hidden + offset[drawn][:, None]))) * counted
+        bad_off = (0.5 * noise) @ hidden
+        bad_off += 0.5 * offset[drawn][:, None]
+        np.tanh(bad_off, out=bad_off)
+        bad_off += 1
+        bad_off *= -0.5 * counted
         back = good_off * wanted + noise.T @ bad_off
-        width = len(hidden)
         steps = np.zeros((2 * width, n + reach), dtype=np.float32)
         distance = np.empty_like(m.distance)
         for i, (span, w) in enumerate(zip(spans, m.distance, strict=True)):
             steps[:width, span] += back * w[:, None]
-            distance[i] = np.einsum("ij,ij->i", back, before[:, span])
+            distance[i] = np.vecdot(back, before[:, span])
         np.multiply(hidden, good_off, out=steps[width:, reach:])
         summed = _summed(classes, steps, len(m.context))
         context, target = summed[:, :width], summed[:-1, width:]
-        np.add.at(target, drawn, bad_off @ hidden.T)
-        bias = np.bincount(real, good_off, len(m.bias))
-        np.add.at(bias, drawn, bad_off.sum(axis=1))
+        # A class may be drawn several times.
+        of_class = (np.arange(len(m.target))[:, None] == drawn).astype(np.float32)
+        target += of_class @ (bad_off @ hidden.T)
+        bias = np.bincount(real, good_off, len(m.bias)) + of_class @ bad_off.sum(axis=1)
         for part, square, step in zip(m.parts(), self.squares, (context, target, bias, distance), strict=True):
             step = (step / counted.sum()).astype(np.float32)
             square += step * step

@@ -187,6 +187,28 @@ def test_likelihood_counts_and_beats_word_frequencies(spark, odd, empty):
     assert likelihood.score_texts(empty, odd).count() == 0
 
 
+def test_classes_remember_endings_and_not_words():
+    classes = likelihood.WordClasses([b"", b"the"], 5)
+    found = classes.of([b"the", b"", *[b"%ding" % i for i in range(1000)]])
+    assert found[:2] == [1, 0] and len(set(found[2:])) == 1 and 2 <= found[2] < 7
+    assert len(classes.endings) == 1
+
+
+def test_class_chances_follow_the_classes_before():
+    from firmwatch.llm.log_bilinear import LogBilinearModel
+
+    random = np.random.default_rng(3)
+    model = LogBilinearModel.start(random.dirichlet(np.ones(6)), 4, 3, 1)
+    texts = [random.integers(0, 6, n).tolist() for n in (1, 700, 0, 900)]
+    plain = []
+    for text in texts:
+        row = [6, 6, 6, *text]
+        for i, found in enumerate(text, 3):
+            scores = sum(model.context[row[i - 1 - k]] * model.distance[k] for k in range(3)) @ model.target.T + model.bias
+            plain.append(scores[found] - np.log(np.exp(scores).sum()))
+    assert model.log_chances(texts) == pytest.approx(np.array(plain), abs=1e-5)
+
+
 def test_class_chances_add_up_to_one():
     from firmwatch.llm.log_bilinear import LogBilinearModel
 
